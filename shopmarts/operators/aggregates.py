@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmarts.functions import counted_order, div_half_up, mean_half_up, money
-from shopmarts.operators.staging import distinct_items, distinct_orders
+from shopmarts.operators.staging import distinct_items
 
 
 def customer_order_totals(staged: DataFrame, as_of: dt.date) -> DataFrame:
@@ -37,9 +37,12 @@ def customer_order_totals(staged: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def counted_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct order lines whose order is counted."""
-    counted = distinct_orders(orders.select("order_id", "order_status")) \
-        .filter(counted_order()).select("order_id")
+    """Distinct order lines whose order is counted.
+
+    A semi-join never multiplies rows, so repeated headers need no
+    deduplication here.
+    """
+    counted = orders.filter(counted_order()).select("order_id")
     return distinct_items(items).join(counted, "order_id", "left_semi")
 
 

@@ -127,8 +127,8 @@ def check_no_negative_revenue(marts: Mapping[str, tuple[DataFrame, str, Sequence
 
 def check_no_future_orders(orders: DataFrame, as_of: dt.date) -> DataFrame:
     """Distinct orders dated after ``as_of`` with the days they lie in the future."""
-    return (distinct_orders(orders.select("order_id", "customer_id", "order_date"))
-            .filter(F.col("order_date") > F.lit(as_of))
+    future = orders.filter(F.col("order_date") > F.lit(as_of))
+    return (distinct_orders(future.select("order_id", "customer_id", "order_date"))
             .select("order_id", "customer_id", "order_date",
                     F.datediff(F.col("order_date"), F.lit(as_of)).alias("days_in_future")))
 

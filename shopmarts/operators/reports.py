@@ -86,7 +86,10 @@ def campaign_roi_analysis(mart: DataFrame) -> DataFrame:
 
 
 def customer_order_span(orders: DataFrame) -> DataFrame:
-    """Whole elapsed 24-hour days between each buyer's first and last counted order."""
+    """Whole elapsed 24-hour days between each buyer's first and last counted order.
+
+    Minimum and maximum ignore repeated headers, so no deduplication is needed.
+    """
     counted = orders.filter(counted_order())
     spans = counted.groupBy("customer_id").agg(F.min("created_at").alias("first_order_at"),
                                                F.max("created_at").alias("last_order_at"))
@@ -267,8 +270,8 @@ def category_monthly_revenue(items: DataFrame, orders: DataFrame, products: Data
     (profit = revenue - units x cost), so a hot product never skews a join.
     """
     known_counted = (orders.select("order_id", "customer_id", "order_date", "order_status")
-                     .dropDuplicates(["order_id"])
                      .filter(counted_order())
+                     .dropDuplicates(["order_id"])
                      .join(customers.select("customer_id"), "customer_id", "left_semi")
                      .select("order_id", "order_date"))
     lines = (items.dropDuplicates(["order_item_id"])

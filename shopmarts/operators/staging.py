@@ -36,15 +36,21 @@ def order_line_totals(items: DataFrame) -> DataFrame:
                  F.sum("quantity").cast("bigint").alias("line_units")))
 
 
-def staged_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
+def staged_orders(orders: DataFrame, items: DataFrame, where=None) -> DataFrame:
     """Distinct order headers valued at their staged total, with their units.
 
     ``order_total`` becomes the sum of the order's distinct line totals; the
     header amount survives only for an order without lines.  ``total_units``
     is the lines' quantity sum, 0 without lines.  Lines of unknown orders
     drop out in the left join.
+
+    ``where`` filters the headers before deduplication.  Copies of a header
+    are identical, so this equals filtering afterwards, but only a filter
+    below the deduplicating aggregate reaches the Parquet scan.
     """
     lines = order_line_totals(items)
+    if where is not None:
+        orders = orders.filter(where)
     return (distinct_orders(orders)
             .join(lines, "order_id", "left")
             .select("order_id", "customer_id", "order_date", "order_status",

@@ -55,8 +55,7 @@ def dim_date(spine: DataFrame) -> DataFrame:
 
 def dim_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every customer with ``customer_key`` and ``is_active`` (ever had a counted order)."""
-    buyers = (distinct_orders(orders.select("order_id", "customer_id", "order_status"))
-              .filter(counted_order())
+    buyers = (orders.filter(counted_order())
               .groupBy("customer_id").agg(F.lit(True).alias("_buyer")))
     return (customers.join(buyers, "customer_id", "left")
             .select(surrogate_key("customer_id").alias("customer_key"), "customer_id",

@@ -209,8 +209,7 @@ def campaign_roi_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_order_span(spark: SparkSession, folder: str) -> DataFrame:
     """Elapsed whole days between first and last counted order."""
-    return reports.customer_order_span(
-        staging.distinct_orders(RawTables(spark, folder).orders))
+    return reports.customer_order_span(RawTables(spark, folder).orders)
 
 
 def revenue_with_tax(spark: SparkSession, folder: str, rate: str | Decimal = "0") -> DataFrame:
@@ -269,13 +268,13 @@ def monthly_yoy_summary(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_period_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly metrics with truly distinct customers."""
     wh = Warehouse(spark, folder)
-    return reports.weekly_period_metrics(wh.staged, wh.start, wh.end)
+    return reports.weekly_period_metrics(wh.counted, wh.start, wh.end)
 
 
 def monthly_period_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly metrics with distinct customers and year-over-year growth."""
     wh = Warehouse(spark, folder)
-    return reports.monthly_period_metrics(wh.staged, wh.start, wh.end)
+    return reports.monthly_period_metrics(wh.counted, wh.start, wh.end)
 
 
 def top_campaigns(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
@@ -511,7 +510,7 @@ def check_order_totals(spark: SparkSession, folder: str, tolerance="0.01") -> Da
 def check_customer_ltv(spark: SparkSession, folder: str, tolerance="0.01") -> DataFrame:
     """Mart lifetime values disagreeing with counted orders."""
     wh = Warehouse(spark, folder)
-    return quality.check_customer_ltv(wh.customer_mart, wh.staged, tolerance)
+    return quality.check_customer_ltv(wh.customer_mart, wh.counted, tolerance)
 
 
 def check_no_negative_revenue(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmarts.functions import counted_order
 from shopmarts.operators import aggregates, marts, staging, star
 from shopmarts.settings import AS_OF, CALENDAR_END, CALENDAR_START
 from shopmarts.sources.raw import RawTables
@@ -34,9 +35,14 @@ class Warehouse:
         """Distinct orders valued at their staged total, with units."""
         return staging.staged_orders(self.raw.orders, self.raw.items)
 
+    @cached_property
+    def counted(self) -> DataFrame:
+        """Staged counted orders; the status filter reaches the order scan."""
+        return staging.staged_orders(self.raw.orders, self.raw.items, where=counted_order())
+
     @cached_property
     def customer_totals(self) -> DataFrame:
-        return aggregates.customer_order_totals(self.staged, self.as_of)
+        return aggregates.customer_order_totals(self.counted, self.as_of)
 
     @cached_property
     def customer_mart(self) -> DataFrame:
@@ -57,7 +63,7 @@ class Warehouse:
 
     @cached_property
     def daily_totals(self) -> DataFrame:
-        return aggregates.daily_order_totals(self.staged)
+        return aggregates.daily_order_totals(self.counted)
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -74,7 +80,10 @@ class Warehouse:
     @cached_property
     def fact_orders(self) -> DataFrame:
         """Order fact including ``customer_id`` (dropped when published)."""
-        return star.fact_orders(self.staged, self.raw.customers, self.start, self.end)
+        in_calendar = ((F.col("order_date") >= F.lit(self.start))
+                       & (F.col("order_date") < F.lit(self.end)))
+        staged = staging.staged_orders(self.raw.orders, self.raw.items, where=in_calendar)
+        return star.fact_orders(staged, self.raw.customers, self.start, self.end)
 
     @cached_property
     def touches(self) -> DataFrame:
