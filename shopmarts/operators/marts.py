@@ -17,6 +17,7 @@ from shopmarts.functions import (
     month_start,
     week_start,
 )
+from shopmarts.operators.ordered import dense_rank_desc
 from shopmarts.operators.rfm import add_rfm_scores
 from shopmarts.settings import ACTIVE_WINDOW_DAYS
 
@@ -55,7 +56,9 @@ def product_performance(products: DataFrame, totals: DataFrame) -> DataFrame:
     """Every catalogue product with zero-filled sales, realised margin and category rank.
 
     ``totals`` is :func:`shopmarts.operators.aggregates.product_sales_totals`.
-    The dense rank runs after aggregation, on one row per product.
+    The dense rank runs after aggregation, on the distinct revenues of each
+    category, and a category holding most of the catalogue is ranked in
+    parallel ranges (:func:`shopmarts.operators.ordered.dense_rank_desc`).
     """
     joined = products.join(totals.drop("total_profit"), "product_id", "left")
     zero = F.lit(0)
@@ -67,12 +70,11 @@ def product_performance(products: DataFrame, totals: DataFrame) -> DataFrame:
         F.coalesce(F.col("total_units_sold"), zero).cast("bigint").alias("total_units_sold"),
         F.coalesce(F.col("total_orders"), zero).cast("bigint").alias("total_orders"),
         revenue.alias("total_revenue"), profit.alias("total_profit"), "average_unit_price")
-    by_category = Window.partitionBy("category").orderBy(F.col("total_revenue").desc())
-    return base.select(
-        *base.columns,
-        div_half_up(F.col("total_profit") * 100, F.col("total_revenue"), 2)
-        .cast("decimal(18,2)").alias("profit_margin_pct"),
-        F.dense_rank().over(by_category).cast("int").alias("category_rank"))
+    with_margin = base.withColumn(
+        "profit_margin_pct",
+        div_half_up(F.col("total_profit") * 100, F.col("total_revenue"), 2).cast("decimal(18,2)"))
+    return dense_rank_desc(with_margin, ["category"], "total_revenue", "category_rank") \
+        .select(*PRODUCT_PERFORMANCE_COLUMNS)
 
 
 DAILY_COLUMNS = ["date_key", "day_of_week_name", "month_name", "year", "is_weekend",

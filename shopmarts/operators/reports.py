@@ -338,3 +338,22 @@ def top_products_by_lines(items: DataFrame, orders: DataFrame, k: int = 20) -> D
     return (counted_lines(items.select("order_item_id", "order_id", "product_id"), orders)
             .groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_approx"))
             .orderBy(F.col("lines_approx").desc(), F.col("product_id").asc()).limit(k))
+
+
+def product_category_coverage(product_mart: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per category text as stored: does it match the category lookup exactly, and how
+    many products and how much counted revenue carry it.
+
+    Products join the lookup by name; a trailing blank or a different case
+    (``'kitchen & dining '``) or an unlisted category (``'Seasonal'``) shows
+    up as ``in_lookup = false``, which is what breaks category rollups.
+    Products are reduced to one row per category text before the lookup.
+    """
+    per_category = (product_mart.groupBy("category")
+                    .agg(F.count(F.lit(1)).alias("products"),
+                         F.count_if(F.col("is_active")).alias("active_products"),
+                         money(F.sum("total_revenue")).alias("total_revenue")))
+    lookup = categories.select(F.col("category_name").alias("category"), "category_id")
+    return (per_category.join(lookup, "category", "left")
+            .select("category", F.col("category_id").isNotNull().alias("in_lookup"),
+                    "category_id", "products", "active_products", "total_revenue"))

@@ -298,6 +298,12 @@ def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.category_monthly_revenue(raw.items, raw.orders, raw.products, raw.customers)
 
 
+def product_category_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Category texts of the catalogue checked against the category lookup."""
+    wh = Warehouse(spark, folder)
+    return reports.product_category_coverage(wh.product_mart, wh.raw.categories)
+
+
 def day_of_week_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     """Weekday revenue relative to the daily mean."""
     return reports.day_of_week_seasonality(Warehouse(spark, folder).daily)

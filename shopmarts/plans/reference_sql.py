@@ -757,6 +757,14 @@ SELECT 'missing' AS side, * FROM (SELECT * FROM fact_i EXCEPT ALL SELECT * FROM
 UNION ALL
 SELECT 'extra' AS side, * FROM (SELECT * FROM run2 EXCEPT ALL SELECT * FROM fact_i)"""
 
+PRODUCT_CATEGORY_COVERAGE = _with(STAGED, PRODUCT_MART) + """
+SELECT m.category, c.category_id IS NOT NULL AS in_lookup, c.category_id,
+       CAST(count(*) AS BIGINT) AS products, CAST(count(*) FILTER (WHERE m.is_active) AS BIGINT)
+         AS active_products,
+       CAST(sum(m.total_revenue) AS DECIMAL(18,2)) AS total_revenue
+FROM product_mart m LEFT JOIN product_categories c ON c.category_name = m.category
+GROUP BY m.category, c.category_id"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "stage_customers": STAGE_CUSTOMERS,
@@ -800,6 +808,7 @@ REFERENCE_SQL = {
     "rfm_segment_summary": RFM_SEGMENT_SUMMARY,
     "category_monthly_revenue": CATEGORY_MONTHLY_REVENUE,
     "day_of_week_seasonality": DAY_OF_WEEK_SEASONALITY,
+    "product_category_coverage": PRODUCT_CATEGORY_COVERAGE,
     "acquired_customer_profile": ACQUIRED_CUSTOMER_PROFILE,
     "check_not_null": CHECK_NOT_NULL,
     "check_unique": CHECK_UNIQUE,

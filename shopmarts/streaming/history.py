@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopmarts.operators.ordered import lead_within_key
+
 _BATCH = "batch_id"
 
 
@@ -68,6 +70,5 @@ def start_history_stream(spark: SparkSession, base: DataFrame, changes: DataFram
 def read_history(spark: SparkSession, log_path: str, key: str, updated_at: str) -> DataFrame:
     """The history as one row per version with ``valid_from`` and ``valid_to``."""
     log = spark.read.parquet(log_path).drop(_BATCH)
-    by_key = Window.partitionBy(key).orderBy(updated_at)
-    return log.select("*", F.col(updated_at).alias("valid_from"),
-                      F.lead(updated_at).over(by_key).alias("valid_to"))
+    return lead_within_key(log, [key], updated_at, "timestamp", "valid_to") \
+        .withColumn("valid_from", F.col(updated_at)).select(*log.columns, "valid_from", "valid_to")
