@@ -16,14 +16,15 @@ from shopmarts.functions import counted_order, div_half_up, mean_half_up, money
 from shopmarts.operators.staging import distinct_items
 
 
-def customer_order_totals(staged: DataFrame, as_of: dt.date) -> DataFrame:
+def customer_order_totals(counted: DataFrame, as_of: dt.date) -> DataFrame:
     """Per customer with a counted order: dates, recency, count, total and mean value.
 
-    ``staged`` is distinct orders valued at their staged total
-    (:func:`shopmarts.operators.staging.staged_orders`).  Customers need not
-    be known to the customer master.
+    ``counted`` is the counted orders, one row each, valued at their staged
+    total (:func:`shopmarts.operators.staging.staged_orders` of headers
+    filtered by :func:`shopmarts.functions.counted_order`).  Customers need
+    not be known to the customer master.
     """
-    return (staged.filter(counted_order())
+    return (counted
             .groupBy("customer_id")
             .agg(F.min("order_date").alias("first_order_date"),
                  F.max("order_date").alias("last_order_date"),
@@ -68,13 +69,13 @@ def product_sales_totals(items: DataFrame, orders: DataFrame, products: DataFram
                     .cast("decimal(18,6)").alias("average_unit_price")))
 
 
-def daily_order_totals(staged: DataFrame) -> DataFrame:
+def daily_order_totals(counted: DataFrame) -> DataFrame:
     """Per order date with a counted order: orders, revenue, units, customers, mean.
 
-    Orders are already one row each with their units summed, so headers are
-    never multiplied by their lines.
+    ``counted`` holds the counted orders, one row each with their staged
+    total and units, so headers are never multiplied by their lines.
     """
-    return (staged.filter(counted_order())
+    return (counted
             .groupBy(F.col("order_date").alias("date_key"))
             .agg(F.count(F.lit(1)).alias("total_orders"),
                  money(F.sum("order_total")).alias("total_revenue"),

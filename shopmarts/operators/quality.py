@@ -88,13 +88,14 @@ def check_order_totals(orders: DataFrame, items: DataFrame, tolerance="0.01") ->
             .filter(F.abs(F.col("difference")) > F.lit(tolerance).cast("decimal(18,2)")))
 
 
-def check_customer_ltv(mart: DataFrame, staged: DataFrame, tolerance="0.01") -> DataFrame:
+def check_customer_ltv(mart: DataFrame, counted: DataFrame, tolerance="0.01") -> DataFrame:
     """Customers whose mart lifetime value differs from their counted orders' value.
 
-    A full outer join over both sides, so buyers missing from the mart and
-    mart customers without orders are both compared (a missing side is 0).
+    ``counted`` is the counted orders at their staged totals.  A full outer
+    join over both sides, so buyers missing from the mart and mart customers
+    without orders are both compared (a missing side is 0).
     """
-    orders_side = (staged.filter(counted_order()).groupBy("customer_id")
+    orders_side = (counted.groupBy("customer_id")
                    .agg(money(F.sum("order_total")).alias("_orders")))
     mart_side = mart.select("customer_id", F.col("lifetime_value").alias("_mart"))
     joined = mart_side.join(orders_side, "customer_id", "full_outer")

@@ -142,13 +142,28 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
 
 
 def failing_rows(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """Every offending stored row of every rule, as JSON text, tagged with its rule."""
+    """Every offending stored row of every rule, as JSON text, tagged with its rule.
+
+    Row rules of a table share one scan: each row emits the rules it breaks.
+    Key rules join the table with its repeated or orphaned keys.
+    """
     parts = []
+    row_rules: dict[str, list[Rule]] = {}
     for r in rules:
-        df = tables[r.table]
         if r.test in ("not_null", "expression", "accepted_values"):
-            bad = df.filter(~r.passes())
-        elif r.test == "unique":
+            row_rules.setdefault(r.table, []).append(r)
+    for table, rs in row_rules.items():
+        df = tables[table]
+        broken = F.filter(F.array(*[F.when(~r.passes(), F.struct(
+            F.lit(r.column).alias("column_name"), F.lit(r.test).alias("test_name")))
+            for r in rs]), lambda x: x.isNotNull())
+        parts.append(df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+                               .alias("failing_row"), F.explode(broken).alias("_r"))
+                     .select(F.lit(table).alias("table_name"), "_r.column_name", "_r.test_name",
+                             "failing_row"))
+    for r in rules:
+        df = tables[r.table]
+        if r.test == "unique":
             repeated = (df.filter(F.col(r.column).isNotNull()).groupBy(r.column).count()
                         .filter(F.col("count") > 1).select(r.column))
             bad = df.join(repeated, r.column, "left_semi")

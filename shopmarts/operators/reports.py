@@ -180,19 +180,20 @@ def monthly_yoy_summary(daily: DataFrame) -> DataFrame:
                     mean_half_up(F.col("_g"), F.col("_n")).alias("avg_yoy_growth_pct")))
 
 
-def _period_metrics(staged: DataFrame, start: dt.date, end: dt.date, period_start,
+def _period_metrics(counted: DataFrame, start: dt.date, end: dt.date, period_start,
                     period: str) -> DataFrame:
     """Counted orders of the calendar per period with truly distinct customers.
 
-    Periods come from the calendar spine, so empty periods appear with zeros.
+    ``counted`` is the counted orders at their staged totals.  Periods come
+    from the calendar spine, so empty periods appear with zeros.
     """
-    counted = staged.filter(counted_order() & (F.col("order_date") >= F.lit(start))
-                            & (F.col("order_date") < F.lit(end)))
+    spark = counted.sparkSession
+    counted = counted.filter((F.col("order_date") >= F.lit(start))
+                             & (F.col("order_date") < F.lit(end)))
     per = (counted.groupBy(period_start(F.col("order_date")).alias(period))
            .agg(F.count(F.lit(1)).alias("total_orders"),
                 money(F.sum("order_total")).alias("total_revenue"),
                 F.count_distinct("customer_id").alias("unique_customers")))
-    spark = staged.sparkSession
     periods = (date_spine(spark, start, end)
                .select(period_start(F.col("date_key")).alias(period)).distinct())
     zero = F.lit(0)
@@ -206,14 +207,14 @@ def _period_metrics(staged: DataFrame, start: dt.date, end: dt.date, period_star
                     .alias("average_order_value")))
 
 
-def weekly_period_metrics(staged: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def weekly_period_metrics(counted: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Per Monday-start week: orders, revenue, distinct customers, mean order value."""
-    return _period_metrics(staged, start, end, week_start, "week_start_date")
+    return _period_metrics(counted, start, end, week_start, "week_start_date")
 
 
-def monthly_period_metrics(staged: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def monthly_period_metrics(counted: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Per month: as the weekly metrics, plus growth against the same month a year earlier."""
-    months = _period_metrics(staged, start, end, month_start, "month_start_date")
+    months = _period_metrics(counted, start, end, month_start, "month_start_date")
     prior = months.select(F.add_months("month_start_date", 12).alias("month_start_date"),
                           F.col("total_revenue").alias("_prior"))
     return (months.join(prior, "month_start_date", "left")

@@ -42,7 +42,9 @@ def staged_orders(orders: DataFrame, items: DataFrame, where=None) -> DataFrame:
     ``order_total`` becomes the sum of the order's distinct line totals; the
     header amount survives only for an order without lines.  ``total_units``
     is the lines' quantity sum, 0 without lines.  Lines of unknown orders
-    drop out in the left join.
+    drop out in the left join.  The headers keep whatever columns ``orders``
+    has (it needs ``order_id`` and ``order_total``), so callers that project
+    away the text columns get a hash-based deduplication.
 
     ``where`` filters the headers before deduplication.  Copies of a header
     are identical, so this equals filtering afterwards, but only a filter
@@ -51,12 +53,11 @@ def staged_orders(orders: DataFrame, items: DataFrame, where=None) -> DataFrame:
     lines = order_line_totals(items)
     if where is not None:
         orders = orders.filter(where)
+    cols = orders.columns
+    staged = money(F.coalesce(F.col("line_items_total"), F.col("order_total")))
     return (distinct_orders(orders)
             .join(lines, "order_id", "left")
-            .select("order_id", "customer_id", "order_date", "order_status",
-                    money(F.coalesce(F.col("line_items_total"), F.col("order_total")))
-                    .alias("order_total"),
-                    "campaign_id", "created_at", "updated_at",
+            .select(*[staged.alias(c) if c == "order_total" else F.col(c) for c in cols],
                     F.coalesce(F.col("line_units"), F.lit(0)).cast("bigint").alias("total_units")))
 
 

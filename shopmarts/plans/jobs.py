@@ -645,7 +645,8 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     write("stg_customers", staging.stage_customers(raw.customers))
     write("stg_products", staging.stage_products(raw.products))
     write("stg_order_items", staging.stage_order_items(raw.items, raw.products))
-    totals = write("customer_order_totals", aggregates.customer_order_totals(staged, AS_OF))
+    counted = staged.filter(counted_order())
+    totals = write("customer_order_totals", aggregates.customer_order_totals(counted, AS_OF))
     write("dim_customers", star.dim_customers(raw.customers, raw.orders))
     write("dim_products", star.dim_products(raw.products))
     spine = F.broadcast(star.date_spine(spark, CALENDAR_START, CALENDAR_END))
@@ -658,7 +659,7 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
                                                                 raw.rfm_bands))
     prod_totals = aggregates.product_sales_totals(raw.items, raw.orders, raw.products)
     write("product_performance", marts.product_performance(raw.products, prod_totals))
-    daily = write("orders_daily", marts.orders_daily(spine, aggregates.daily_order_totals(staged)))
+    daily = write("orders_daily", marts.orders_daily(spine, aggregates.daily_order_totals(counted)))
     write("orders_weekly", marts.orders_weekly(daily))
     write("orders_monthly", marts.orders_monthly(daily))
     write("marketing_attribution", marts.marketing_attribution(

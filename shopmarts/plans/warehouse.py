@@ -38,7 +38,9 @@ class Warehouse:
     @cached_property
     def counted(self) -> DataFrame:
         """Staged counted orders; the status filter reaches the order scan."""
-        return staging.staged_orders(self.raw.orders, self.raw.items, where=counted_order())
+        headers = (self.raw.orders.filter(counted_order())
+                   .select("order_id", "customer_id", "order_date", "order_total"))
+        return staging.staged_orders(headers, self.raw.items)
 
     @cached_property
     def customer_totals(self) -> DataFrame:
@@ -82,7 +84,8 @@ class Warehouse:
         """Order fact including ``customer_id`` (dropped when published)."""
         in_calendar = ((F.col("order_date") >= F.lit(self.start))
                        & (F.col("order_date") < F.lit(self.end)))
-        staged = staging.staged_orders(self.raw.orders, self.raw.items, where=in_calendar)
+        headers = self.raw.orders.filter(in_calendar).drop("updated_at")
+        staged = staging.staged_orders(headers, self.raw.items)
         return star.fact_orders(staged, self.raw.customers, self.start, self.end)
 
     @cached_property

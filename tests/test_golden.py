@@ -56,13 +56,15 @@ def shop(spark):
             ("monetary", 3, "500", "999"), ("monetary", 2, "100", "499"),
             ("monetary", 1, "0", "99")]], schemas.RFM_BANDS)
     staged = staging.staged_orders(orders, items)
-    totals = aggregates.customer_order_totals(staged, AS_OF)
+    counted = staged.filter(F.col("order_status").isNotNull()
+                            & ~F.col("order_status").isin("cancelled", "returned"))
+    totals = aggregates.customer_order_totals(counted, AS_OF)
     cust = marts.customer_analytics(customers, totals, bands)
     facts = star.fact_orders(staged, customers, START, END)
     camp = marts.marketing_attribution(campaigns, facts,
                                        cust.select("customer_id", "lifetime_value"), AS_OF)
     return dict(customers=customers, products=products, orders=orders, items=items,
-                staged=staged, cust=cust, facts=facts, camp=camp, spark=spark)
+                staged=staged, counted=counted, cust=cust, facts=facts, camp=camp, spark=spark)
 
 
 def by_key(df, key):
@@ -110,7 +112,7 @@ def test_product_mart(shop):
 
 def test_daily_growth_and_weeks(shop):
     spine = star.date_spine(shop["spark"], START, END)
-    daily = marts.orders_daily(spine, aggregates.daily_order_totals(shop["staged"]))
+    daily = marts.orders_daily(spine, aggregates.daily_order_totals(shop["counted"]))
     d = by_key(daily, "date_key")
     assert d[dt.date(2024, 3, 1)]["yoy_growth_pct"] == D("100.00")
     w = by_key(marts.orders_weekly(daily), "week_start_date")[dt.date(2022, 12, 26)]
