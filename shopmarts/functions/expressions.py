@@ -34,10 +34,19 @@ def counted_order(status: Column | str = "order_status",
     return status.isNotNull() & ~status.isin(*excluded)
 
 
-def surrogate_key(col: Column | str) -> Column:
-    """Lowercase hexadecimal MD5 of the value's decimal text."""
-    col = F.col(col) if isinstance(col, str) else col
-    return F.md5(col.cast("string"))
+NULL_KEY_TEXT = "_null_"
+
+
+def surrogate_key(*cols: Column | str, null_text: str = NULL_KEY_TEXT) -> Column:
+    """Lowercase hexadecimal MD5 of the key columns' text joined by ``-``.
+
+    A NULL part is written as ``null_text`` so that it still occupies its
+    position (``concat_ws`` alone would skip it).  For one non-NULL column
+    this is the MD5 of the value's text, e.g. of an id's decimal digits.
+    """
+    parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"),
+                        F.lit(null_text)) for c in cols]
+    return F.md5(F.concat_ws("-", *parts))
 
 
 def money(col: Column | str) -> Column:

@@ -67,8 +67,13 @@ def check_relationships(child: DataFrame, table: str, column: str, parent: DataF
 
 
 def check_expression(df: DataFrame, table: str, rules: Mapping[str, Column],
-                     row_key: str) -> DataFrame:
-    """Per rule and row key: stored rows for which the rule is false (NULL passes)."""
+                     row_key: str, where: Column | None = None) -> DataFrame:
+    """Per rule and row key: stored rows for which the rule is false (NULL passes).
+
+    ``where`` limits the check to the rows it selects (a scoped rule).
+    """
+    if where is not None:
+        df = df.filter(where)
     return (df.select(F.col(row_key).cast("bigint").alias("row_key"),
                       F.explode(_failed_rules(rules)).alias("rule"))
             .groupBy("rule", "row_key").agg(F.count(F.lit(1)).alias("n_rows"))
