@@ -358,3 +358,56 @@ def product_category_coverage(product_mart: DataFrame, categories: DataFrame) ->
     return (per_category.join(lookup, "category", "left")
             .select("category", F.col("category_id").isNotNull().alias("in_lookup"),
                     "category_id", "products", "active_products", "total_revenue"))
+
+
+def customer_signup_cohorts(customers: DataFrame, counted: DataFrame) -> DataFrame:
+    """Retention and revenue of signup-month cohorts by months since signup.
+
+    ``counted`` is the counted orders at their staged totals.  Orders are
+    first reduced to one row per customer and order month, so the guest
+    account contributes one row per month before meeting the customer
+    master; orders dated before the signup month are left out.  Per cohort
+    and offset: buying customers, their revenue, the cohort's running
+    revenue, and retention as a percentage of the cohort.
+    """
+    cohort = customers.select("customer_id",
+                              month_start(F.col("signup_date")).alias("cohort_month"))
+    per_month = (counted.groupBy("customer_id",
+                                 month_start(F.col("order_date")).alias("order_month"))
+                 .agg(money(F.sum("order_total")).alias("revenue")))
+    offsets = (per_month.join(cohort, "customer_id", "inner")
+               .withColumn("months_since_signup",
+                           F.months_between("order_month", "cohort_month").cast("int"))
+               .filter(F.col("months_since_signup") >= 0))
+    cells = offsets.groupBy("cohort_month", "months_since_signup").agg(
+        F.count(F.lit(1)).alias("active_customers"), money(F.sum("revenue")).alias("revenue"))
+    sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    running = (Window.partitionBy("cohort_month").orderBy("months_since_signup")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (cells.join(sizes, "cohort_month", "inner")
+            .select("cohort_month", "months_since_signup", "cohort_size", "active_customers",
+                    "revenue", money(F.sum("revenue").over(running)).alias("cumulative_revenue"),
+                    div_half_up(F.col("active_customers") * 100, F.col("cohort_size"), 2)
+                    .cast("decimal(18,2)").alias("retention_pct")))
+
+
+def repeat_purchase_rate(counted: DataFrame, within_days: int = 90) -> DataFrame:
+    """Per month of buyers' first counted order: new buyers and the share who bought
+    again within ``within_days`` of that first order (a same-day second order counts).
+
+    First dates are one aggregate per buyer; the orders meet them in an
+    equi-join on the buyer (one row per buyer on the small side, so adaptive
+    execution can split a hot buyer's partition), and a second aggregate
+    counts each buyer's orders inside the window.
+    """
+    first = counted.groupBy("customer_id").agg(F.min("order_date").alias("first_date"))
+    window_orders = (counted.select("customer_id", "order_date").join(first, "customer_id")
+                     .groupBy("customer_id", "first_date")
+                     .agg(F.count_if(F.col("order_date")
+                                     <= F.date_add("first_date", within_days)).alias("_n")))
+    return (window_orders.groupBy(month_start(F.col("first_date")).alias("first_order_month"))
+            .agg(F.count(F.lit(1)).alias("new_customers"),
+                 F.count_if(F.col("_n") >= 2).alias("repeat_customers"))
+            .select("first_order_month", "new_customers", "repeat_customers",
+                    div_half_up(F.col("repeat_customers") * 100, F.col("new_customers"), 2)
+                    .cast("decimal(18,2)").alias("repeat_rate_pct")))

@@ -304,6 +304,17 @@ def product_category_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_category_coverage(wh.product_mart, wh.raw.categories)
 
 
+def customer_signup_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Signup-month cohorts: buyers, revenue and retention by months since signup."""
+    wh = Warehouse(spark, folder)
+    return reports.customer_signup_cohorts(wh.raw.customers, wh.counted)
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str, within_days: int = 90) -> DataFrame:
+    """Share of new buyers who buy again within a number of days, per first-order month."""
+    return reports.repeat_purchase_rate(Warehouse(spark, folder).counted, within_days)
+
+
 def day_of_week_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     """Weekday revenue relative to the daily mean."""
     return reports.day_of_week_seasonality(Warehouse(spark, folder).daily)

@@ -765,6 +765,40 @@ SELECT m.category, c.category_id IS NOT NULL AS in_lookup, c.category_id,
 FROM product_mart m LEFT JOIN product_categories c ON c.category_name = m.category
 GROUP BY m.category, c.category_id"""
 
+CUSTOMER_SIGNUP_COHORTS = _with(STAGED) + f"""
+, cells AS (
+  SELECT CAST(date_trunc('month', c.signup_date) AS DATE) AS cohort_month,
+         CAST(date_diff('month', date_trunc('month', c.signup_date),
+                        date_trunc('month', o.order_date)) AS INTEGER) AS months_since_signup,
+         count(DISTINCT o.customer_id) AS active_customers,
+         CAST(sum(o.order_total) AS DECIMAL(18,2)) AS revenue
+  FROM counted o JOIN shop_customers c ON c.customer_id = o.customer_id
+  WHERE date_trunc('month', o.order_date) >= date_trunc('month', c.signup_date)
+  GROUP BY 1, 2),
+sizes AS (SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month,
+                 count(*) AS cohort_size FROM shop_customers GROUP BY 1)
+SELECT x.cohort_month, x.months_since_signup, CAST(s.cohort_size AS BIGINT) AS cohort_size,
+       CAST(x.active_customers AS BIGINT) AS active_customers, x.revenue,
+       CAST(sum(x.revenue) OVER (PARTITION BY x.cohort_month ORDER BY x.months_since_signup
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2))
+         AS cumulative_revenue,
+       CAST({_div('100 * x.active_customers', 's.cohort_size', 2)} AS DECIMAL(18,2))
+         AS retention_pct
+FROM cells x JOIN sizes s ON s.cohort_month = x.cohort_month"""
+
+REPEAT_PURCHASE_RATE = _with(STAGED) + f"""
+, firsts AS (SELECT customer_id, min(order_date) AS first_date FROM counted GROUP BY 1),
+per AS (
+  SELECT f.customer_id, f.first_date,
+         count(*) FILTER (WHERE o.order_date <= f.first_date + INTERVAL 90 DAY) AS n
+  FROM firsts f JOIN counted o ON o.customer_id = f.customer_id GROUP BY 1, 2)
+SELECT CAST(date_trunc('month', first_date) AS DATE) AS first_order_month,
+       CAST(count(*) AS BIGINT) AS new_customers,
+       CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS repeat_customers,
+       CAST({_div('100 * count(*) FILTER (WHERE n >= 2)', 'count(*)', 2)} AS DECIMAL(18,2))
+         AS repeat_rate_pct
+FROM per GROUP BY 1"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "stage_customers": STAGE_CUSTOMERS,
@@ -809,6 +843,8 @@ REFERENCE_SQL = {
     "category_monthly_revenue": CATEGORY_MONTHLY_REVENUE,
     "day_of_week_seasonality": DAY_OF_WEEK_SEASONALITY,
     "product_category_coverage": PRODUCT_CATEGORY_COVERAGE,
+    "customer_signup_cohorts": CUSTOMER_SIGNUP_COHORTS,
+    "repeat_purchase_rate": REPEAT_PURCHASE_RATE,
     "acquired_customer_profile": ACQUIRED_CUSTOMER_PROFILE,
     "check_not_null": CHECK_NOT_NULL,
     "check_unique": CHECK_UNIQUE,
