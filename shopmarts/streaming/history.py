@@ -1,74 +1,119 @@
 """Type-2 history maintained from a stream of change rows.
 
-The durable state is an append-only log of accepted versions: a change row
+The durable history is an append-only log of accepted versions: a change row
 is accepted when it is later than the newest accepted version of its key.
 Each version is valid until the next accepted version of its key, so the
-history is the log plus one ``lead`` per key, and appending to a log needs
-no rewrite of earlier versions.
+history is the log plus one ``lead`` per key, and appending needs no rewrite
+of earlier versions.
+
+The newest accepted time of every key lives in the streaming state store
+(``transformWithStateInPandas``), seeded from the master extract, so each
+micro-batch touches only the state of the keys it carries instead of
+re-reading the log.  The per-key logic is a few lines of pandas over that
+key's rows of one micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
-from shopmarts.operators.ordered import lead_within_key
+from shopmarts.operators.ordered import lead_within_key, numeric_order
+from shopmarts.session import ROCKSDB_PROVIDER
 
-_BATCH = "batch_id"
+_NEWEST = StructType([StructField("micros", LongType())])
 
+# The processor runs in Python workers; shipping it by value spares every
+# executor from having this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _log_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
 
+def _micros(ts: pd.Series) -> pd.Series:
+    return ts.astype("datetime64[us]").astype("int64")
+
+
+class NewestVersionFilter(StatefulProcessor):
+    """Passes a key's change rows that are later than its newest accepted version."""
+
+    def __init__(self, updated_at: str, columns: Sequence[str]):
+        self.updated_at = updated_at
+        self.columns = list(columns)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.newest = handle.getValueState("newest", _NEWEST)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues
+                        ) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        batch = batch.drop_duplicates(subset=[self.updated_at]).sort_values(self.updated_at)
+        micros = _micros(batch[self.updated_at])
+        if self.newest.exists():
+            keep = micros > self.newest.get()[0]
+            batch, micros = batch[keep], micros[keep]
+        if len(batch):
+            self.newest.update((int(micros.max()),))
+            yield batch[self.columns]
 
-def accepted_versions(batch: DataFrame, log: DataFrame | None, key: str, updated_at: str,
-                      columns: Sequence[str]) -> DataFrame:
-    """Rows of ``batch`` later than their key's newest logged version (exact repeats once)."""
-    rows = batch.select(*columns).dropDuplicates([key, updated_at])
-    if log is None:
-        return rows
-    newest = log.groupBy(key).agg(F.max(updated_at).alias("_newest"))
-    return (rows.join(newest, key, "left")
-            .filter(F.col("_newest").isNull() | (F.col(updated_at) > F.col("_newest")))
-            .drop("_newest"))
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        self.newest.update((int(initialState["micros"].max()),))
+
+    def close(self) -> None:
+        pass
 
 
 def start_history_stream(spark: SparkSession, base: DataFrame, changes: DataFrame, key: str,
                          updated_at: str, columns: Sequence[str], log_path: str,
                          checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Apply a stream of change rows to the history kept at ``log_path``.
-
-    ``base`` (static) opens the first versions once; ``changes`` is the
-    streaming change feed, delivered in ``updated_at`` order.  Batch ``n``
-    reads only the log of earlier batches and overwrites its own folder, so
-    a retried batch produces the same rows, and the checkpoint resumes the
-    feed after a stop without re-applying committed batches.
+    """Append the accepted versions of a change stream to the log at ``log_path``.
+
+    ``base`` (static, the master extract) opens the first versions: they are
+    written once to ``log_path/base`` and seed each key's newest time.
+    ``changes`` is the streaming change feed in ``updated_at`` order; its
+    accepted rows go to ``log_path/changes`` through the file sink, whose
+    commit log with the checkpoint makes every micro-batch land exactly once
+    across stops and restarts.  The state store must be RocksDB, which this
+    sets for the session.
     """
-    initial = f"{log_path}/{_BATCH}=-1"
-    if not _log_exists(spark, initial):
-        accepted_versions(base, None, key, updated_at, columns).write.mode("overwrite") \
-            .parquet(initial)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        log = spark.read.parquet(log_path).filter(F.col(_BATCH) < batch_id).drop(_BATCH)
-        (accepted_versions(batch, log, key, updated_at, columns)
-         .write.mode("overwrite").parquet(f"{log_path}/{_BATCH}={batch_id}"))
-
-    writer = (changes.writeStream.foreachBatch(apply)
-              .option("checkpointLocation", checkpoint))
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    base_rows = base.select(*columns).dropDuplicates([key, updated_at])
+    base_path = f"{log_path}/base"
+    if not _exists(spark, f"{base_path}/_SUCCESS"):
+        base_rows.write.mode("overwrite").parquet(base_path)
+    stored_base = spark.read.parquet(base_path)
+    seed = (stored_base.groupBy(key)
+            .agg(F.max(numeric_order(F.col(updated_at), "timestamp")).cast("bigint")
+                 .alias("micros"))
+            .groupBy(key))
+    schema = StructType([f for f in changes.schema.fields if f.name in columns])
+    schema = StructType([schema[c] for c in columns])
+    accepted = (changes.select(*columns).groupBy(key).transformWithStateInPandas(
+        NewestVersionFilter(updated_at, columns), schema, "append", "None", initialState=seed))
+    writer = (accepted.writeStream.format("parquet").outputMode("append")
+              .option("path", f"{log_path}/changes").option("checkpointLocation", checkpoint))
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_history(spark: SparkSession, log_path: str, key: str, updated_at: str) -> DataFrame:
     """The history as one row per version with ``valid_from`` and ``valid_to``."""
-    log = spark.read.parquet(log_path).drop(_BATCH)
-    return lead_within_key(log, [key], updated_at, "timestamp", "valid_to") \
-        .withColumn("valid_from", F.col(updated_at)).select(*log.columns, "valid_from", "valid_to")
+    base = spark.read.parquet(f"{log_path}/base")
+    log = base
+    if _exists(spark, f"{log_path}/changes/_spark_metadata"):
+        log = base.unionByName(spark.read.schema(base.schema).parquet(f"{log_path}/changes"))
+    return (lead_within_key(log, [key], updated_at, "timestamp", "valid_to")
+            .withColumn("valid_from", F.col(updated_at))
+            .select(*log.columns, "valid_from", "valid_to"))
