@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmarts.sources.sinks import ensure_checkpoint_dir
+
 MAX_ROWS_PER_TASK = 1_000_000
 GRID = 128
 
@@ -45,7 +47,12 @@ def numeric_order(col: Column, kind: str) -> Column:
 
 def split_hot_keys(df: DataFrame, keys: Sequence[str], value: Column,
                    max_rows: int = MAX_ROWS_PER_TASK, grid: int = GRID) -> DataFrame:
-    """Add ``_hot`` (the key has more than ``max_rows`` rows) and ``_b`` (value range)."""
+    """Add ``_hot`` (the key has more than ``max_rows`` rows) and ``_b`` (value range).
+
+    The cut points are checkpointed to the shared checkpoint folder before
+    use: approximate quantiles may differ between two evaluations, and every
+    branch of a plan must see the same ranges, also after a lost executor.
+    """
     keys = list(keys)
     tagged = df.withColumn("_v", value)
     hot = (tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
@@ -53,6 +60,8 @@ def split_hot_keys(df: DataFrame, keys: Sequence[str], value: Column,
     pct = [i / grid for i in range(1, grid)]
     cuts = (tagged.join(hot, keys, "left_semi").groupBy(*keys)
             .agg(F.percentile_approx("_v", pct, 10000).alias("_cuts")))
+    ensure_checkpoint_dir(df.sparkSession)
+    cuts = cuts.checkpoint(eager=True)
     joined = tagged.join(F.broadcast(cuts), keys, "left")
     bucket = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(
         F.size(F.filter("_cuts", lambda c: c < F.col("_v"))))
