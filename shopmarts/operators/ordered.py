@@ -5,18 +5,20 @@ a single key can hold a large share of a table (a guest account, one popular
 product, one big category), that task becomes the whole job.  The helpers
 here split such *hot* keys into contiguous value ranges:
 
-1. count rows per key (a partial aggregate); keys above ``max_rows`` are hot,
-   and there are at most ``total / max_rows`` of them, so their side tables
-   have a proven size bound and can be broadcast;
-2. for hot keys only, approximate quantiles of the ordering value give
-   ``grid`` cut points, and each row gets the index of its range (``_b``);
+1. one aggregate per key gives its row count and the minimum and maximum of
+   the ordering value; keys above ``max_rows`` rows are hot, and there are at
+   most ``total / max_rows`` of them, so their side tables have a proven size
+   bound and can be broadcast;
+2. a hot key's value span is cut into ``grid`` equal ranges (on a log scale
+   for long-tailed amounts) and each row gets its range index ``_b``;
    ordinary keys keep range 0;
 3. the window runs per (key, range), and a small broadcast table of one row
-   per hot (key, range) carries what a range needs from the ranges before
-   or after it.
+   per hot (key, range) carries what a range needs from its neighbours.
 
-Equal ordering values always fall in the same range, so ties behave as in a
-single window.  Results are identical to the plain per-key window.
+Count, minimum and maximum are exact, so every evaluation of a plan (and a
+retried task) assigns the same ranges.  Equal ordering values always share a
+range, so ties behave as in a single window, and results equal the plain
+per-key window.
 """
 
 from __future__ import annotations
@@ -27,46 +29,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmarts.sources.sinks import ensure_checkpoint_dir
-
 MAX_ROWS_PER_TASK = 1_000_000
-GRID = 128
+GRID = 256
 
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
 def numeric_order(col: Column, kind: str) -> Column:
-    """An order-preserving number for a timestamp, date or numeric column."""
+    """An order-preserving number for a timestamp, date or numeric column.
+
+    ``amount`` uses ``sign(x) * log(1 + |x|)``, which keeps the order but
+    spreads long-tailed values (revenues) more evenly over equal ranges.
+    """
     if kind == "timestamp":
         return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col) \
             .cast("double")
     if kind == "date":
         return F.datediff(col, F.lit(_EPOCH.date())).cast("double")
+    if kind == "amount":
+        x = col.cast("double")
+        return F.signum(x) * F.log1p(F.abs(x))
     return col.cast("double")
 
 
 def split_hot_keys(df: DataFrame, keys: Sequence[str], value: Column,
                    max_rows: int = MAX_ROWS_PER_TASK, grid: int = GRID) -> DataFrame:
-    """Add ``_hot`` (the key has more than ``max_rows`` rows) and ``_b`` (value range).
-
-    The cut points are checkpointed to the shared checkpoint folder before
-    use: approximate quantiles may differ between two evaluations, and every
-    branch of a plan must see the same ranges, also after a lost executor.
-    """
+    """Add ``_hot`` (the key has more than ``max_rows`` rows) and ``_b`` (value range)."""
     keys = list(keys)
     tagged = df.withColumn("_v", value)
-    hot = (tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-           .filter(F.col("_n") > max_rows).select(*keys))
-    pct = [i / grid for i in range(1, grid)]
-    cuts = (tagged.join(hot, keys, "left_semi").groupBy(*keys)
-            .agg(F.percentile_approx("_v", pct, 10000).alias("_cuts")))
-    ensure_checkpoint_dir(df.sparkSession)
-    cuts = cuts.checkpoint(eager=True)
-    joined = tagged.join(F.broadcast(cuts), keys, "left")
-    bucket = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter("_cuts", lambda c: c < F.col("_v"))))
-    return (joined.withColumn("_hot", F.col("_cuts").isNotNull())
-            .withColumn("_b", bucket.cast("int")).drop("_cuts", "_v"))
+    spans = (tagged.groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
+                  F.max("_v").alias("_hi"))
+             .filter(F.col("_n") > max_rows).drop("_n"))
+    joined = tagged.join(F.broadcast(spans), keys, "left")
+    width = (F.col("_hi") - F.col("_lo")) / grid
+    bucket = (F.when(F.col("_lo").isNull() | (F.col("_hi") <= F.col("_lo")), F.lit(0))
+              .otherwise(F.least(F.floor((F.col("_v") - F.col("_lo")) / width),
+                                 F.lit(grid - 1))))
+    return (joined.withColumn("_hot", F.col("_lo").isNotNull())
+            .withColumn("_b", bucket.cast("int")).drop("_lo", "_hi", "_v"))
 
 
 def lead_within_key(df: DataFrame, keys: Sequence[str], order_col: str, kind: str, out: str,
@@ -123,7 +124,7 @@ def dense_rank_desc(df: DataFrame, keys: Sequence[str], value: str, out: str,
     """
     keys = list(keys)
     distinct = df.select(*keys, value).distinct()
-    split = split_hot_keys(distinct, keys, F.col(value).cast("double"), max_rows)
+    split = split_hot_keys(distinct, keys, numeric_order(F.col(value), "amount"), max_rows)
     local = split.withColumn("_r", F.row_number().over(
         Window.partitionBy(*keys, "_b").orderBy(F.col(value).desc())))
     sizes = split.filter(F.col("_hot")).groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
