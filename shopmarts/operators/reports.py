@@ -25,6 +25,7 @@ from shopmarts.functions import (
     week_start,
 )
 from shopmarts.operators.aggregates import counted_lines
+from shopmarts.operators.marts import first_touch, last_touch
 from shopmarts.operators.rfm import rfm_segment
 from shopmarts.operators.star import date_spine
 
@@ -411,3 +412,40 @@ def repeat_purchase_rate(counted: DataFrame, within_days: int = 90) -> DataFrame
             .select("first_order_month", "new_customers", "repeat_customers",
                     div_half_up(F.col("repeat_customers") * 100, F.col("new_customers"), 2)
                     .cast("decimal(18,2)").alias("repeat_rate_pct")))
+
+
+def campaign_touch_overlap(fact_orders: DataFrame) -> DataFrame:
+    """Per (first-touch, last-touch) campaign pair: customers and their fact-order revenue.
+
+    Shows how often the two attribution rules credit different campaigns.
+    Both touch tables and the revenue are one row per customer, so the
+    joins never meet a hot key; the result is one row per campaign pair.
+    """
+    first = first_touch(fact_orders).select("customer_id",
+                                            F.col("campaign_id").alias("first_touch_campaign_id"))
+    last = last_touch(fact_orders).select("customer_id",
+                                          F.col("campaign_id").alias("last_touch_campaign_id"))
+    revenue = fact_orders.groupBy("customer_id").agg(money(F.sum("order_total")).alias("_rev"))
+    pairs = first.join(last, "customer_id").join(revenue, "customer_id")
+    return (pairs.groupBy("first_touch_campaign_id", "last_touch_campaign_id")
+            .agg(F.count(F.lit(1)).alias("customers"), money(F.sum("_rev")).alias("revenue")))
+
+
+def price_version_sales(versions: DataFrame, costed_lines: DataFrame) -> DataFrame:
+    """Counted sales per product version: lines, units and revenue sold while each
+    catalogue version (price, cost) was valid; versions without sales show zeros.
+
+    ``costed_lines`` are lines carrying the ``valid_from`` of the version valid
+    on their order date (an as-of join); they are aggregated to one row per
+    version before meeting the history.
+    """
+    sales = (costed_lines.filter(F.col("v_valid_from").isNotNull())
+             .groupBy("product_id", F.col("v_valid_from").alias("valid_from"))
+             .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
+                  money(F.sum("line_total")).alias("revenue")))
+    zero = F.lit(0)
+    return (versions.join(sales, ["product_id", "valid_from"], "left")
+            .select("product_id", "valid_from", "valid_to", "list_price", "unit_cost",
+                    F.coalesce(F.col("lines"), zero).cast("bigint").alias("lines"),
+                    F.coalesce(F.col("units"), zero).cast("bigint").alias("units"),
+                    money(F.coalesce(F.col("revenue"), zero)).alias("revenue")))

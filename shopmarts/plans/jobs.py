@@ -315,6 +315,25 @@ def repeat_purchase_rate(spark: SparkSession, folder: str, within_days: int = 90
     return reports.repeat_purchase_rate(Warehouse(spark, folder).counted, within_days)
 
 
+def campaign_touch_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and revenue per first-touch / last-touch campaign pair."""
+    return reports.campaign_touch_overlap(Warehouse(spark, folder).fact_orders)
+
+
+def price_version_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted sales per product catalogue version (price and cost in force)."""
+    raw = RawTables(spark, folder)
+    versions = product_history(spark, folder)
+    counted = raw.orders.filter(counted_order()).select("order_id", "order_date")
+    lines = (staging.distinct_items(raw.items)
+             .select("order_id", "product_id", "quantity", "line_total")
+             .join(staging.distinct_orders(counted), "order_id", "inner"))
+    costed = history.as_of_join(lines, versions, "product_id",
+                                F.col("order_date").cast("timestamp_ntz"), [], prefix="v_",
+                                how="inner")
+    return reports.price_version_sales(versions, costed)
+
+
 def day_of_week_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     """Weekday revenue relative to the daily mean."""
     return reports.day_of_week_seasonality(Warehouse(spark, folder).daily)

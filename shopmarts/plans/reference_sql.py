@@ -799,6 +799,36 @@ SELECT CAST(date_trunc('month', first_date) AS DATE) AS first_order_month,
          AS repeat_rate_pct
 FROM per GROUP BY 1"""
 
+CAMPAIGN_TOUCH_OVERLAP = _with(STAGED, FACT_ORDERS, FIRST_TOUCH) + """
+, last_ranked AS (
+  SELECT customer_id, campaign_id,
+         row_number() OVER (PARTITION BY customer_id
+                            ORDER BY order_date DESC, campaign_id ASC) AS rn
+  FROM fact_o WHERE campaign_id IS NOT NULL),
+rev AS (SELECT customer_id, sum(order_total) AS r FROM fact_o GROUP BY 1)
+SELECT f.campaign_id AS first_touch_campaign_id, l.campaign_id AS last_touch_campaign_id,
+       CAST(count(*) AS BIGINT) AS customers, CAST(sum(rev.r) AS DECIMAL(18,2)) AS revenue
+FROM touches f JOIN last_ranked l ON l.customer_id = f.customer_id AND l.rn = 1
+JOIN rev ON rev.customer_id = f.customer_id
+GROUP BY 1, 2"""
+
+PRICE_VERSION_SALES = f"""
+WITH versions AS ({PRODUCT_SNAPSHOT.strip()}),
+i AS (SELECT DISTINCT * FROM order_items),
+o AS (SELECT DISTINCT order_id, order_date FROM shop_orders WHERE {COUNTED}),
+s AS (
+  SELECT v.product_id, v.valid_from, count(*) AS lines, sum(i.quantity) AS units,
+         sum(i.line_total) AS revenue
+  FROM i JOIN o ON o.order_id = i.order_id
+  JOIN versions v ON v.product_id = i.product_id
+   AND v.valid_from <= CAST(o.order_date AS TIMESTAMP)
+   AND (v.valid_to IS NULL OR CAST(o.order_date AS TIMESTAMP) < v.valid_to)
+  GROUP BY 1, 2)
+SELECT v.product_id, v.valid_from, v.valid_to, v.list_price, v.unit_cost,
+       CAST(COALESCE(s.lines, 0) AS BIGINT) AS lines, CAST(COALESCE(s.units, 0) AS BIGINT) AS units,
+       CAST(COALESCE(s.revenue, 0) AS DECIMAL(18,2)) AS revenue
+FROM versions v LEFT JOIN s ON s.product_id = v.product_id AND s.valid_from = v.valid_from"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "stage_customers": STAGE_CUSTOMERS,
@@ -845,6 +875,8 @@ REFERENCE_SQL = {
     "product_category_coverage": PRODUCT_CATEGORY_COVERAGE,
     "customer_signup_cohorts": CUSTOMER_SIGNUP_COHORTS,
     "repeat_purchase_rate": REPEAT_PURCHASE_RATE,
+    "campaign_touch_overlap": CAMPAIGN_TOUCH_OVERLAP,
+    "price_version_sales": PRICE_VERSION_SALES,
     "acquired_customer_profile": ACQUIRED_CUSTOMER_PROFILE,
     "check_not_null": CHECK_NOT_NULL,
     "check_unique": CHECK_UNIQUE,
