@@ -104,15 +104,18 @@ FACT_ORDER_ITEM_COLUMNS = ["order_item_id", "order_id", "product_key", "customer
 
 
 def fact_line_rows(lines: DataFrame, orders: DataFrame, products: DataFrame,
-                   customers: DataFrame) -> DataFrame:
+                   customers: DataFrame | None) -> DataFrame:
     """Turn order lines into fact rows (inner joins drop unknown orders,
     products and customers).
 
     ``lines`` must already hold one row per ``order_item_id``.  The customer
     filter runs at order grain before the orders meet the (larger) lines.
+    With ``customers`` None, ``orders`` is taken as already distinct orders
+    of known customers.
     """
-    known_orders = known_customer_orders(
-        distinct_orders(orders.select("order_id", "customer_id", "order_date")), customers)
+    known_orders = orders.select("order_id", "customer_id", "order_date")
+    if customers is not None:
+        known_orders = known_customer_orders(distinct_orders(known_orders), customers)
     costs = products.select("product_id", "unit_cost")
     return (lines.join(known_orders, "order_id", "inner")
             .join(costs, "product_id", "inner")

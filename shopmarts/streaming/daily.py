@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopmarts.functions import counted_order, mean_half_up, money
 from shopmarts.operators.staging import order_line_totals
+from shopmarts.streaming.static import prepared
 
 _BATCH = "batch_id"
 
@@ -17,7 +18,8 @@ def start_orders_daily_stream(orders: DataFrame, items: DataFrame, sink_path: st
     """Maintain per-day totals of counted orders as headers arrive.
 
     ``orders`` is a streaming DataFrame of raw order headers; ``items`` is
-    the static line table that values each order at its staged total.
+    the static line table that values each order at its staged total; its
+    per-order totals are prepared once, not re-aggregated per micro-batch.
     Replayed headers are dropped by a checkpointed ``dropDuplicates`` on
     ``order_id`` with no watermark, so a late or repeated order is never
     lost or double counted.  The per-day aggregate keeps the day's distinct
@@ -26,7 +28,7 @@ def start_orders_daily_stream(orders: DataFrame, items: DataFrame, sink_path: st
     batch folder, overwriting on a retry, so the sink is idempotent;
     :func:`read_daily_totals` reads the latest row of each day.
     """
-    lines = order_line_totals(items)
+    lines = prepared(order_line_totals(items), f"{checkpoint}_static/line_totals", "order_id")
     counted = orders.filter(counted_order()).dropDuplicates(["order_id"])
     staged = counted.join(lines, "order_id", "left").select(
         F.col("order_date").alias("date_key"), "customer_id",
