@@ -179,3 +179,27 @@ def failing_rows(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Data
                                 F.to_json(F.struct(*[F.col(c) for c in df.columns]))
                                 .alias("failing_row")))
     return _union(parts)
+
+
+def report_from_failures(spark, failures: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rule report computed from stored failing rows (:func:`failing_rows`).
+
+    Row and relationship rules count their stored rows; unique and
+    accepted-values rules count the distinct offending values, read back
+    from the stored rows.  Rules without failures appear with 0, so the
+    raw tables are scanned only once for both the stored rows and the report.
+    """
+    per_rule = (failures.groupBy("table_name", "column_name", "test_name")
+                .agg(F.count(F.lit(1)).alias("_rows"),
+                     F.count_distinct(F.expr("get_json_object(failing_row, "
+                                             "concat('$.', column_name))")).alias("_values")))
+    declared = spark.createDataFrame(
+        [(r.table, r.column, r.test, r.warn_only) for r in rules],
+        "table_name string, column_name string, test_name string, _warn boolean")
+    joined = F.broadcast(declared).join(per_rule, ["table_name", "column_name", "test_name"],
+                                        "left")
+    by_values = F.col("test_name").isin("unique", "accepted_values")
+    failures_n = F.coalesce(F.when(by_values, F.col("_values")).otherwise(F.col("_rows")),
+                            F.lit(0)).cast("bigint")
+    return joined.select("table_name", "column_name", "test_name", failures_n.alias("failures"),
+                         rule_status(failures_n, F.col("_warn")).alias("status"))

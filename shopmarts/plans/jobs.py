@@ -57,6 +57,19 @@ def _published(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
     return table_sink(df, path).select(*columns)
 
 
+def _published_by_month(df: DataFrame, path: str, columns: list[str],
+                        date_col: str = "order_date", order_key: str = "order_id") -> DataFrame:
+    """Publish a fact partitioned by the month of ``date_col``.
+
+    Range partitioning on (month, key) gives each write task one contiguous
+    slice, so each month folder gets a few large files instead of one file
+    per task, and readers filtering on dates skip whole months.
+    """
+    laid_out = (df.withColumn("order_month", month_start(F.col(date_col)))
+                .repartitionByRange("order_month", order_key))
+    return table_sink(laid_out, path, partition_by=["order_month"]).select(*columns)
+
+
 # --- staging and aggregates -------------------------------------------------
 
 def stage_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,15 +127,17 @@ def dim_products(spark: SparkSession, folder: str) -> DataFrame:
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Order fact over the calendar, published with a refresh stamp."""
     wh = Warehouse(spark, folder)
-    return _published(wh.fact_orders.select(*FACT_ORDER_COLUMNS),
-                      f"{run_folder(spark, 'fact_orders')}/fact_orders", FACT_ORDER_COLUMNS)
+    return _published_by_month(wh.fact_orders.select(*FACT_ORDER_COLUMNS),
+                               f"{run_folder(spark, 'fact_orders')}/fact_orders",
+                               FACT_ORDER_COLUMNS)
 
 
 def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Order-line fact rebuilt in full, replacing any previous contents."""
     wh = Warehouse(spark, folder)
-    return _published(wh.fact_items, f"{run_folder(spark, 'fact_order_items')}/fact_order_items",
-                      star.FACT_ORDER_ITEM_COLUMNS)
+    return _published_by_month(wh.fact_items,
+                               f"{run_folder(spark, 'fact_order_items')}/fact_order_items",
+                               star.FACT_ORDER_ITEM_COLUMNS)
 
 
 # --- marts ------------------------------------------------------------------
@@ -596,9 +611,10 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     tables = _core_tables(raw)
     rules = quality_report.declared_rules()
     out = run_folder(spark, "data_quality_report")
-    table_sink(quality_report.failing_rows(tables, rules), f"{out}/failures",
-               partition_by=["table_name", "test_name"])
-    return table_sink(quality_report.quality_report(tables, rules), f"{out}/report").select(
+    failures = table_sink(quality_report.failing_rows(tables, rules), f"{out}/failures",
+                          partition_by=["table_name", "test_name"])
+    report = quality_report.report_from_failures(spark, failures, rules)
+    return table_sink(report, f"{out}/report").select(
         "table_name", "column_name", "test_name", "failures", "status")
 
 

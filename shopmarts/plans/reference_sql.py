@@ -829,6 +829,53 @@ SELECT v.product_id, v.valid_from, v.valid_to, v.list_price, v.unit_cost,
        CAST(COALESCE(s.revenue, 0) AS DECIMAL(18,2)) AS revenue
 FROM versions v LEFT JOIN s ON s.product_id = v.product_id AND s.valid_from = v.valid_from"""
 
+def _dq_rows() -> list[str]:
+    out = []
+    not_null = {
+        "shop_customers": ["customer_id", "email", "name", "signup_date", "country", "updated_at"],
+        "shop_orders": ["order_id", "customer_id", "order_date", "order_status", "order_total",
+                        "created_at", "updated_at"],
+        "order_items": ["order_item_id", "order_id", "product_id", "quantity", "unit_price",
+                        "discount", "line_total"],
+        "shop_products": ["product_id", "product_name", "sku", "category", "unit_cost",
+                          "list_price", "is_active", "updated_at"]}
+    for t, cols in not_null.items():
+        for c in cols:
+            out.append(f"SELECT '{t}', '{c}', 'not_null', count(*) FILTER (WHERE {c} IS NULL), "
+                       f"false FROM {t}")
+    for t, c in [("shop_customers", "customer_id"), ("shop_orders", "order_id"),
+                 ("order_items", "order_item_id"), ("shop_products", "product_id"),
+                 ("shop_products", "sku")]:
+        out.append(f"SELECT '{t}', '{c}', 'unique', (SELECT count(*) FROM (SELECT {c} FROM {t} "
+                   f"WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)), false")
+    for t, c, v in [("shop_customers", "segment", "'new', 'active', 'at-risk', 'dormant', 'vip'"),
+                    ("shop_orders", "order_status", "'pending', 'processing', 'shipped', "
+                     "'delivered', 'cancelled', 'returned'")]:
+        out.append(f"SELECT '{t}', '{c}', 'accepted_values', count(DISTINCT {c}) FILTER "
+                   f"(WHERE {c} NOT IN ({v})), false FROM {t}")
+    for t, c, p, pc in [("shop_orders", "customer_id", "shop_customers", "customer_id"),
+                        ("order_items", "order_id", "shop_orders", "order_id"),
+                        ("order_items", "product_id", "shop_products", "product_id")]:
+        out.append(f"SELECT '{t}', '{c}', 'relationships', count(*) FILTER (WHERE {c} IS NOT NULL "
+                   f"AND {c} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)), false FROM {t}")
+    for t, c, rule, warn in [("shop_orders", "order_total", "order_total >= 0", "false"),
+                             ("shop_products", "unit_cost", "unit_cost >= 0", "false"),
+                             ("shop_products", "list_price", "list_price >= unit_cost", "true"),
+                             ("order_items", "quantity", "quantity > 0", "false"),
+                             ("order_items", "unit_price", "unit_price >= 0", "false"),
+                             ("order_items", "discount", "discount >= 0", "false"),
+                             ("order_items", "line_total", "line_total >= 0", "false")]:
+        out.append(f"SELECT '{t}', '{c}', 'expression', count(*) FILTER (WHERE NOT ({rule})), "
+                   f"{warn} FROM {t}")
+    return out
+
+
+DATA_QUALITY_REPORT = (
+    "SELECT table_name, column_name, test_name, CAST(n AS BIGINT) AS failures, "
+    "CASE WHEN n = 0 THEN 'pass' WHEN warn THEN 'warn' ELSE 'error' END AS status FROM ("
+    + " UNION ALL ".join(_dq_rows())
+    + ") AS r(table_name, column_name, test_name, n, warn)")
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "stage_customers": STAGE_CUSTOMERS,
@@ -891,6 +938,7 @@ REFERENCE_SQL = {
     "check_daily_totals": CHECK_DAILY_TOTALS,
     "check_ytd_monotonic": CHECK_YTD_MONOTONIC,
     "check_business_rules": CHECK_BUSINESS_RULES,
+    "data_quality_report": DATA_QUALITY_REPORT,
     "source_row_counts": SOURCE_ROW_COUNTS,
     "source_freshness": SOURCE_FRESHNESS,
     "customer_snapshot": CUSTOMER_SNAPSHOT,
