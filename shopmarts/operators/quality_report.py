@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shopmarts.operators.quality import rule_status
 from shopmarts.settings import CUSTOMER_SEGMENTS, ORDER_STATUSES
 from shopmarts.sources.schemas import RAW_TABLES
+from shopmarts.sources.sinks import table_sink
 
 
 @dataclass(frozen=True)
@@ -181,6 +182,15 @@ def failing_rows(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Data
     return _union(parts)
 
 
+def store_failures(failures: DataFrame, path: str) -> DataFrame:
+    """Store failing rows partitioned by table and rule kind and return the stored table.
+
+    Analysts then query one rule's rows by partition, without rerunning the
+    checks.
+    """
+    return table_sink(failures, path, partition_by=["table_name", "test_name"])
+
+
 def report_from_failures(spark, failures: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rule report computed from stored failing rows (:func:`failing_rows`).
 

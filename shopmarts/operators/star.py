@@ -22,6 +22,11 @@ from shopmarts.functions import (
 from shopmarts.operators.staging import distinct_items, distinct_orders, line_profit, list_margin_pct
 
 
+def surrogate_keys(df: DataFrame, cols: list[str], name: str) -> DataFrame:
+    """Add ``name``: the MD5 surrogate key of ``cols`` (see :func:`surrogate_key`)."""
+    return df.withColumn(name, surrogate_key(*cols))
+
+
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     """One row (``date_key``) per day of the half-open range ``[start, end)``.
 

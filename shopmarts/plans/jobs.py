@@ -611,8 +611,8 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     tables = _core_tables(raw)
     rules = quality_report.declared_rules()
     out = run_folder(spark, "data_quality_report")
-    failures = table_sink(quality_report.failing_rows(tables, rules), f"{out}/failures",
-                          partition_by=["table_name", "test_name"])
+    failures = quality_report.store_failures(quality_report.failing_rows(tables, rules),
+                                             f"{out}/failures")
     report = quality_report.report_from_failures(spark, failures, rules)
     return table_sink(report, f"{out}/report").select(
         "table_name", "column_name", "test_name", "failures", "status")
@@ -624,8 +624,8 @@ def stored_check_failures(spark: SparkSession, folder: str) -> DataFrame:
     tables = _core_tables(raw)
     rules = quality_report.declared_rules()
     out = run_folder(spark, "stored_check_failures")
-    stored = table_sink(quality_report.failing_rows(tables, rules), f"{out}/failures",
-                        partition_by=["table_name", "test_name"])
+    stored = quality_report.store_failures(quality_report.failing_rows(tables, rules),
+                                           f"{out}/failures")
     return stored.select("table_name", "column_name", "test_name", "failing_row")
 
 

@@ -52,3 +52,18 @@ def test_surrogate_key_single_and_composite(spark):
                      F.md5(F.lit("19")).alias("want")).collect()
     assert rows[0].k1 == rows[0].want
     assert rows[0].k2 != rows[1].k2 and rows[1].k1 is not None
+
+
+def test_surrogate_keys_and_point_in_time_join(spark):
+    from shopmarts.operators.history import point_in_time_join
+    from shopmarts.operators.star import surrogate_keys
+    facts = spark.createDataFrame([(1, dt.datetime(2024, 1, 5)), (1, dt.datetime(2023, 1, 1))],
+                                  "k bigint, at timestamp_ntz")
+    hist = spark.createDataFrame(
+        [(1, "a", dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1))],
+        "k bigint, seg string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    left = point_in_time_join(facts, hist, "k", F.col("at"), how="left").collect()
+    got = sorted((r.at, r.seg) for r in left)
+    assert got == [(dt.datetime(2023, 1, 1), None), (dt.datetime(2024, 1, 5), "a")]
+    keyed = surrogate_keys(facts, ["k"], "k_key").first()
+    assert keyed.k_key == spark.range(1).select(F.md5(F.lit("1"))).first()[0]
