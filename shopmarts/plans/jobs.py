@@ -430,6 +430,7 @@ def customer_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored product history under its source column names."""
     raw = RawTables(spark, folder)
     return _history(spark, "product_snapshot", raw.products, raw.product_updates,
                     "product_id", PRODUCT_HISTORY_COLUMNS)
