@@ -44,17 +44,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def table_sink(df: DataFrame, path: str, partition_by: list[str] | None = None,
                run_ts: dt.datetime | None = None, stamp: bool = True) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored table.
-
-    ``refreshed_at`` (one timestamp for the whole write) records when the
-    table was rebuilt.  Reading the result back cuts the lineage, so later
-    stages restart from storage after a failure instead of recomputing.
+    """Write ``df`` in full as a new table at ``path`` and return the stored table.
+
+    Each rebuild goes to a new location (see :func:`run_folder`) and replaces
+    the previous version for its readers; existing data at ``path`` is never
+    deleted, so the write fails if the location is taken.  ``refreshed_at``
+    (one timestamp for the whole write) records when the table was built.
+    Reading the result back cuts the lineage, so later stages restart from
+    storage after a failure instead of recomputing.
     """
     spark = df.sparkSession
     if stamp:
         run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         df = df.withColumn(REFRESH_COLUMN, F.lit(run_ts).cast("timestamp_ntz"))
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -41,6 +41,7 @@ def start_orders_daily_stream(orders: DataFrame, items: DataFrame, sink_path: st
         F.collect_set("customer_id").alias("_customers"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # A retried micro-batch replaces only its own folder from the failed attempt.
         (batch.select("date_key", "total_orders", "total_revenue", "total_units",
                       F.size("_customers").cast("bigint").alias("unique_customers"))
          .write.mode("overwrite").parquet(f"{sink_path}/{_BATCH}={batch_id}"))

@@ -84,6 +84,8 @@ def start_history_stream(spark: SparkSession, base: DataFrame, changes: DataFram
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     base_rows = base.select(*columns).dropDuplicates([key, updated_at])
     base_path = f"{log_path}/base"
+    # Without a success marker the folder can only hold this stream's own
+    # partial output from an interrupted start, which the write replaces.
     if not _exists(spark, f"{base_path}/_SUCCESS"):
         base_rows.write.mode("overwrite").parquet(base_path)
     stored_base = spark.read.parquet(base_path)

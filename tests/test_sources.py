@@ -5,6 +5,7 @@ import os
 import tempfile
 from decimal import Decimal as D
 
+import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -33,12 +34,15 @@ def test_source_scan_applies_declared_schema(spark):
     assert dict(df.dtypes)["created_at"] == "timestamp_ntz"
 
 
-def test_table_sink_replaces_and_stamps(spark):
-    path = f"{run_folder(spark, 'sink_test')}/t"
-    table_sink(spark.range(5), path)
-    out = table_sink(spark.range(3), path)
-    assert out.count() == 3 and "refreshed_at" in out.columns
-    assert out.select("refreshed_at").distinct().count() == 1
+def test_table_sink_writes_new_versions_and_never_deletes(spark):
+    folder = run_folder(spark, "sink_test")
+    first = table_sink(spark.range(5), f"{folder}/v1")
+    second = table_sink(spark.range(3), f"{folder}/v2")
+    assert second.count() == 3 and "refreshed_at" in second.columns
+    assert second.select("refreshed_at").distinct().count() == 1
+    with pytest.raises(Exception):
+        table_sink(spark.range(1), f"{folder}/v1")
+    assert first.count() == 5
 
 
 def test_publish_views_allows_sql(spark):
