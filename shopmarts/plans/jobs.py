@@ -229,7 +229,9 @@ def customer_order_span(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_with_tax(spark: SparkSession, folder: str, rate: str | Decimal = "0") -> DataFrame:
     """Staged orders with a tax-inclusive amount."""
-    return reports.revenue_with_tax(Warehouse(spark, folder).staged, rate)
+    raw = RawTables(spark, folder)
+    staged = staging.staged_orders(raw.orders.select("order_id", "order_total"), raw.items)
+    return reports.revenue_with_tax(staged, rate)
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,7 +246,9 @@ def at_risk_customers(spark: SparkSession, folder: str, min_value=1000) -> DataF
 
 def customer_month_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Order revenue per customer by month of year."""
-    return reports.customer_month_pivot(Warehouse(spark, folder).staged)
+    raw = RawTables(spark, folder)
+    headers = raw.orders.select("order_id", "customer_id", "order_date", "order_total")
+    return reports.customer_month_pivot(staging.staged_orders(headers, raw.items))
 
 
 def top_active_products(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
