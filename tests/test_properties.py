@@ -201,3 +201,14 @@ def test_forecast_covers_horizon(spark):
     rows = f.collect()
     assert len(rows) == 30 and min(r.date_key for r in rows) == dt.date(2025, 1, 1)
     assert all(r.forecast_revenue >= 0 for r in rows)
+
+
+def test_scoped_expression_check(spark):
+    # Rows made up for the test.
+    df = spark.createDataFrame([(1, "a", -1), (2, "b", -1), (3, "a", 5), (4, None, -2)],
+                               "id bigint, kind string, v int")
+    rules = {"v >= 0": F.col("v") >= 0}
+    everywhere = quality.check_expression(df, "t", rules, "id")
+    scoped = quality.check_expression(df, "t", rules, "id", where=F.col("kind") == "a")
+    assert sorted(r.row_key for r in everywhere.collect()) == [1, 2, 4]
+    assert [r.row_key for r in scoped.collect()] == [1]
