@@ -39,8 +39,9 @@ def daily_revenue_forecast(daily: DataFrame, calendar_end: dt.date, horizon_days
                 .select("t", F.when(F.col("seasonal_index") > 0,
                                     F.col("y") / F.col("seasonal_index"))
                         .otherwise(F.col("y")).alias("z")))
-    slope = deseason.agg(F.regr_slope("z", "t")).scalar()
-    intercept = deseason.agg(F.regr_intercept("z", "t")).scalar()
+    fit = deseason.agg(F.struct(F.regr_slope("z", "t").alias("slope"),
+                                F.regr_intercept("z", "t").alias("intercept"))).scalar()
+    slope, intercept = fit.getField("slope"), fit.getField("intercept")
     spark = daily.sparkSession
     future = date_spine(spark, calendar_end, calendar_end + dt.timedelta(days=horizon_days))
     t = F.datediff(F.col("date_key"), F.lit(start)).cast("double")
