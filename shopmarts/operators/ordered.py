@@ -63,7 +63,9 @@ def split_hot_keys(df: DataFrame, keys: Sequence[str], value: Column,
              .filter(F.col("_n") > max_rows).drop("_n"))
     joined = tagged.join(F.broadcast(spans), keys, "left")
     width = (F.col("_hi") - F.col("_lo")) / grid
-    bucket = (F.when(F.col("_lo").isNull() | (F.col("_hi") <= F.col("_lo")), F.lit(0))
+    # NULL values sort first (ascending), so they join the lowest range.
+    bucket = (F.when(F.col("_lo").isNull() | F.col("_v").isNull()
+                     | (F.col("_hi") <= F.col("_lo")), F.lit(0))
               .otherwise(F.least(F.floor((F.col("_v") - F.col("_lo")) / width),
                                  F.lit(grid - 1))))
     return (joined.withColumn("_hot", F.col("_lo").isNotNull())

@@ -75,3 +75,19 @@ def test_scd2_hot_key_split_matches_plain(spark, skewed):
     small = scd2_apply(None, changes, "k", "ts", ["k", "ts", "v"], max_rows=20)
     plain = scd2_apply(None, changes, "k", "ts", ["k", "ts", "v"])
     assert _rows(small) == _rows(plain)
+
+
+def test_split_handles_nulls_and_equal_values(spark):
+    base = dt.datetime(2024, 1, 1)
+    rows = ([(1, None, i) for i in range(5)] + [(1, base, i) for i in range(5, 30)]
+            + [(1, base + dt.timedelta(days=i), i) for i in range(30, 60)] + [(2, base, 99)]
+            + [(1, base + dt.timedelta(days=90 + i), None) for i in range(3)])
+    df = spark.createDataFrame(rows, "k bigint, ts timestamp_ntz, v int")
+    got = ordered.last_seen(df, ["k"], ["ts", "v"], "ts", "timestamp", "v", "fill", max_rows=10)
+    w = (Window.partitionBy("k").orderBy("ts", "v")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    want = df.withColumn("fill", F.last("v", ignorenulls=True).over(w))
+    assert _rows(got.select("k", "ts", "v", "fill")) == _rows(want.select("k", "ts", "v", "fill"))
+    ranks = ordered.dense_rank_desc(df, ["k"], "v", "r", max_rows=10)
+    want_r = df.withColumn("r", F.dense_rank().over(Window.partitionBy("k").orderBy(F.desc("v"))))
+    assert _rows(ranks.select("k", "ts", "v", "r")) == _rows(want_r.select("k", "ts", "v", "r"))
