@@ -63,10 +63,13 @@ def _published_by_month(df: DataFrame, path: str, columns: list[str],
 
     Range partitioning on (month, key) gives each write task one contiguous
     slice, so each month folder gets a few large files instead of one file
-    per task, and readers filtering on dates skip whole months.
+    per task, and readers filtering on dates skip whole months.  Sorting each
+    slice by the key keeps Parquet row-group statistics on it tight, so a
+    high-water filter on the key skips old row groups.
     """
     laid_out = (df.withColumn("order_month", month_start(F.col(date_col)))
-                .repartitionByRange("order_month", order_key))
+                .repartitionByRange("order_month", order_key)
+                .sortWithinPartitions("order_month", order_key))
     return table_sink(laid_out, path, partition_by=["order_month"]).select(*columns)
 
 
