@@ -692,6 +692,10 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
         written[name] = table_sink(df, f"{out}/{name}", **kw)
         return written[name]
 
+    def write_fact(name: str, df: DataFrame) -> DataFrame:
+        written[name] = _published_by_month(df, f"{out}/{name}", df.columns)
+        return written[name]
+
     write("product_categories", raw.categories, stamp=False)
     write("campaign_metadata", raw.campaigns, stamp=False)
     write("rfm_thresholds", raw.rfm_bands, stamp=False)
@@ -705,10 +709,10 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     write("dim_products", star.dim_products(raw.products))
     spine = F.broadcast(star.date_spine(spark, CALENDAR_START, CALENDAR_END))
     write("dim_date", star.dim_date(spine), stamp=False)
-    facts = write("fact_orders", star.fact_orders(staged, raw.customers, CALENDAR_START,
-                                                  CALENDAR_END))
-    write("fact_order_items", star.fact_order_items(raw.items, raw.orders, raw.products,
-                                                    raw.customers))
+    facts = write_fact("fact_orders", star.fact_orders(staged, raw.customers, CALENDAR_START,
+                                                       CALENDAR_END))
+    write_fact("fact_order_items", star.fact_order_items(raw.items, raw.orders, raw.products,
+                                                         raw.customers))
     cust = write("customer_analytics", marts.customer_analytics(raw.customers, totals,
                                                                 raw.rfm_bands))
     prod_totals = aggregates.product_sales_totals(raw.items, raw.orders, raw.products)
