@@ -26,6 +26,7 @@ from shopmarts.functions import (
 )
 from shopmarts.operators.aggregates import counted_lines
 from shopmarts.operators.marts import first_touch, last_touch
+from shopmarts.operators.ordered import lead_within_key
 from shopmarts.operators.rfm import rfm_segment
 from shopmarts.operators.star import date_spine
 
@@ -449,3 +450,26 @@ def price_version_sales(versions: DataFrame, costed_lines: DataFrame) -> DataFra
                     F.coalesce(F.col("lines"), zero).cast("bigint").alias("lines"),
                     F.coalesce(F.col("units"), zero).cast("bigint").alias("units"),
                     money(F.coalesce(F.col("revenue"), zero)).alias("revenue")))
+
+
+def customer_reactivations(counted: DataFrame, gap_days: int = 180) -> DataFrame:
+    """Returns of lapsed buyers per month: a counted order more than ``gap_days`` days
+    after the buyer's previous counted order day.
+
+    Per month of the returning day: distinct returning customers, returns,
+    and the revenue of the returning days' orders.  Buyer days are
+    deduplicated first and each day's successor comes from a per-buyer
+    ``lead`` that splits very active buyers into date ranges
+    (:func:`shopmarts.operators.ordered.lead_within_key`).
+    """
+    day_revenue = (counted.groupBy("customer_id", "order_date")
+                   .agg(money(F.sum("order_total")).alias("day_revenue")))
+    with_next = lead_within_key(day_revenue.select("customer_id", "order_date"),
+                                ["customer_id"], "order_date", "date", "next_day")
+    returns = (with_next.filter(F.datediff("next_day", "order_date") > gap_days)
+               .select("customer_id", F.col("next_day").alias("order_date")))
+    valued = returns.join(day_revenue, ["customer_id", "order_date"], "inner")
+    return (valued.groupBy(month_start(F.col("order_date")).alias("return_month"))
+            .agg(F.count_distinct("customer_id").alias("returning_customers"),
+                 F.count(F.lit(1)).alias("returns"),
+                 money(F.sum("day_revenue")).alias("returning_revenue")))

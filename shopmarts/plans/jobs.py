@@ -356,6 +356,11 @@ def price_version_sales(spark: SparkSession, folder: str) -> DataFrame:
     return reports.price_version_sales(versions, costed)
 
 
+def customer_reactivations(spark: SparkSession, folder: str, gap_days: int = 180) -> DataFrame:
+    """Lapsed buyers returning after a long gap, per month, with the revenue they brought."""
+    return reports.customer_reactivations(Warehouse(spark, folder).counted, gap_days)
+
+
 def day_of_week_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     """Weekday revenue relative to the daily mean."""
     return reports.day_of_week_seasonality(Warehouse(spark, folder).daily)

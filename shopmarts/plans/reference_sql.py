@@ -876,6 +876,18 @@ DATA_QUALITY_REPORT = (
     + " UNION ALL ".join(_dq_rows())
     + ") AS r(table_name, column_name, test_name, n, warn)")
 
+CUSTOMER_REACTIVATIONS = _with(STAGED) + """
+, days AS (SELECT customer_id, order_date, sum(order_total) AS rev FROM counted GROUP BY 1, 2),
+gaps AS (
+  SELECT customer_id, order_date, rev,
+         lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS prev_day
+  FROM days)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS return_month,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS returning_customers,
+       CAST(count(*) AS BIGINT) AS returns, CAST(sum(rev) AS DECIMAL(18,2)) AS returning_revenue
+FROM gaps WHERE date_diff('day', prev_day, order_date) > 180
+GROUP BY 1"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "stage_customers": STAGE_CUSTOMERS,
@@ -924,6 +936,7 @@ REFERENCE_SQL = {
     "repeat_purchase_rate": REPEAT_PURCHASE_RATE,
     "campaign_touch_overlap": CAMPAIGN_TOUCH_OVERLAP,
     "price_version_sales": PRICE_VERSION_SALES,
+    "customer_reactivations": CUSTOMER_REACTIVATIONS,
     "acquired_customer_profile": ACQUIRED_CUSTOMER_PROFILE,
     "check_not_null": CHECK_NOT_NULL,
     "check_unique": CHECK_UNIQUE,
