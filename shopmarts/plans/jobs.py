@@ -57,20 +57,18 @@ def _published(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
     return table_sink(df, path).select(*columns)
 
 
-def _published_by_month(df: DataFrame, path: str, columns: list[str],
-                        date_col: str = "order_date", order_key: str = "order_id") -> DataFrame:
-    """Publish a fact partitioned by the month of ``date_col``.
-
-    Range partitioning on (month, key) gives each write task one contiguous
-    slice, so each month folder gets a few large files instead of one file
-    per task, and readers filtering on dates skip whole months.  Sorting each
-    slice by the key keeps Parquet row-group statistics on it tight, so a
-    high-water filter on the key skips old row groups.
+def _published_by_date(df: DataFrame, path: str, columns: list[str],
+                       date_col: str = "order_date", order_key: str = "order_id") -> DataFrame:
+    """Publish a fact with each file sorted by ``date_col`` and ``order_key``.
+
+    The sort is local to each write task (no extra shuffle of the fact), and
+    it makes the Parquet row-group minimum and maximum of the date and the
+    key tight, so readers filtering on a date range or a high-water key skip
+    most row groups.  Partitioning the folders by month would add a full
+    shuffle of the fact to avoid one small file per month and task.
     """
-    laid_out = (df.withColumn("order_month", month_start(F.col(date_col)))
-                .repartitionByRange("order_month", order_key)
-                .sortWithinPartitions("order_month", order_key))
-    return table_sink(laid_out, path, partition_by=["order_month"]).select(*columns)
+    laid_out = df.sortWithinPartitions(date_col, order_key)
+    return table_sink(laid_out, path).select(*columns)
 
 
 # --- staging and aggregates -------------------------------------------------
@@ -130,7 +128,7 @@ def dim_products(spark: SparkSession, folder: str) -> DataFrame:
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Order fact over the calendar, published with a refresh stamp."""
     wh = Warehouse(spark, folder)
-    return _published_by_month(wh.fact_orders.select(*FACT_ORDER_COLUMNS),
+    return _published_by_date(wh.fact_orders.select(*FACT_ORDER_COLUMNS),
                                f"{run_folder(spark, 'fact_orders')}/fact_orders",
                                FACT_ORDER_COLUMNS)
 
@@ -138,7 +136,7 @@ def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Order-line fact rebuilt in full, replacing any previous contents."""
     wh = Warehouse(spark, folder)
-    return _published_by_month(wh.fact_items,
+    return _published_by_date(wh.fact_items,
                                f"{run_folder(spark, 'fact_order_items')}/fact_order_items",
                                star.FACT_ORDER_ITEM_COLUMNS)
 
@@ -698,7 +696,7 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
         return written[name]
 
     def write_fact(name: str, df: DataFrame) -> DataFrame:
-        written[name] = _published_by_month(df, f"{out}/{name}", df.columns)
+        written[name] = _published_by_date(df, f"{out}/{name}", df.columns)
         return written[name]
 
     write("product_categories", raw.categories, stamp=False)
