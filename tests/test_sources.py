@@ -71,3 +71,13 @@ def test_surrogate_keys_and_point_in_time_join(spark):
     assert got == [(dt.datetime(2023, 1, 1), None), (dt.datetime(2024, 1, 5), "a")]
     keyed = surrogate_keys(facts, ["k"], "k_key").first()
     assert keyed.k_key == spark.range(1).select(F.md5(F.lit("1"))).first()[0]
+
+
+def test_scale_conf_sizes_partitions():
+    from shopmarts.session import ROCKSDB_PROVIDER, scale_conf
+    small = scale_conf()
+    big = scale_conf(shuffle_bytes=100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert big["spark.sql.streaming.stateStore.providerClass"] == ROCKSDB_PROVIDER
