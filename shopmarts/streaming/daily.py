@@ -8,13 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopmarts.functions import counted_order, mean_half_up, money
 from shopmarts.operators.staging import order_line_totals
+from shopmarts.streaming.partitions import start_with_state_partitions
 from shopmarts.streaming.static import prepared
 
 _BATCH = "batch_id"
 
 
 def start_orders_daily_stream(orders: DataFrame, items: DataFrame, sink_path: str,
-                              checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                              checkpoint: str, trigger: dict | None = None,
+                              state_partitions: int | None = None) -> StreamingQuery:
     """Maintain per-day totals of counted orders as headers arrive.
 
     ``orders`` is a streaming DataFrame of raw order headers; ``items`` is
@@ -50,7 +52,7 @@ def start_orders_daily_stream(orders: DataFrame, items: DataFrame, sink_path: st
               .option("checkpointLocation", checkpoint))
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    return start_with_state_partitions(orders.sparkSession, writer.start, state_partitions)
 
 
 def read_daily_totals(spark, sink_path: str) -> DataFrame:

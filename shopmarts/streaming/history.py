@@ -27,6 +27,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from shopmarts.operators.ordered import lead_within_key, numeric_order
 from shopmarts.session import ROCKSDB_PROVIDER
+from shopmarts.streaming.partitions import start_with_state_partitions
 
 _NEWEST = StructType([StructField("micros", LongType())])
 
@@ -70,7 +71,8 @@ class NewestVersionFilter(StatefulProcessor):
 
 def start_history_stream(spark: SparkSession, base: DataFrame, changes: DataFrame, key: str,
                          updated_at: str, columns: Sequence[str], log_path: str,
-                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                         checkpoint: str, trigger: dict | None = None,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Append the accepted versions of a change stream to the log at ``log_path``.
 
     ``base`` (static, the master extract) opens the first versions: they are
@@ -101,7 +103,7 @@ def start_history_stream(spark: SparkSession, base: DataFrame, changes: DataFram
               .option("path", f"{log_path}/changes").option("checkpointLocation", checkpoint))
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    return start_with_state_partitions(spark, writer.start, state_partitions)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
