@@ -91,3 +91,19 @@ def test_split_handles_nulls_and_equal_values(spark):
     ranks = ordered.dense_rank_desc(df, ["k"], "v", "r", max_rows=10)
     want_r = df.withColumn("r", F.dense_rank().over(Window.partitionBy("k").orderBy(F.desc("v"))))
     assert _rows(ranks.select("k", "ts", "v", "r")) == _rows(want_r.select("k", "ts", "v", "r"))
+
+
+def test_as_of_join_split_on_real_tables(spark):
+    import os
+
+    from shopmarts.plans import jobs
+    from shopmarts.plans.warehouse import Warehouse
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    wh = Warehouse(spark, folder)
+    versions = jobs.customer_history(spark, folder)
+    orders = wh.staged.select("order_id", "customer_id", "order_date")
+    at = F.col("order_date").cast("timestamp_ntz")
+    split = as_of_join(orders, versions, "customer_id", at, ["segment"], "v_", "left",
+                       max_rows=50)
+    plain = as_of_join(orders, versions, "customer_id", at, ["segment"], "v_", "left")
+    assert _rows(split) == _rows(plain)
