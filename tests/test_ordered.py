@@ -107,3 +107,16 @@ def test_as_of_join_split_on_real_tables(spark):
                        max_rows=50)
     plain = as_of_join(orders, versions, "customer_id", at, ["segment"], "v_", "left")
     assert _rows(split) == _rows(plain)
+
+
+def test_category_rank_split_on_real_tables(spark):
+    import os
+
+    from shopmarts.plans.warehouse import Warehouse
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    products = Warehouse(spark, folder).product_mart.select("product_id", "category",
+                                                            "total_revenue")
+    split = ordered.dense_rank_desc(products, ["category"], "total_revenue", "r", max_rows=5)
+    plain = products.withColumn("r", F.dense_rank().over(
+        Window.partitionBy("category").orderBy(F.desc("total_revenue"))))
+    assert _rows(split.select("product_id", "r")) == _rows(plain.select("product_id", "r"))
