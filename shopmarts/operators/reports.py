@@ -272,8 +272,8 @@ def category_monthly_revenue(items: DataFrame, orders: DataFrame, products: Data
     per product and month meet the catalogue for its category and cost
     (profit = revenue - units x cost), so a hot product never skews a join.
     """
-    known_counted = (orders.select("order_id", "customer_id", "order_date", "order_status")
-                     .filter(counted_order())
+    known_counted = (orders.filter(counted_order())
+                     .select("order_id", "customer_id", "order_date")
                      .dropDuplicates(["order_id"])
                      .join(customers.select("customer_id"), "customer_id", "left_semi")
                      .select("order_id", "order_date"))
