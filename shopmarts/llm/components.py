@@ -1,0 +1,35 @@
+"""Connected components of a graph held as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopmarts.llm.frames import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Columns ``node`` and ``label`` (the component's smallest node) from links ``a``, ``b``.
+
+    Each round hangs every node's larger neighbours, then its smaller ones,
+    on the smallest of them, until only stars are left; that takes a number
+    of rounds that grows with the logarithm of the graph, not with the
+    longest path.  Nodes without a link to another are not returned.
+    """
+    edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"),
+                                                F.least("a", "b").alias("b")).distinct(), "links")
+    before = None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") / 1024)).first()
+        if not state[0] or tuple(state) == before:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).union(
+                edges.select("b", "b").distinct())
+        before = tuple(state)
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m"))
+        large = (both.join(least, "a").where("b > a")
+                 .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.explode(F.array(
+            F.struct("a", "m"), F.struct(F.col("b").alias("a"), "m"))).alias("e"))
+        edges = stored(small.select("e.a", F.col("e.m").alias("b")).where("a != b").distinct(), "links")

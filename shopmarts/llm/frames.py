@@ -90,7 +90,7 @@ def map_rows(df: DataFrame, inputs: Sequence[str], fields: dict[str, str],
                        *[column(c).alias(f"x{i}") for i, c in enumerate(inputs)])
     schema = StructType([df.schema[c] for c in keep])
     for name, kind in fields.items():
-        schema = schema.add(name, kind)
+        schema = schema.add(name, StructType.fromDDL(f"x {kind}")["x"].dataType)
     names, types, n = [*keep, *fields], [ARROW_TYPES[k] for k in fields.values()], len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
