@@ -10,9 +10,9 @@ All n-grams have one global order, that of their hashes.  The join uses it twice
   sets of long texts.
 
 Equal sets count as one class.  A class is compared with a few pivots of each
-n-gram it shares, and pairs already connected are left out, so a group of
-thousands of near copies costs about as many comparisons as it has members
-and not their square.  More pivots follow until every possible link between
+n-gram it shares, first with one only, and pairs already connected are left
+out, so a group of thousands of near copies costs about as many comparisons
+as it has members and not their square.  More pivots follow until every possible link between
 components has been tested; none is lost.
 """
 
@@ -27,6 +27,8 @@ from shopmarts.llm.frames import map_rows, stored
 from shopmarts.llm.words import SPACES, mixed, run_hashes, word_hashes
 
 FRAGMENTS = 4
+#: Rounds that compare each set with a single other one, before several pivots of each n-gram follow.
+STAR_ROUNDS = 3
 FIRST_PIVOTS, MORE_PIVOTS = 8, 8
 
 
@@ -129,6 +131,39 @@ def place(owner: str) -> Column:
     return F.col(owner) / F.lit(2.0 ** 64) + 0.5
 
 
+def pairs_of(rows: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` from sets ``x`` and ``y`` whose sizes allow a link."""
+    return (rows.where(F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
+            .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+            .select(F.col("x.owner").alias("a"), F.col("y.owner").alias("b"),
+                    F.col("x.n").alias("na"), F.col("y.n").alias("nb")))
+
+
+def star_pairs(active: DataFrame, percent: int, salt: int) -> DataFrame:
+    """One pair for each set at most, with the center of another component that it meets most often.
+
+    The center of an n-gram is its first set in an order that is the same for all n-grams.
+    """
+    center = F.struct(F.xxhash64("owner", F.lit(salt)).alias("turn"), "owner", "n", "label")
+    centers = active.groupBy("gram").agg(F.min(center).alias("c"))
+    met = (active.join(centers, "gram").where("label != c.label")
+           .where(F.least("n", "c.n") * 100 >= F.greatest("n", "c.n") * percent)
+           .groupBy("owner", "n", "c").agg(F.count("*").alias("common"))
+           .groupBy("owner", "n").agg(F.max(F.struct("common", "c")).alias("best"))
+           .select("owner", "n", "best.c"))
+    return pairs_of(met.select(F.struct("owner", "n").alias("x"),
+                               F.struct("c.owner", "c.n").alias("y")), percent)
+
+
+def pivot_pairs(active: DataFrame, percent: int, tried: int, pivots: int) -> DataFrame:
+    """The next pivots of each n-gram against all its sets in other components."""
+    share = place("owner") * F.col("members")
+    pivot = active.where((share >= tried) & (share < pivots)).select(
+        "gram", F.struct("owner", "n").alias("y"), F.col("label").alias("other"))
+    rows = active.where(share >= tried).join(pivot, "gram").where(F.col("label") != F.col("other"))
+    return pairs_of(rows.select(F.struct("owner", "n").alias("x"), "y"), percent)
+
+
 def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every document.
 
@@ -147,25 +182,18 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     asked = stored(asked.select("doc_id"), "ngram-asked")
     fragments = stored(fragment_rows(docs.select("doc_id", "text").join(asked, "doc_id", "left_semi"),
                                      words_each), "ngram-fragments")
-    links, labels, tried, pivots = None, None, 0, FIRST_PIVOTS
+    links, rounds, tried, pivots = None, 0, 0, FIRST_PIVOTS
     active = members.withColumn("label", F.col("owner"))
     while True:
-        share = place("owner") * F.col("members")
-        pivot = active.where((share >= tried) & (share < pivots)).select(
-            "gram", F.col("owner").alias("p"), F.col("n").alias("np"), F.col("label").alias("lp"))
-        pairs = (active.where(share >= tried).join(pivot, "gram")
-                 .where((F.col("label") != F.col("lp"))
-                        & (F.least("n", "np") * 100 >= F.greatest("n", "np") * percent)
-                        & ((F.col("owner") > F.col("p")) | (share >= pivots)))
-                 .select(F.struct("owner", "n").alias("x"), F.struct(F.col("p").alias("owner"),
-                                                                     F.col("np").alias("n")).alias("y"))
-                 .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
-                 .select(F.col("x.owner").alias("a"), F.col("y.owner").alias("b"),
-                         F.col("x.n").alias("na"), F.col("y.n").alias("nb")))
+        if rounds < STAR_ROUNDS:
+            pairs = star_pairs(active, percent, rounds)
+        else:
+            pairs = pivot_pairs(active, percent, tried, pivots)
+            tried, pivots = pivots, pivots * MORE_PIVOTS
+        rounds += 1
         fresh = stored(linked(pairs, fragments, percent), "ngram-links")
         links = fresh if links is None else links.union(fresh)
         labels = connected_components(links)
-        tried, pivots = pivots, pivots * MORE_PIVOTS
         active = members.where(F.col("members") > tried).join(
             labels.withColumnRenamed("node", "owner"), "owner", "left") \
             .withColumn("label", F.coalesce("label", "owner"))
