@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmarts.llm import decontaminate, language, ngram_join, packing, pii
+from shopmarts.llm import (
+    decontaminate,
+    fingerprints,
+    html_extract,
+    language,
+    ngram_join,
+    packing,
+    pii,
+    sharding,
+    token_files,
+    toxicity,
+)
+from shopmarts.sources.sinks import run_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +61,41 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = pii.find_personal_data(docs, pii.train_span_model(docs), ["doc_id"])
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
                         F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards of equal row count, equal texts together where that allows."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text).cast("long") + 8).alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("key"))
+    return sharding.balanced_shards(docs, 24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page and its length."""
+    return html_extract.extract_main_text(table(spark, folder, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
+def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and how like it is to an edited copy's and the next document's."""
+    return fingerprints.compare_with_edit(table(spark, folder, "documents"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files and read back where each one's ids lie."""
+    files = run_folder(spark, "token-files")
+    token_files.write_token_files(table(spark, folder, "documents"), files)
+    return token_files.read_token_files(spark, files, with_ids=False)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, learned from four fifths of the labels."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = language.fold_of(F.col("doc_id"), 5) == 0
+    model = toxicity.train_toxicity_model(docs, table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model, ["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
