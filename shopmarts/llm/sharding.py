@@ -39,11 +39,12 @@ def propagate(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
     parts = F.ceil(F.col("n") / max(1.0, KEY_SHARE * total / shards))
     split = F.when(parts > 1, F.pmod(F.xxhash64("doc_id"), parts)).otherwise(0)
     state = stored(docs.join(links, "key", "left").select(
-        "row", "doc_id", F.when(F.col("n").isNotNull(), F.xxhash64("key", split)).alias("link"),
+        "row", "doc_id", F.when(F.col("n").isNotNull(), F.xxhash64("key", split))
+        .otherwise(F.xxhash64("doc_id")).alias("link"),
         start.alias("shard")), "shards")
     room = (1 + SLACK) * total / shards
     for turn in range(rounds):
-        most = (state.where("link is not null").groupBy("link", "shard").agg(F.count("*").alias("n"))
+        most = (state.groupBy("link", "shard").agg(F.count("*").alias("n"))
                 .groupBy("link").agg(F.max(F.struct("n", (-F.col("shard")).alias("to"))).alias("m"))
                 .select("link", (-F.col("m.to")).alias("to")))
         asked = stored(state.join(most, "link", "left").select(

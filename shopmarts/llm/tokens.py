@@ -35,17 +35,15 @@ class WordEncoder:
     A byte-level tokenizer never merges across a blank that follows a
     non-blank and precedes one, so the ids of a text are those of its words
     in a row.  Most words recur, which makes this several times faster than
-    encoding whole texts.  ``limit`` bounds the words remembered.
+    encoding whole texts.  ``limit`` bounds the words remembered; the frequent
+    ones come first, and those met later are encoded anew each time.
     """
 
-    def __init__(self, spec: str, limit: int = 300_000):
+    def __init__(self, spec: str, limit: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
         self.limit = limit
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids = np.empty(1 << 20, np.uint32)
         self.ends = np.zeros(1 << 18, np.int64)
@@ -69,8 +67,6 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, followed by the end id; a null text counts as empty."""
-        if len(self.known) > self.limit:
-            self.forget()
         parts: list[str] = []
         sizes = []
         for text in texts:
@@ -82,13 +78,19 @@ class WordEncoder:
             parts += words
             sizes.append(len(parts) - before)
         found = list(map(self.known.get, parts))
+        new: list[str] = []
         if None in found:
-            self.learn(list({w for w, i in zip(parts, found) if i is None}))
+            new = list({w for w, i in zip(parts, found) if i is None})
+            self.learn(new)
             found = list(map(self.known.get, parts))
         at = np.array(found, np.int64)
         lengths = self.ends[at + 1] - self.ends[at]
         upto = np.concatenate([[0], np.cumsum(lengths)])
         flat = self.ids[np.repeat(self.ends[at] - upto[:-1], lengths) + np.arange(upto[-1])]
+        if self.words > self.limit:
+            for word in new:
+                del self.known[word]
+            self.words -= len(new)
         cuts = upto[np.cumsum([0, *sizes])]
         return [np.append(flat[a:b], np.uint32(END_ID)) for a, b in zip(cuts[:-1], cuts[1:])]
 
