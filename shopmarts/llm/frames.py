@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import shopmarts
-from shopmarts.sources.sinks import run_folder, table_sink
+from shopmarts.sources.sinks import run_folder
 
 #: Text handled at once inside a task, so that a batch of long documents stays small in memory.
 PIECE_BYTES = 4 << 20
@@ -61,7 +61,9 @@ def stored(df: DataFrame, step: str) -> DataFrame:
 
     Later steps then restart from the stored copy when an executor is lost.
     """
-    return table_sink(df, run_folder(df.sparkSession, f"llm/{step}"), stamp=False)
+    path = run_folder(df.sparkSession, f"llm/{step}")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def pieces(batch: pa.RecordBatch, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
