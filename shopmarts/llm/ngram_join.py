@@ -27,6 +27,8 @@ from shopmarts.llm.frames import map_rows, stored
 from shopmarts.llm.words import SPACES, mixed, run_hashes, word_hashes
 
 FRAGMENTS = 4
+#: N-grams of pivots that may be sent to every task (8 bytes each).
+BROADCAST_GRAMS = 4 << 20
 #: Rounds that compare each set with a single other one, before several pivots of each n-gram follow.
 STAR_ROUNDS = 3
 FIRST_PIVOTS, MORE_PIVOTS = 8, 8
@@ -116,10 +118,18 @@ def rare_shared(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` (with sizes ``na``, ``nb``) whose summed overlap is large enough."""
-    left = fragments.select(F.col("owner").alias("a"), "fragment", F.col("grams").alias("ga"))
+    """The pairs ``a``, ``b`` (with sizes ``na``, ``nb``) whose summed overlap is large enough.
+
+    Few sets stand on the side ``a``.  Where these fit into ``BROADCAST_GRAMS``
+    they are sent to all tasks; otherwise Spark joins both sides by shuffles.
+    """
+    pairs = stored(pairs, "ngram-pairs")
+    left = stored(fragments.join(pairs.select(F.col("a").alias("owner")).distinct(), "owner", "left_semi")
+                  .select(F.col("owner").alias("a"), "fragment", F.col("grams").alias("ga")), "ngram-pivots")
+    if (left.agg(F.sum(F.size("ga"))).first()[0] or 0) <= BROADCAST_GRAMS:
+        left = F.broadcast(left)
     right = fragments.select(F.col("owner").alias("b"), "fragment", F.col("grams").alias("gb"))
-    partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
+    partial = (pairs.join(right, "b").join(left, ["a", "fragment"])
                .select("a", "b", "na", "nb", F.size(F.array_intersect("ga", "gb")).alias("part")))
     both = partial.groupBy("a", "b", "na", "nb").agg(F.sum("part").alias("both"))
     return both.where(100 * F.col("both") >= percent * (F.col("na") + F.col("nb") - F.col("both"))) \
@@ -132,11 +142,10 @@ def place(owner: str) -> Column:
 
 
 def pairs_of(rows: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` from sets ``x`` and ``y`` whose sizes allow a link."""
+    """Distinct pairs ``b``, ``a`` from sets ``x`` and pivots ``y`` whose sizes allow a link."""
     return (rows.where(F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
-            .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
-            .select(F.col("x.owner").alias("a"), F.col("y.owner").alias("b"),
-                    F.col("x.n").alias("na"), F.col("y.n").alias("nb")))
+            .select(F.col("y.owner").alias("a"), F.col("x.owner").alias("b"),
+                    F.col("y.n").alias("na"), F.col("x.n").alias("nb")).distinct())
 
 
 def star_pairs(active: DataFrame, percent: int, salt: int) -> DataFrame:
@@ -160,7 +169,8 @@ def pivot_pairs(active: DataFrame, percent: int, tried: int, pivots: int) -> Dat
     share = place("owner") * F.col("members")
     pivot = active.where((share >= tried) & (share < pivots)).select(
         "gram", F.struct("owner", "n").alias("y"), F.col("label").alias("other"))
-    rows = active.where(share >= tried).join(pivot, "gram").where(F.col("label") != F.col("other"))
+    rows = active.where(share >= tried).join(pivot, "gram").where(
+        (F.col("label") != F.col("other")) & ((share >= pivots) | (F.col("owner") > F.col("y.owner"))))
     return pairs_of(rows.select(F.struct("owner", "n").alias("x"), "y"), percent)
 
 
