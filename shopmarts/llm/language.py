@@ -152,12 +152,13 @@ def train_language_model(labelled: DataFrame, docs_per_language: int = TRAINING_
 
     About ``docs_per_language`` whole documents of each language are used,
     drawn by a hash of doc_id.  What reaches the driver are counts of
-    four-byte runs, bounded by that sample.
+    four-byte runs, bounded by that sample.  Without any labelled text the
+    only language is ``und``.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return grow_trees([UNKNOWN], np.zeros(1, np.int64), np.array([0x20202020]), np.ones(1))
     share = F.element_at(F.create_map(*[F.lit(x) for k, v in sizes.items()
                                         for x in (k, docs_per_language / v)]), F.col("lang"))
     table = count_contexts(labelled.where(hash_share("doc_id") < share)).toArrow()
