@@ -66,8 +66,15 @@ def div_half_up(num: Column, den: Column, places: int, when_positive: bool = Tru
 
 
 def mean_half_up(total: Column, count: Column, places: int = 6) -> Column:
-    """Mean from a sum and a count, rounded half away from zero; NULL for no rows."""
-    return div_half_up(total, count, places).cast(f"decimal(18,{places})")
+    """Mean from a sum and a count, rounded half away from zero; NULL for no rows.
+
+    The whole part and the remainder are divided separately, so the sum may
+    use all 38 digits of a decimal.
+    """
+    rest = total % count
+    whole = F.round((total - rest) / count, 0).cast("decimal(32,0)")
+    mean = whole + F.round(rest.cast(_DIV_OPERAND) / count.cast(_DIV_OPERAND), places)
+    return F.when(count > 0, mean).cast(f"decimal(18,{places})")
 
 
 def growth_pct(current: Column, prior: Column) -> Column:

@@ -182,7 +182,8 @@ def marketing_attribution(campaigns: DataFrame, fact_orders: DataFrame,
     """Per campaign: first-touch customers, their orders, revenue, LTV, CPA and ROI.
 
     ``fact_orders`` carries ``customer_id``; ``customer_values`` is
-    ``(customer_id, lifetime_value)`` from the customer mart.  Orders are
+    ``(customer_id, lifetime_value)`` for every known customer; orders of
+    others are left out.  Orders are
     reduced to one row per customer before they meet the touches, and to
     one row per campaign before they meet the campaign lookup.
     """
@@ -190,8 +191,7 @@ def marketing_attribution(campaigns: DataFrame, fact_orders: DataFrame,
         F.count(F.lit(1)).alias("n_orders"), money(F.sum("order_total")).alias("revenue"))
     acquired = (first_touch(fact_orders).select("customer_id", "campaign_id")
                 .join(per_customer, "customer_id", "inner")
-                .join(customer_values.select("customer_id", "lifetime_value"), "customer_id",
-                      "left"))
+                .join(customer_values.select("customer_id", "lifetime_value"), "customer_id"))
     per_campaign = acquired.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("customers_acquired"),
         F.sum("n_orders").cast("bigint").alias("total_orders"),

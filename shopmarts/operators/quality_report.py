@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmarts.operators.quality import rule_status
-from shopmarts.settings import CUSTOMER_SEGMENTS, ORDER_STATUSES
+from shopmarts.settings import CAMPAIGN_CHANNELS, CUSTOMER_SEGMENTS, ORDER_STATUSES
 from shopmarts.sources.schemas import RAW_TABLES
 from shopmarts.sources.sinks import table_sink
 
@@ -89,6 +89,12 @@ def declared_rules() -> list[Rule]:
     return rules
 
 
+def campaign_rules() -> list[Rule]:
+    """The checks of the campaign lookup: known channels, and an end no earlier than the start."""
+    return [Rule("campaign_metadata", "channel", "accepted_values", values=CAMPAIGN_CHANNELS),
+            Rule("campaign_metadata", "end_date", "expression", "end_date >= start_date")]
+
+
 def _report_row(rule: Rule, failures: Column) -> Column:
     return F.struct(F.lit(rule.table).alias("table_name"), F.lit(rule.column).alias("column_name"),
                     F.lit(rule.test).alias("test_name"),

@@ -54,6 +54,32 @@ def classify_product(revenue, margin, revenue_floor=10000, margin_floor=30):
             .otherwise("Unclassified"))
 
 
+def basket_affinity(counted: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """How often two product categories are in one counted order, and the lift over chance.
+
+    Each order is reduced to its distinct categories, and orders with the same
+    ones to a single counted row, before categories are paired; so the pairs
+    do not grow with the orders' lines.  Lines of unknown products are ignored.
+    """
+    held = (items.select("order_id", "product_id").distinct()
+            .join(products.select("product_id", "category"), "product_id")
+            .join(counted.select("order_id"), "order_id", "left_semi")
+            .groupBy("order_id").agg(F.sort_array(F.collect_set("category")).alias("categories"))
+            .groupBy("categories").agg(F.count(F.lit(1)).alias("n")))
+    single = held.select("n", F.explode("categories").alias("category")).groupBy("category").agg(
+        F.sum("n").alias("orders"))
+    total = held.agg(F.sum("n").alias("total"))
+    pairs = (held.select("n", "categories", F.explode("categories").alias("category_a"))
+             .select("n", "category_a", F.explode("categories").alias("category_b"))
+             .filter("category_a < category_b").groupBy("category_a", "category_b")
+             .agg(F.sum("n").alias("orders_both")))
+    return (pairs.join(single.toDF("category_a", "orders_a"), "category_a")
+            .join(single.toDF("category_b", "orders_b"), "category_b")
+            .select("category_a", "category_b", "orders_a", "orders_b", "orders_both",
+                    (F.col("orders_both").cast("double") * total.scalar()
+                     / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+
+
 def product_sales_trends(mart: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` top-revenue products, classed by revenue and realised margin."""
     top = (mart.filter(F.col("total_revenue") > 0)
@@ -393,11 +419,13 @@ def customer_signup_cohorts(customers: DataFrame, counted: DataFrame) -> DataFra
                     .cast("decimal(18,2)").alias("retention_pct")))
 
 
-def repeat_purchase_rate(counted: DataFrame, within_days: int = 90) -> DataFrame:
+def repeat_purchase_rate(counted: DataFrame, until: dt.date, within_days: int = 90) -> DataFrame:
     """Per month of buyers' first counted order: new buyers and the share who bought
     again within ``within_days`` of that first order (a same-day second order counts).
 
-    First dates are one aggregate per buyer; the orders meet them in an
+    ``is_complete`` tells whether the window of every buyer of the month was
+    over before ``until``, the day after the last orders; a month still open
+    shows too low a share.  First dates are one aggregate per buyer; the orders meet them in an
     equi-join on the buyer (one row per buyer on the small side, so adaptive
     execution can split a hot buyer's partition), and a second aggregate
     counts each buyer's orders inside the window.
@@ -407,15 +435,17 @@ def repeat_purchase_rate(counted: DataFrame, within_days: int = 90) -> DataFrame
                      .groupBy("customer_id", "first_date")
                      .agg(F.count_if(F.col("order_date")
                                      <= F.date_add("first_date", within_days)).alias("_n")))
+    month_over = F.date_add(F.last_day("first_order_month"), within_days) < F.lit(until)
     return (window_orders.groupBy(month_start(F.col("first_date")).alias("first_order_month"))
             .agg(F.count(F.lit(1)).alias("new_customers"),
                  F.count_if(F.col("_n") >= 2).alias("repeat_customers"))
             .select("first_order_month", "new_customers", "repeat_customers",
                     div_half_up(F.col("repeat_customers") * 100, F.col("new_customers"), 2)
-                    .cast("decimal(18,2)").alias("repeat_rate_pct")))
+                    .cast("decimal(18,2)").alias("repeat_rate_pct"),
+                    month_over.alias("is_complete")))
 
 
-def campaign_touch_overlap(fact_orders: DataFrame) -> DataFrame:
+def campaign_touch_overlap(fact_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per (first-touch, last-touch) campaign pair: customers and their fact-order revenue.
 
     Shows how often the two attribution rules credit different campaigns.
@@ -427,7 +457,8 @@ def campaign_touch_overlap(fact_orders: DataFrame) -> DataFrame:
     last = last_touch(fact_orders).select("customer_id",
                                           F.col("campaign_id").alias("last_touch_campaign_id"))
     revenue = fact_orders.groupBy("customer_id").agg(money(F.sum("order_total")).alias("_rev"))
-    pairs = first.join(last, "customer_id").join(revenue, "customer_id")
+    pairs = (first.join(last, "customer_id").join(revenue, "customer_id")
+             .join(customers.select("customer_id"), "customer_id", "left_semi"))
     return (pairs.groupBy("first_touch_campaign_id", "last_touch_campaign_id")
             .agg(F.count(F.lit(1)).alias("customers"), money(F.sum("_rev")).alias("revenue")))
 

@@ -15,14 +15,14 @@ def score_against_bands(df: DataFrame, value: Column, metric: str, bands: DataFr
     """Add ``out``: the score of the ``metric`` band with ``min <= value <= max``.
 
     A value in no band (a gap between whole-number edges, a negative value)
-    or a NULL value scores 1.  Scores are 1 to 5 and rows repeating a
-    (metric, score) pair are copies, so the metric's bands are at most five
-    rows: the range join broadcasts them and tests each row against those
-    few bands, never shuffling the customers.  Bands must not overlap
+    or a NULL value scores 1.  Rows repeating a (metric, score) pair are
+    copies, so a metric has one row per score.  The lookup is written by hand
+    and has a few rows whatever the data: the range join broadcasts them and
+    tests each row against those bands, never shuffling the customers.  Bands must not overlap
     within a metric.
     """
     lo, hi = f"_{out}_lo", f"_{out}_hi"
-    b = (bands.filter((F.col("metric") == F.lit(metric)) & F.col("score").between(1, 5))
+    b = (bands.filter(F.col("metric") == F.lit(metric))
          .dropDuplicates(["score"])
          .select(F.col("min_value").alias(lo), F.col("max_value").alias(hi),
                  F.col("score").alias(f"_{out}")))

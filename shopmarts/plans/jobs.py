@@ -190,12 +190,13 @@ def orders_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_touch(spark: SparkSession, folder: str) -> DataFrame:
     """First-touch campaign per customer."""
-    return marts.first_touch(Warehouse(spark, folder).fact_orders)
+    return Warehouse(spark, folder).touches
 
 
 def last_touch(spark: SparkSession, folder: str) -> DataFrame:
     """Last-touch campaign per customer."""
-    return marts.last_touch(Warehouse(spark, folder).fact_orders)
+    wh = Warehouse(spark, folder)
+    return wh.of_known_customers(marts.last_touch(wh.dated_orders))
 
 
 def marketing_attribution(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -332,12 +333,20 @@ def customer_signup_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_purchase_rate(spark: SparkSession, folder: str, within_days: int = 90) -> DataFrame:
     """Share of new buyers who buy again within a number of days, per first-order month."""
-    return reports.repeat_purchase_rate(Warehouse(spark, folder).counted, within_days)
+    wh = Warehouse(spark, folder)
+    return reports.repeat_purchase_rate(wh.counted, wh.end, within_days)
+
+
+def basket_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of product categories bought together, with the lift over independent purchase."""
+    wh = Warehouse(spark, folder)
+    return reports.basket_affinity(wh.counted, wh.raw.items, wh.raw.products)
 
 
 def campaign_touch_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and revenue per first-touch / last-touch campaign pair."""
-    return reports.campaign_touch_overlap(Warehouse(spark, folder).fact_orders)
+    wh = Warehouse(spark, folder)
+    return reports.campaign_touch_overlap(wh.dated_orders, wh.raw.customers)
 
 
 def price_version_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -633,7 +642,8 @@ def stored_check_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Offending raw rows of every failing rule, stored for later queries."""
     raw = RawTables(spark, folder)
     tables = _core_tables(raw)
-    rules = quality_report.declared_rules()
+    tables["campaign_metadata"] = raw.campaigns
+    rules = quality_report.declared_rules() + quality_report.campaign_rules()
     out = run_folder(spark, "stored_check_failures")
     stored = quality_report.store_failures(quality_report.failing_rows(tables, rules),
                                            f"{out}/failures")

@@ -796,8 +796,23 @@ SELECT CAST(date_trunc('month', first_date) AS DATE) AS first_order_month,
        CAST(count(*) AS BIGINT) AS new_customers,
        CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS repeat_customers,
        CAST({_div('100 * count(*) FILTER (WHERE n >= 2)', 'count(*)', 2)} AS DECIMAL(18,2))
-         AS repeat_rate_pct
-FROM per GROUP BY 1"""
+         AS repeat_rate_pct,
+       last_day(date_trunc('month', first_date)) + 90 < DATE '2025-01-01' AS is_complete
+FROM per GROUP BY date_trunc('month', first_date)"""
+
+BASKET_AFFINITY = _with(STAGED) + """
+, held AS (
+  SELECT DISTINCT c.order_id, p.category
+  FROM counted c JOIN order_items i ON i.order_id = c.order_id
+  JOIN shop_products p ON p.product_id = i.product_id),
+single AS (SELECT category, count(*) AS n FROM held GROUP BY 1)
+SELECT a.category AS category_a, b.category AS category_b,
+       any_value(sa.n) AS orders_a, any_value(sb.n) AS orders_b, count(*) AS orders_both,
+       count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM held)
+         / (any_value(sa.n)::DOUBLE * any_value(sb.n)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.category < b.category
+JOIN single sa ON sa.category = a.category JOIN single sb ON sb.category = b.category
+GROUP BY 1, 2"""
 
 CAMPAIGN_TOUCH_OVERLAP = _with(STAGED, FACT_ORDERS, FIRST_TOUCH) + """
 , last_ranked AS (
@@ -934,6 +949,7 @@ REFERENCE_SQL = {
     "product_category_coverage": PRODUCT_CATEGORY_COVERAGE,
     "customer_signup_cohorts": CUSTOMER_SIGNUP_COHORTS,
     "repeat_purchase_rate": REPEAT_PURCHASE_RATE,
+    "basket_affinity": BASKET_AFFINITY,
     "campaign_touch_overlap": CAMPAIGN_TOUCH_OVERLAP,
     "price_version_sales": PRICE_VERSION_SALES,
     "customer_reactivations": CUSTOMER_REACTIVATIONS,

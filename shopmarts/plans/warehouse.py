@@ -80,22 +80,34 @@ class Warehouse:
         return marts.orders_monthly(self.daily)
 
     @cached_property
-    def fact_orders(self) -> DataFrame:
-        """Order fact including ``customer_id`` (dropped when published)."""
+    def dated_orders(self) -> DataFrame:
+        """Orders in the calendar, unknown customers' included.
+
+        Reports per customer aggregate these first and drop unknown customers
+        afterwards, so that a customer with very many orders is combined
+        before any shuffle.
+        """
         in_calendar = ((F.col("order_date") >= F.lit(self.start))
                        & (F.col("order_date") < F.lit(self.end)))
         headers = self.raw.orders.filter(in_calendar).drop("updated_at")
-        staged = staging.staged_orders(headers, self.raw.items)
-        return star.fact_orders(staged, self.raw.customers, self.start, self.end)
+        return staging.staged_orders(headers, self.raw.items)
+
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        """Order fact including ``customer_id`` (dropped when published)."""
+        return star.fact_orders(self.dated_orders, self.raw.customers, self.start, self.end)
+
+    def of_known_customers(self, per_customer: DataFrame) -> DataFrame:
+        return per_customer.join(self.raw.customers.select("customer_id"), "customer_id", "left_semi")
 
     @cached_property
     def touches(self) -> DataFrame:
-        return marts.first_touch(self.fact_orders)
+        return self.of_known_customers(marts.first_touch(self.dated_orders))
 
     @cached_property
     def campaign_mart(self) -> DataFrame:
         return marts.marketing_attribution(
-            self.raw.campaigns, self.fact_orders,
+            self.raw.campaigns, self.dated_orders,
             self.customer_mart.select("customer_id", "lifetime_value"), self.as_of)
 
     @cached_property

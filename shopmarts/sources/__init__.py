@@ -2,7 +2,6 @@
 
 from shopmarts.sources.raw import RawTables, seed_load, source_scan
 from shopmarts.sources.sinks import (
-    ensure_checkpoint_dir,
     publish_views,
     run_folder,
     storage_root,
@@ -11,7 +10,6 @@ from shopmarts.sources.sinks import (
 
 __all__ = [
     "RawTables",
-    "ensure_checkpoint_dir",
     "publish_views",
     "run_folder",
     "seed_load",

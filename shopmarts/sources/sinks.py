@@ -34,14 +34,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{storage_root(spark)}/shopmarts/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make RDD/DataFrame checkpoints land in the shared storage root."""
-    root = storage_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{root}/shopmarts/_checkpoints")
-    return root
-
-
 def table_sink(df: DataFrame, path: str, partition_by: list[str] | None = None,
                run_ts: dt.datetime | None = None, stamp: bool = True) -> DataFrame:
     """Write ``df`` in full as a new table at ``path`` and return the stored table.

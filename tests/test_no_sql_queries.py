@@ -9,6 +9,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from shopmarts.operators import quality_report
+from shopmarts.operators.forecast import daily_revenue_forecast
 from shopmarts.plans import jobs
 from shopmarts.plans.warehouse import Warehouse
 from shopmarts.sources.raw import RawTables
@@ -16,24 +17,15 @@ from shopmarts.sources.raw import RawTables
 SF = "sf0.001"
 
 
-def test_forecast_matches_numpy_fit(spark):
-    folder = data_dir(SF)
-    wh = Warehouse(spark, folder)
-    daily = wh.daily.select("date_key", "total_revenue").toPandas()
-    start = wh.end - dt.timedelta(days=365)
-    hist = daily[daily.date_key >= start].copy()
-    hist["y"] = hist.total_revenue.astype(float)
-    hist["t"] = [(d - start).days for d in hist.date_key]
-    hist["dow"] = [d.isoweekday() for d in hist.date_key]
-    overall = hist.y.mean()
-    index = (hist.groupby("dow").y.mean() / overall).to_dict()
-    z = hist.y / hist.dow.map(index)
-    slope, intercept = np.polyfit(hist.t, z, 1)
-    got = jobs.daily_revenue_forecast(spark, folder, horizon_days=14).toPandas()
-    for _, row in got.iterrows():
-        t = (row.date_key - start).days
-        want = max((intercept + slope * t) * index[row.date_key.isoweekday()], 0.0)
-        assert abs(float(row.forecast_revenue) - want) <= 0.01 + 1e-6 * abs(want)
+@pytest.mark.parametrize("cut", [dt.date(2024, 7, 1), dt.date(2024, 10, 3)])
+def test_forecast_beats_same_weekday_a_year_ago(spark, cut):
+    """On 90 held-out days the mean error is below that of repeating the day 52 weeks earlier."""
+    daily = Warehouse(spark, data_dir("sf0.1")).daily.select("date_key", "total_revenue")
+    actual = {r.date_key: float(r.total_revenue) for r in daily.collect()}
+    got = daily_revenue_forecast(daily, cut, 90).collect()
+    error = np.mean([abs(float(r.forecast_revenue) - actual[r.date_key]) for r in got])
+    naive = np.mean([abs(actual[r.date_key - dt.timedelta(364)] - actual[r.date_key]) for r in got])
+    assert len(got) == 90 and error < naive
 
 
 def test_stored_failures_round_trip_to_report(spark):
