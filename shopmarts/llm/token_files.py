@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shopmarts.llm.frames import map_batches, map_rows, stored
 from shopmarts.llm.tokens import read_tokenizer, word_encoder
@@ -88,13 +89,13 @@ class RangeCoder:
         return out
 
 
-def token_counts(ids: DataFrame) -> np.ndarray:
+def token_counts(ids: DataFrame, width: str) -> np.ndarray:
     """Occurrences of each token id in the column ``ids``; as long as the vocabulary at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1, np.int64)
         for batch in batches:
-            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"))
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), width))
             if len(found) > len(counts):
                 counts = np.concatenate([counts, np.zeros(len(found) - len(counts), np.int64)])
             counts[:len(found)] += found
@@ -110,10 +111,13 @@ def token_counts(ids: DataFrame) -> np.ndarray:
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None) -> None:
     """Encode every whole ``text`` (null: empty), append id 0, and write the token folder."""
     spark = docs.sparkSession
-    spec = spark.sparkContext.broadcast(read_tokenizer(spark, tokenizer))
+    text = read_tokenizer(spark, tokenizer)
+    width = "<u2" if Tokenizer.from_str(text).get_vocab_size() <= 1 << 16 else "<u4"
+    size_of = int(width[-1])
+    spec = spark.sparkContext.broadcast(text)
     ids = stored(map_rows(docs, ["text"], {"ids": "binary"}, lambda texts: [
-        [i.astype("<u4").tobytes() for i in word_encoder(spec.value).encode(texts)]], ["doc_id"]), "token-ids")
-    freq = scaled(token_counts(ids))
+        [i.astype(width).tobytes() for i in word_encoder(spec.value).encode(texts)]], ["doc_id"]), "token-ids")
+    freq = scaled(token_counts(ids, width))
     spark.createDataFrame([(i, int(f)) for i, f in enumerate(freq) if f], "id long, freq long") \
         .coalesce(1).write.parquet(f"{folder}/frequencies")
     shared = spark.sparkContext.broadcast(freq)
@@ -123,10 +127,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         names = [f.split()[0] for f in BLOCK.split(", ")]
 
         def block(held):
-            data = b"".join(d for _, d in held)
-            n = len(data) // 4
-            coded = coder.encode(np.frombuffer(data, "<u4"))
-            row = [part, start, n, [i for i, _ in held], [len(d) // 4 for _, d in held], *coded, zlib.crc32(data)]
+            ids = np.frombuffer(b"".join(d for _, d in held), width).astype("<u4")
+            n, coded = len(ids), coder.encode(ids)
+            row = [part, start, n, [i for i, _ in held], [len(d) // size_of for _, d in held], *coded,
+                   zlib.crc32(ids.tobytes())]
             types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(),
                      pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.int64()]
             return n, pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
@@ -135,7 +139,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         for batch in batches:
             for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 held.append(row)
-                size += len(row[1]) // 4
+                size += len(row[1]) // size_of
                 if size >= BLOCK_TOKENS:
                     n, made = block(held)
                     held, size, start = [], 0, start + n
