@@ -5,6 +5,10 @@ All n-grams have one global order, that of their hashes.  The join uses it twice
 * *Candidates.*  Two sets that overlap enough share several n-grams among the
   first of each.  Only those first n-grams are shuffled; ones that a single
   text has are dropped, and the rarest of the rest name the candidates.
+* *Sketches.*  Each set has a short bit string that tells for each of its
+  places whether an odd number of n-grams fall there.  Two strings never
+  differ in more places than their sets do in n-grams, so pairs whose strings
+  differ too much are left out before any set is read; no link is lost.
 * *Counts.*  The order is cut into fragments.  The overlap of a pair is
   counted in each fragment separately and summed, so no task holds two whole
   sets of long texts.
@@ -18,6 +22,9 @@ components has been tested; none is lost.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +34,10 @@ from shopmarts.llm.frames import map_rows, stored
 from shopmarts.llm.words import SPACES, mixed, run_hashes, word_hashes
 
 FRAGMENTS = 4
+#: 64-bit numbers in a set's sketch.
+SKETCH_WORDS = 8
 #: N-grams of pivots that may be sent to every task (8 bytes each).
-BROADCAST_GRAMS = 4 << 20
+BROADCAST_LONGS = 4 << 20
 #: Rounds that compare each set with a single other one, before several pivots of each n-gram follow.
 STAR_ROUNDS = 3
 FIRST_PIVOTS, MORE_PIVOTS = 8, 8
@@ -83,20 +92,41 @@ def signatures(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
                     compute, ["doc_id"])
 
 
-def fragment_rows(docs: DataFrame, words_each: int) -> DataFrame:
-    """Each distinct set as ``owner``, ``fragment`` and the n-grams in that part of the order."""
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of the sketch's bits, whether an odd number of n-grams fall on it."""
+    odd = np.bincount((shingles & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64),
+                      minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def whole_sets(docs: DataFrame, words_each: int) -> DataFrame:
+    """Sets as ``owner``, ``sketch`` and one column of n-grams for each fragment of the order.
+
+    Equal sets met together give one row; others may give several.
+    """
 
     def compute(texts):
-        sets = shingle_sets(texts, words_each)
         cuts = [np.uint64(k * (2 ** 64 // FRAGMENTS)) for k in range(1, FRAGMENTS)]
-        parts = [np.split(s.view(np.int64), np.searchsorted(s, cuts)) for s in sets]
-        return [[set_key(s) if len(s) else None for s in sets],
-                *[[p[k] for p in parts] for k in range(FRAGMENTS)]]
+        owners, sketches, parts, met = [], [], [], {None}
+        for s in shingle_sets(texts, words_each):
+            owner = set_key(s) if len(s) else None
+            new = owner not in met
+            met.add(owner)
+            owners.append(owner if new else None)
+            sketches.append(sketch(s) if new else None)
+            parts.append(np.split(s.view(np.int64), np.searchsorted(s, cuts)) if new
+                         else [None] * FRAGMENTS)
+        return [owners, sketches, *[[p[k] for p in parts] for k in range(FRAGMENTS)]]
+
+    fields = {"owner": "long", "sketch": "array<long>",
+              **{f"f{k}": "array<long>" for k in range(FRAGMENTS)}}
+    return map_rows(docs, ["text"], fields, compute, []).where("owner is not null")
+
 
-    fields = {"owner": "long", **{f"f{k}": "array<long>" for k in range(FRAGMENTS)}}
-    rows = map_rows(docs, ["text"], fields, compute, []).dropDuplicates(["owner"])
-    return rows.select("owner", F.posexplode(F.array(*[f"f{k}" for k in range(FRAGMENTS)]))
-                       .alias("fragment", "grams"))
+def fragments_of(whole: DataFrame, owner: str, grams: str) -> DataFrame:
+    """One row for each set and fragment."""
+    return whole.select(F.col("owner").alias(owner), F.posexplode(
+        F.array(*[f"f{k}" for k in range(FRAGMENTS)])).alias("fragment", grams))
 
 
 def rare_shared(sets: DataFrame, percent: int) -> DataFrame:
@@ -117,21 +147,21 @@ def rare_shared(sets: DataFrame, percent: int) -> DataFrame:
             .select("s.gram", "owner", "n"))
 
 
-def linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+def linked(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` (with sizes ``na``, ``nb``) whose summed overlap is large enough.
 
-    Few sets stand on the side ``a``.  Where these fit into ``BROADCAST_GRAMS``
-    they are sent to all tasks; otherwise Spark joins both sides by shuffles.
+    Where the sets on the side ``a`` fit into ``BROADCAST_LONGS`` they are sent
+    to all tasks; otherwise Spark joins both sides by shuffles.
     """
     pairs = stored(pairs, "ngram-pairs")
-    left = stored(fragments.join(pairs.select(F.col("a").alias("owner")).distinct(), "owner", "left_semi")
-                  .select(F.col("owner").alias("a"), "fragment", F.col("grams").alias("ga")), "ngram-pivots")
-    if (left.agg(F.sum(F.size("ga"))).first()[0] or 0) <= BROADCAST_GRAMS:
+    few = whole.join(pairs.select(F.col("a").alias("owner")).distinct(), "owner", "left_semi")
+    left = stored(fragments_of(few.dropDuplicates(["owner"]), "a", "ga"), "ngram-pivots")
+    if (left.agg(F.sum(F.size("ga"))).first()[0] or 0) <= BROADCAST_LONGS:
         left = F.broadcast(left)
-    right = fragments.select(F.col("owner").alias("b"), "fragment", F.col("grams").alias("gb"))
-    partial = (pairs.join(right, "b").join(left, ["a", "fragment"])
-               .select("a", "b", "na", "nb", F.size(F.array_intersect("ga", "gb")).alias("part")))
-    both = partial.groupBy("a", "b", "na", "nb").agg(F.sum("part").alias("both"))
+    partial = (pairs.join(fragments_of(whole, "b", "gb"), "b").join(left, ["a", "fragment"])
+               .select("a", "b", "na", "nb", "fragment", F.size(F.array_intersect("ga", "gb")).alias("part")))
+    counts = [F.max(F.when(F.col("fragment") == k, F.col("part"))) for k in range(FRAGMENTS)]
+    both = partial.groupBy("a", "b", "na", "nb").agg(reduce(add, counts).alias("both"))
     return both.where(100 * F.col("both") >= percent * (F.col("na") + F.col("nb") - F.col("both"))) \
         .select("a", "b")
 
@@ -165,12 +195,20 @@ def star_pairs(active: DataFrame, percent: int, salt: int) -> DataFrame:
 
 
 def pivot_pairs(active: DataFrame, percent: int, tried: int, pivots: int) -> DataFrame:
-    """The next pivots of each n-gram against all its sets in other components."""
+    """The next pivots of each n-gram against all its sets in other components.
+
+    Linked sets differ in at most (100 - percent) / (100 + percent) of their
+    summed sizes, and so do their sketches; the join leaves out all other pairs.
+    """
     share = place("owner") * F.col("members")
     pivot = active.where((share >= tried) & (share < pivots)).select(
-        "gram", F.struct("owner", "n").alias("y"), F.col("label").alias("other"))
+        "gram", F.struct("owner", "n").alias("y"), F.col("label").alias("other"),
+        F.col("sketch").alias("theirs"))
+    differ = reduce(add, [F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("theirs")[k]))
+                          for k in range(SKETCH_WORDS)])
     rows = active.where(share >= tried).join(pivot, "gram").where(
-        (F.col("label") != F.col("other")) & ((share >= pivots) | (F.col("owner") > F.col("y.owner"))))
+        (F.col("label") != F.col("other")) & ((share >= pivots) | (F.col("owner") > F.col("y.owner")))
+        & (differ * (100 + percent) <= (F.col("n") + F.col("y.n")) * (100 - percent)))
     return pairs_of(rows.select(F.struct("owner", "n").alias("x"), "y"), percent)
 
 
@@ -190,18 +228,19 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     asked = members.select("owner").distinct().join(
         sets.where("leading is not null").groupBy("owner").agg(F.min("doc_id").alias("doc_id")), "owner")
     asked = stored(asked.select("doc_id"), "ngram-asked")
-    fragments = stored(fragment_rows(docs.select("doc_id", "text").join(asked, "doc_id", "left_semi"),
-                                     words_each), "ngram-fragments")
+    whole = stored(whole_sets(docs.select("doc_id", "text").join(asked, "doc_id", "left_semi"),
+                              words_each), "ngram-whole")
+    sketches = whole.select("owner", "sketch").dropDuplicates(["owner"])
     links, rounds, tried, pivots = None, 0, 0, FIRST_PIVOTS
     active = members.withColumn("label", F.col("owner"))
     while True:
         if rounds < STAR_ROUNDS:
             pairs = star_pairs(active, percent, rounds)
         else:
-            pairs = pivot_pairs(active, percent, tried, pivots)
+            pairs = pivot_pairs(active.join(sketches, "owner"), percent, tried, pivots)
             tried, pivots = pivots, pivots * MORE_PIVOTS
         rounds += 1
-        fresh = stored(linked(pairs, fragments, percent), "ngram-links")
+        fresh = stored(linked(pairs, whole, percent), "ngram-links")
         links = fresh if links is None else links.union(fresh)
         labels = connected_components(links)
         active = members.where(F.col("members") > tried).join(
