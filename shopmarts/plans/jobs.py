@@ -18,6 +18,7 @@ from shopmarts.functions import counted_order, money, month_start
 from shopmarts.operators import (
     aggregates,
     forecast,
+    fulfilment,
     history,
     marts,
     quality,
@@ -417,6 +418,26 @@ def daily_revenue_forecast(spark: SparkSession, folder: str, horizon_days: int =
     return forecast.daily_revenue_forecast(wh.daily, wh.end, horizon_days)
 
 
+# --- order handling ---------------------------------------------------------
+
+def order_status_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """How long orders stay in each status."""
+    return fulfilment.status_durations(RawTables(spark, folder).table("order_status_history"))
+
+
+def fulfilment_cycle_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean hours to shipment and to delivery per product category."""
+    raw = RawTables(spark, folder)
+    return fulfilment.cycle_times(raw.orders, raw.table("order_status_history"), raw.items,
+                                  raw.products)
+
+
+def product_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned units and revenue per product, next to its category's return rate."""
+    raw = RawTables(spark, folder)
+    return fulfilment.product_returns(raw.products, raw.orders, raw.items)
+
+
 # --- history ----------------------------------------------------------------
 
 def _history(spark: SparkSession, name: str, base: DataFrame, changes: DataFrame, key: str,

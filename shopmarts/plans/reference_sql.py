@@ -904,6 +904,48 @@ FROM gaps WHERE date_diff('day', prev_day, order_date) > 180
 GROUP BY 1"""
 
 # Job name -> reference SQL.
+ORDER_STATUS_DURATIONS = """
+WITH h AS (SELECT DISTINCT * FROM order_status_history),
+n AS (SELECT *, row_number() OVER w AS i, lag(order_status) OVER w AS before FROM h
+      WINDOW w AS (PARTITION BY order_id ORDER BY changed_at)),
+s AS (SELECT *, epoch_us(lead(changed_at) OVER (PARTITION BY order_id ORDER BY changed_at))
+             - epoch_us(changed_at) AS us
+      FROM n WHERE i = 1 OR order_status IS DISTINCT FROM before)
+SELECT order_status, count(us) AS finished_stays, count(*) - count(us) AS open_stays,
+       avg(us) / 3.6e9 AS average_hours, max(us) / 3.6e9 AS longest_hours
+FROM s GROUP BY order_status"""
+
+FULFILMENT_CYCLE_TIMES = """
+WITH o AS (SELECT DISTINCT order_id, created_at FROM shop_orders),
+e AS (SELECT o.order_id, created_at,
+        (SELECT min(changed_at) FROM order_status_history h
+         WHERE h.order_id = o.order_id AND order_status = 'shipped') AS shipped,
+        (SELECT min(changed_at) FROM order_status_history h
+         WHERE h.order_id = o.order_id AND order_status = 'delivered') AS delivered FROM o),
+t AS (SELECT order_id, CASE WHEN shipped >= created_at THEN epoch_us(shipped) - epoch_us(created_at) END AS s,
+        CASE WHEN delivered >= shipped THEN epoch_us(delivered) - epoch_us(shipped) END AS d FROM e),
+c AS (SELECT DISTINCT order_id, category FROM order_items JOIN shop_products USING (product_id))
+SELECT category, count(s) AS orders_shipped, avg(s) / 3.6e9 AS average_hours_to_ship,
+       count(d) AS orders_delivered, avg(d) / 3.6e9 AS average_hours_to_deliver
+FROM t JOIN c USING (order_id) GROUP BY category HAVING count(s) + count(d) > 0"""
+
+PRODUCT_RETURNS = f"""
+WITH l AS (SELECT i.*, order_status FROM (SELECT DISTINCT * FROM order_items) i
+           JOIN (SELECT DISTINCT order_id, order_status FROM shop_orders
+                 WHERE order_status IN ('returned', 'delivered')) USING (order_id)),
+p AS (SELECT product_id, category,
+        coalesce((SELECT sum(quantity) FROM l WHERE l.product_id = s.product_id), 0) AS u,
+        coalesce((SELECT sum(quantity) FROM l WHERE l.product_id = s.product_id
+                  AND order_status = 'returned'), 0) AS r,
+        coalesce((SELECT sum(line_total) FROM l WHERE l.product_id = s.product_id
+                  AND order_status = 'returned'), 0) AS v FROM shop_products s),
+c AS (SELECT category, sum(u) AS cu, sum(r) AS cr FROM p GROUP BY category)
+SELECT product_id, p.category, CAST(u AS BIGINT) AS units_received, CAST(r AS BIGINT) AS units_returned,
+       CAST(v AS DECIMAL(18,2)) AS revenue_returned,
+       CAST({_div('100 * r', 'u', 2)} AS DECIMAL(18,2)) AS return_rate_pct,
+       CAST({_div('100 * cr', 'cu', 2)} AS DECIMAL(18,2)) AS category_return_rate_pct
+FROM p JOIN c ON p.category IS NOT DISTINCT FROM c.category"""
+
 REFERENCE_SQL = {
     "stage_customers": STAGE_CUSTOMERS,
     "stage_products": STAGE_PRODUCTS,
@@ -968,6 +1010,9 @@ REFERENCE_SQL = {
     "check_ytd_monotonic": CHECK_YTD_MONOTONIC,
     "check_business_rules": CHECK_BUSINESS_RULES,
     "data_quality_report": DATA_QUALITY_REPORT,
+    "order_status_durations": ORDER_STATUS_DURATIONS,
+    "fulfilment_cycle_times": FULFILMENT_CYCLE_TIMES,
+    "product_returns": PRODUCT_RETURNS,
     "source_row_counts": SOURCE_ROW_COUNTS,
     "source_freshness": SOURCE_FRESHNESS,
     "customer_snapshot": CUSTOMER_SNAPSHOT,

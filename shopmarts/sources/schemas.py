@@ -85,6 +85,12 @@ RFM_BANDS = StructType([
     StructField("description", StringType()),
 ])
 
+STATUS_HISTORY = StructType([
+    StructField("order_id", LongType()),
+    StructField("order_status", StringType()),
+    StructField("changed_at", TimestampNTZType()),
+])
+
 # Stored table name -> declared schema.
 RAW_TABLES = {
     "shop_customers": CUSTOMERS,
@@ -93,6 +99,7 @@ RAW_TABLES = {
     "product_updates": PRODUCTS,
     "shop_orders": ORDERS,
     "order_items": ORDER_ITEMS,
+    "order_status_history": STATUS_HISTORY,
     "campaign_metadata": CAMPAIGNS,
     "product_categories": CATEGORIES,
     "rfm_thresholds": RFM_BANDS,
