@@ -3,20 +3,23 @@
 Documents that share a key (the same text, host, author ...) are linked.  They
 start in shards drawn by hash.  In each round every key names the shard that
 holds most of its documents, and the others ask to move there; as many are let
-in as leave or as the quota has room for.  At the end all documents are laid
-out shard by shard, key by key, and cut into parts of equal row count, which
-splits a key only where a cut falls.
+in as leave or as the quota has room for.  At the end documents still apart
+join their key's shard.  What exceeds an even share, unlinked documents first,
+fills the gaps in other shards, so a key is split only where its shard has more
+linked documents than fit.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmarts.llm.frames import hash_share, stored, with_position
 
 ROUNDS = 4
-#: How far a shard may exceed the mean while documents move; the final cut evens that out.
+#: How far a shard may exceed the mean while documents move; filling the gaps evens that out.
 SLACK = 0.25
 #: A key with more documents than this share of a shard is treated as several keys.
 KEY_SHARE = 0.25
@@ -31,8 +34,20 @@ def counts(df: DataFrame, column: str, shards: int) -> list[int]:
     return [found.get(k, 0) for k in range(shards)]
 
 
+def majority(state: DataFrame, turn: int) -> DataFrame:
+    """Each link's size and the shard ``to`` that holds most of it.
+
+    Equal shards are drawn by hash: a pair's two nearly always tie, and a fixed
+    choice would crowd some shards until they turn documents away.
+    """
+    draw = F.xxhash64("link", "shard", F.lit(turn)).alias("draw")
+    return (state.groupBy("link", "shard").agg(F.count("*").alias("n"))
+            .groupBy("link").agg(F.max(F.struct("n", draw, "shard")).alias("m"), F.sum("n").alias("size"))
+            .select("link", F.col("m.shard").alias("to"), "size"))
+
+
 def propagate(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
-    """``row``, ``doc_id``, ``link`` and ``shard`` for documents with ``doc_id`` and ``key``."""
+    """``row``, ``doc_id``, ``link``, its ``size`` and ``shard`` for documents with ``doc_id`` and ``key``."""
     total = docs.count()
     start = F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(shards)).cast("int")
     links = docs.where("key is not null").groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
@@ -44,10 +59,7 @@ def propagate(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
         start.alias("shard")), "shards")
     room = (1 + SLACK) * total / shards
     for turn in range(rounds):
-        most = (state.groupBy("link", "shard").agg(F.count("*").alias("n"))
-                .groupBy("link").agg(F.max(F.struct("n", (-F.col("shard")).alias("to"))).alias("m"))
-                .select("link", (-F.col("m.to")).alias("to")))
-        asked = stored(state.join(most, "link", "left").select(
+        asked = stored(state.join(majority(state, turn), "link", "left").select(
             "row", "doc_id", "link", "shard", F.coalesce("to", "shard").alias("to")), "shard-moves")
         moving = asked.where("to != shard")
         wanted, leaving = counts(moving, "to", shards), counts(moving, "shard", shards)
@@ -57,7 +69,7 @@ def propagate(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
         let_in = [min(1.0, max(0.0, room - h + out) / w) if w else 0.0 for h, w, out in zip(held, wanted, leaving)]
         goes = hash_share("link", F.lit(turn)) < pick(let_in, "to")
         state = asked.select("row", "doc_id", "link", F.when(goes, F.col("to")).otherwise(F.col("shard")).alias("shard"))
-    return state
+    return state.join(majority(state, rounds), "link").select("row", "doc_id", "link", "size", F.col("to").alias("shard"))
 
 
 def balanced_shards(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
@@ -70,10 +82,19 @@ def balanced_shards(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataF
     """
     docs = docs.drop("shard", "slot")
     state = propagate(docs.select("doc_id", "key", F.struct("*").alias("row")), shards, rounds)
-    total = max(docs.count(), 1)
-    laid = with_position(state, [F.col("shard"), F.col("link"), F.xxhash64("doc_id"), F.col("doc_id")],
+    laid = with_position(state, [F.col("shard"), -F.col("size"), F.col("link"), F.xxhash64("doc_id"), F.col("doc_id")],
                          "position", "shard-order")
-    shard = F.expr(f"(position * {shards}) div {total}")
-    first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return (laid.select("row", shard.cast("int").alias("shard"), "position")
-            .select("row.*", "shard", (F.col("position") - first).alias("slot")))
+    held = counts(laid, "shard", shards)
+    total = sum(held)
+    even = [total * (k + 1) // shards - total * k // shards for k in range(shards)]
+    starts, extra, gaps = ([0, *accumulate(sizes)] for sizes in (
+        held, [max(h - e, 0) for h, e in zip(held, even)], [max(e - h, 0) for h, e in zip(held, even)]))
+    slot = F.col("position") - pick(starts, "shard").cast("long")
+    over = slot - pick(even, "shard").cast("long")
+    gap = F.when(over >= 0, over + pick(extra, "shard").cast("long"))
+    filled = F.size(F.filter(F.array(*[F.lit(end) for end in gaps[1:]]), lambda end: end <= F.col("gap")))
+    placed = (laid.select("row", "shard", slot.alias("slot"), gap.alias("gap"))
+              .withColumn("other", F.when(F.col("gap").isNotNull(), filled)))
+    moved = F.col("gap") + pick([h - g for h, g in zip(held, gaps)], "other").cast("long")
+    return placed.select("row.*", F.coalesce("other", "shard").cast("int").alias("shard"),
+                         F.coalesce(moved, "slot").alias("slot"))
