@@ -53,8 +53,15 @@ class ToxicityModel:
         return np.array([sum(max(0.0, self.decay * s - np.log1p(n) / 2) for _, _, s in p)
                          for p, n in zip(passages, sizes)])
 
+    def calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
+        """Fit the curve of ``chance``; roots keep a few very high totals from flattening it for short passages."""
+        self.slope, self.offset = fit_logistic(np.sqrt(evidence), toxic)
+
+    def chance(self, evidence: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * np.sqrt(evidence) + self.offset, -50, 50)))
+
     def score(self, texts: list[str | None]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.evidence(texts) + self.offset, -50, 50)))
+        return self.chance(self.evidence(texts))
 
 
 def segments(places: list[int], weights: list[float]) -> list[tuple[int, int, float]]:
@@ -119,7 +126,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample_docs: int =
     labels = labels.select("doc_id", "toxic").where("toxic in (0, 1)").dropDuplicates(["doc_id"])
     share = sample_docs / max(labels.count(), 1)
     chosen = hash_share("doc_id", F.lit("toxicity")) < share
-    rows = docs.select("doc_id", "text").where(F.col("text").isNotNull() & chosen).join(labels.where(chosen), "doc_id")
+    drawn = F.broadcast(labels.where(chosen))  # about sample_docs small rows, so that no text is shuffled
+    rows = docs.select("doc_id", "text").where(F.col("text").isNotNull() & chosen).join(drawn, "doc_id")
 
     def distinct(texts):
         words, cuts = word_hashes(texts, LETTERS)
@@ -148,7 +156,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample_docs: int =
     shared = docs.sparkSession.sparkContext.broadcast(model)
     seen = map_rows(rows, ["text"], {"x": "double"}, lambda texts: [shared.value.evidence(texts)],
                     ["toxic"]).toArrow()
-    model.slope, model.offset = fit_logistic(seen["x"].to_numpy(), seen["toxic"].to_numpy().astype(float))
+    model.calibrate(seen["x"].to_numpy(), seen["toxic"].to_numpy().astype(float))
     return model
 
 
