@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmarts.llm.frames import map_batches, map_rows, stored
-from shopmarts.llm.tokens import read_tokenizer, word_encoder
+from shopmarts.llm.tokens import read_tokenizer, encoder
 
 LENGTH = 1024
 SHARD_DOCS = 2048
@@ -36,7 +36,7 @@ def encoded(docs: DataFrame, spec: str, length: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def compute(texts):
-        ids = [i.astype("<u4").tobytes() for i in word_encoder(shared.value).encode(texts)]
+        ids = [i.astype("<u4").tobytes() for i in encoder(shared.value).encode(texts)]
         step = 4 * length
         return (ids, [len(i) // 4 for i in ids],
                 [[zlib.crc32(i[k:k + step]) for k in range(0, len(i) - step + 1, step)] for i in ids])

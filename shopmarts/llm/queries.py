@@ -18,6 +18,8 @@ from shopmarts.llm import (
     packing,
     pii,
     sharding,
+    token_alignment,
+    token_counts,
     token_files,
     toxicity,
 )
@@ -99,3 +101,17 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train_toxicity_model(docs, table(spark, folder, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model, ["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, limit: int = 512) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds ``limit`` tokens."""
+    docs = table(spark, folder, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
+    return token_counts.count_tokens(docs, keep=["doc_id", "n_bytes"]).withColumn(
+        "over_limit", F.col("n_tokens") > limit)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in each document, with a digest of the groups."""
+    found = token_alignment.align_tokens(table(spark, folder, "documents"), keep=["doc_id"], hashed=True)
+    return found.withColumnRenamed("groups", "groups_sha256")

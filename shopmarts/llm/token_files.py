@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopmarts.llm.frames import map_batches, map_rows, stored
-from shopmarts.llm.tokens import read_tokenizer, word_encoder
+from shopmarts.llm.tokens import read_tokenizer, encoder
 
 SCALE = 20
 LOW = np.uint64(1 << 31)
@@ -116,7 +116,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     size_of = int(width[-1])
     spec = spark.sparkContext.broadcast(text)
     ids = stored(map_rows(docs, ["text"], {"ids": "binary"}, lambda texts: [
-        [i.astype(width).tobytes() for i in word_encoder(spec.value).encode(texts)]], ["doc_id"]), "token-ids")
+        [i.astype(width).tobytes() for i in encoder(spec.value).encode(texts)]], ["doc_id"]), "token-ids")
     freq = scaled(token_counts(ids, width))
     spark.createDataFrame([(i, int(f)) for i, f in enumerate(freq) if f], "id long, freq long") \
         .coalesce(1).write.parquet(f"{folder}/frequencies")

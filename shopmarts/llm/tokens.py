@@ -2,100 +2,96 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
-BLANK_AMID_BLANKS = re.compile(r"\s \s")
-#: Stands before a text's first word, which no blank precedes; a text that holds it is encoded as one word.
-FIRST = "\0"
-SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
+#: How a byte-level tokenizer splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Longer runs of white space exhaust the stack of the fast encoder.
+LONG_BLANK = re.compile(r"\s{50000}")
+
+
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
     """The tokenizer file as text (a few MB), to be sent along with the tasks.
 
-    ``path`` defaults to the byte-level vocabulary in the folder that the
-    environment variable ``TOKENIZER_DIR`` names.
+    ``path`` defaults to the byte-level vocabulary in ``TOKENIZER_DIR``.
     """
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    with open(path, encoding="utf-8") as file:
+    with open(path or tokenizer_path(TOKENIZER_FILE), encoding="utf-8") as file:
         return file.read()
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words already seen.
+def byte_of_letter() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary, as letter -> byte.
 
-    A byte-level tokenizer never merges across a blank that follows a
-    non-blank and precedes one, so the ids of a text are those of its words
-    in a row.  Most words recur, which makes this several times faster than
-    encoding whole texts.  ``limit`` bounds the words remembered; the frequent
-    ones come first, and those met later are encoded anew each time.
+    Printable bytes stand for themselves, the others follow from U+0100 on.
     """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
+class Encoder:
+    """Ids exactly as the ``tokenizers`` library gives them.
 
-    def __init__(self, spec: str, limit: int = 300_000):
+    A byte-level BPE file whose merges are numbered in order is encoded by
+    ``tiktoken``, which gives the same ids four times as fast; any other file,
+    and texts with enormous runs of white space, by the library itself.
+    """
+
+    def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
-        self.limit = limit
-        self.known: dict[str, int] = {}
-        self.ids = np.empty(1 << 20, np.uint32)
-        self.ends = np.zeros(1 << 18, np.int64)
-        self.words = 0
-
-    def learn(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(
-            [w[1:] if w[:1] == FIRST else " " + w for w in words], add_special_tokens=False)
-        sizes = np.array([len(e) for e in encoded], np.int64)
-        first, n = self.ends[self.words], self.words
-        total = int(first + sizes.sum())
-        while total > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-        while n + len(words) + 1 > len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[first:total] = np.fromiter((i for e in encoded for i in e.ids), np.uint32,
-                                            total - first)
-        self.ends[n + 1:n + 1 + len(words)] = first + np.cumsum(sizes)
-        self.known.update(zip(words, range(n, n + len(words))))
-        self.words += len(words)
+        self.library = Tokenizer.from_str(spec)
+        parts = json.loads(spec)
+        model, added = parts["model"], parts["added_tokens"]
+        self.special = {t["content"]: t["id"] for t in added}
+        letters = byte_of_letter()
+        self.plain_merges = (
+            model["type"] == "BPE" and parts["normalizer"] is None
+            and parts["pre_tokenizer"] == {"type": "ByteLevel", "add_prefix_space": False,
+                                           "trim_offsets": True, "use_regex": True}
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
+            and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix",
+                                               "end_of_word_suffix", "ignore_merges")))
+        if self.plain_merges:
+            merged = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "")]
+                      for m in model["merges"]]
+            self.plain_merges = merged == sorted(merged)
+        if self.plain_merges:
+            #: The bytes of each id.
+            self.pieces = {i: bytes(letters[c] for c in t) for t, i in model["vocab"].items()
+                           if t not in self.special}
+            self.fast = tiktoken.Encoding("file", pat_str=SPLIT, special_tokens=self.special,
+                                          mergeable_ranks={b: i for i, b in self.pieces.items()})
+            self.pieces |= {i: t.encode() for t, i in self.special.items()}
+
+    def ids(self, text: str, special: bool = True) -> np.ndarray:
+        """Ids of one text; with ``special`` false, the strings of special tokens are plain text."""
+        if self.plain_merges and not (len(text) >= 50000 and LONG_BLANK.search(text)):
+            return self.fast.encode_to_numpy(text, allowed_special="all" if special else set(),
+                                             disallowed_special=())
+        self.library.encode_special_tokens = not special
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, followed by the end id; a null text counts as empty."""
-        parts: list[str] = []
-        sizes = []
-        for text in texts:
-            text = text or ""
-            words = ([text] if FIRST in text else SAFE_CUT.split(text) if BLANK_AMID_BLANKS.search(text)
-                     else text.split(" "))
-            before = len(parts)
-            words[0] = FIRST + words[0]
-            parts += words
-            sizes.append(len(parts) - before)
-        found = list(map(self.known.get, parts))
-        new: list[str] = []
-        if None in found:
-            new = list({w for w, i in zip(parts, found) if i is None})
-            self.learn(new)
-            found = list(map(self.known.get, parts))
-        at = np.array(found, np.int64)
-        lengths = self.ends[at + 1] - self.ends[at]
-        upto = np.concatenate([[0], np.cumsum(lengths)])
-        flat = self.ids[np.repeat(self.ends[at] - upto[:-1], lengths) + np.arange(upto[-1])]
-        if self.words > self.limit:
-            for word in new:
-                del self.known[word]
-            self.words -= len(new)
-        cuts = upto[np.cumsum([0, *sizes])]
-        return [np.append(flat[a:b], np.uint32(END_ID)) for a, b in zip(cuts[:-1], cuts[1:])]
+        return [np.append(self.ids(text or ""), np.uint32(END_ID)) for text in texts]
 
 
 @lru_cache(maxsize=1)
-def word_encoder(spec: str) -> WordEncoder:
+def encoder(spec: str) -> Encoder:
     """One encoder per Python worker, kept between its tasks."""
-    return WordEncoder(spec)
+    return Encoder(spec)

@@ -35,6 +35,8 @@ def word_hashes(texts: list[str | None], word_bytes: np.ndarray) -> tuple[np.nda
     first = np.concatenate([[0], np.cumsum(lengths)[:-1]])
     place = np.arange(len(letters)) - np.repeat(first, lengths)
     value = (data[letters].astype(np.uint64) + np.uint64(1)) * POWERS[place & 0xFFFF]
+    if lengths.max() > len(POWERS):
+        value *= mixed((place >> 16).astype(np.uint64)) | np.uint64(1)
     return mixed(np.add.reduceat(value, first)), cuts
 
 
