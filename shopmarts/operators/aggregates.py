@@ -54,7 +54,12 @@ def product_sales_totals(items: DataFrame, orders: DataFrame, products: DataFram
     product, so lines are aggregated first and only one row per product
     meets the catalogue, which keeps a hot product out of any join.
     """
-    per_product = (counted_lines(items, orders)
+    return line_sales_totals(counted_lines(items, orders), products)
+
+
+def line_sales_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`product_sales_totals` of distinct order lines that all count."""
+    per_product = (lines
                    .groupBy("product_id")
                    .agg(F.sum("quantity").cast("bigint").alias("total_units_sold"),
                         F.count_distinct("order_id").alias("total_orders"),

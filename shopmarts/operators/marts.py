@@ -52,13 +52,10 @@ PRODUCT_PERFORMANCE_COLUMNS = [
     "profit_margin_pct", "category_rank"]
 
 
-def product_performance(products: DataFrame, totals: DataFrame) -> DataFrame:
-    """Every catalogue product with zero-filled sales, realised margin and category rank.
+def product_sales(products: DataFrame, totals: DataFrame) -> DataFrame:
+    """Every catalogue product with zero-filled sales and realised margin.
 
     ``totals`` is :func:`shopmarts.operators.aggregates.product_sales_totals`.
-    The dense rank runs after aggregation, on the distinct revenues of each
-    category, and a category holding most of the catalogue is ranked in
-    parallel ranges (:func:`shopmarts.operators.ordered.dense_rank_desc`).
     """
     joined = products.join(totals.drop("total_profit"), "product_id", "left")
     zero = F.lit(0)
@@ -70,10 +67,19 @@ def product_performance(products: DataFrame, totals: DataFrame) -> DataFrame:
         F.coalesce(F.col("total_units_sold"), zero).cast("bigint").alias("total_units_sold"),
         F.coalesce(F.col("total_orders"), zero).cast("bigint").alias("total_orders"),
         revenue.alias("total_revenue"), profit.alias("total_profit"), "average_unit_price")
-    with_margin = base.withColumn(
+    return base.withColumn(
         "profit_margin_pct",
         div_half_up(F.col("total_profit") * 100, F.col("total_revenue"), 2).cast("decimal(18,2)"))
-    return dense_rank_desc(with_margin, ["category"], "total_revenue", "category_rank") \
+
+
+def product_performance(sales: DataFrame) -> DataFrame:
+    """Product sales with each product's revenue rank within its category.
+
+    ``sales`` is :func:`product_sales`, stored before, as it is read twice.
+    The dense rank runs on the distinct revenues of each category
+    (:func:`shopmarts.operators.ordered.dense_rank_desc`).
+    """
+    return dense_rank_desc(sales, ["category"], "total_revenue", "category_rank") \
         .select(*PRODUCT_PERFORMANCE_COLUMNS)
 
 

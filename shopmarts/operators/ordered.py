@@ -1,141 +1,68 @@
-"""Ordered computations per key that stay parallel when one key is huge.
+"""Ranks and neighbours within a key, however many rows the key has.
 
-A window partitioned by a key puts all of that key's rows in one task.  When
-a single key can hold a large share of a table (a guest account, one popular
-product, one big category), that task becomes the whole job.  The helpers
-here split such *hot* keys into contiguous value ranges:
-
-1. one aggregate per key gives its row count and the minimum and maximum of
-   the ordering value; keys above ``max_rows`` rows are hot, and there are at
-   most ``total / max_rows`` of them, so their side tables have a proven size
-   bound and can be broadcast;
-2. a hot key's value span is cut into ``grid`` equal ranges (on a log scale
-   for long-tailed amounts) and each row gets its range index ``_b``;
-   ordinary keys keep range 0;
-3. the window runs per (key, range), and a small broadcast table of one row
-   per hot (key, range) carries what a range needs from its neighbours.
-
-Count, minimum and maximum are exact, so every evaluation of a plan (and a
-retried task) assigns the same ranges.  Equal ordering values always share a
-range, so ties behave as in a single window, and results equal the plain
-per-key window.
+A window partitioned by a key puts all of that key's rows in one task.  Here the
+rows are sorted into ranges of equal size instead, whatever keys they hold, and
+numbered throughout: each range counts its rows, and a range starts after all
+those before it.  Rank and neighbour of a row then follow from its number, by
+joins that no key can overload.  The same steps serve every table size.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_ROWS_PER_TASK = 1_000_000
-GRID = 256
-
-_EPOCH = dt.datetime(1970, 1, 1)
+from shopmarts.sources.sinks import stored_step
 
 
-def numeric_order(col: Column, kind: str) -> Column:
-    """An order-preserving number for a timestamp, date or numeric column.
+def with_position(df: DataFrame, order: Sequence[Column], name: str, step: str = "ordered") -> DataFrame:
+    """Store ``df`` in the global ``order`` and number its rows from 0 without gaps.
 
-    ``amount`` uses ``sign(x) * log(1 + |x|)``, which keeps the order but
-    spreads long-tailed values (revenues) more evenly over equal ranges.
+    Rows are dealt out by ranges of the order (equal leading values may be
+    split, so give it a unique last column) and counted within each range;
+    only one count per range is gathered to find where each one starts.
     """
-    if kind == "timestamp":
-        return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col) \
-            .cast("double")
-    if kind == "date":
-        return F.datediff(col, F.lit(_EPOCH.date())).cast("double")
-    if kind == "amount":
-        x = col.cast("double")
-        return F.signum(x) * F.log1p(F.abs(x))
-    return col.cast("double")
-
-
-def split_hot_keys(df: DataFrame, keys: Sequence[str], value: Column,
-                   max_rows: int = MAX_ROWS_PER_TASK, grid: int = GRID) -> DataFrame:
-    """Add ``_hot`` (the key has more than ``max_rows`` rows) and ``_b`` (value range)."""
-    keys = list(keys)
-    tagged = df.withColumn("_v", value)
-    spans = (tagged.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
-                  F.max("_v").alias("_hi"))
-             .filter(F.col("_n") > max_rows).drop("_n"))
-    joined = tagged.join(F.broadcast(spans), keys, "left")
-    width = (F.col("_hi") - F.col("_lo")) / grid
-    # NULL values sort first (ascending), so they join the lowest range.
-    bucket = (F.when(F.col("_lo").isNull() | F.col("_v").isNull()
-                     | (F.col("_hi") <= F.col("_lo")), F.lit(0))
-              .otherwise(F.least(F.floor((F.col("_v") - F.col("_lo")) / width),
-                                 F.lit(grid - 1))))
-    return (joined.withColumn("_hot", F.col("_lo").isNotNull())
-            .withColumn("_b", bucket.cast("int")).drop("_lo", "_hi", "_v"))
-
-
-def lead_within_key(df: DataFrame, keys: Sequence[str], order_col: str, kind: str, out: str,
-                    max_rows: int = MAX_ROWS_PER_TASK) -> DataFrame:
+    laid = stored_step(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                       .withColumn("_mark", F.monotonically_increasing_id()), step) \
+        .withColumn("_part", F.shiftright("_mark", 33))
+    counts = laid.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    return (laid.join(F.broadcast(starts), "_part")
+            .withColumn(name, F.col("_start") + F.col("_mark").bitwiseAND((1 << 33) - 1))
+            .drop("_part", "_start", "_mark"))
+
+
+def next_in_key(df: DataFrame, keys: Sequence[str], order_col: str, out: str) -> DataFrame:
     """Add ``out``: the next ``order_col`` value of the same key (NULL for the last row).
 
     Values must be distinct within a key.
     """
-    keys = list(keys)
-    split = split_hot_keys(df, keys, numeric_order(F.col(order_col), kind), max_rows)
-    w = Window.partitionBy(*keys, "_b").orderBy(order_col)
-    local = split.withColumn(out, F.lead(order_col).over(w))
-    starts = (split.filter(F.col("_hot")).groupBy(*keys, "_b")
-              .agg(F.min(order_col).alias("_start")))
-    nxt = starts.select(*keys, "_b", F.lead("_start").over(
-        Window.partitionBy(*keys).orderBy("_b")).alias("_next_start"))
-    return (local.join(F.broadcast(nxt), [*keys, "_b"], "left")
-            .withColumn(out, F.coalesce(F.col(out), F.col("_next_start")))
-            .drop("_next_start", "_hot", "_b"))
-
-
-def last_seen(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], time_col: str,
-              kind: str, value: str, out: str, max_rows: int = MAX_ROWS_PER_TASK) -> DataFrame:
-    """Add ``out``: the latest non-NULL ``value`` at or before each row of its key.
-
-    Rows are ordered by ``order_cols`` (the first is ``time_col``); this is
-    the forward fill behind an as-of join.
-    """
-    keys = list(keys)
-    split = split_hot_keys(df, keys, numeric_order(F.col(time_col), kind), max_rows)
-    running = (Window.partitionBy(*keys, "_b").orderBy(*order_cols)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = split.withColumn(out, F.last(value, ignorenulls=True).over(running))
-    ends = (split.filter(F.col("_hot") & F.col(value).isNotNull()).groupBy(*keys, "_b")
-            .agg(F.max_by(value, F.struct(*order_cols)).alias("_end")))
-    before = (Window.partitionBy(*keys).orderBy("_b")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    buckets = (split.filter(F.col("_hot")).select(*keys, "_b").distinct()
-               .join(ends, [*keys, "_b"], "left"))
-    carry = buckets.select(*keys, "_b", F.last("_end", ignorenulls=True).over(before)
-                           .alias("_carry"))
-    return (local.join(F.broadcast(carry), [*keys, "_b"], "left")
-            .withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
-            .drop("_carry", "_hot", "_b"))
+    placed = with_position(df, [F.col(c) for c in [*keys, order_col]], "_at")
+    following = placed.select((F.col("_at") - 1).alias("_at"), F.col(order_col).alias(out),
+                              *[F.col(k).alias(f"_next_{k}") for k in keys])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_next_{k}"))
+    return (placed.join(following, "_at", "left").withColumn(out, F.when(same, F.col(out)))
+            .drop("_at", *[f"_next_{k}" for k in keys]))
 
 
-def dense_rank_desc(df: DataFrame, keys: Sequence[str], value: str, out: str,
-                    max_rows: int = MAX_ROWS_PER_TASK) -> DataFrame:
+def dense_rank_desc(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
     """Add ``out``: dense rank of ``value`` within ``keys``, highest first (ties share).
 
-    Ranks are computed on the distinct (key, value) pairs, so a value held by
-    millions of rows is one row here; each pair's rank is its position within
-    its range plus the number of distinct values in the ranges above it.
+    Only the distinct pairs of key and value are sorted and numbered.  ``df``
+    is read twice, so store it first if it is costly to compute.
     """
-    keys = list(keys)
-    distinct = df.select(*keys, value).distinct()
-    split = split_hot_keys(distinct, keys, numeric_order(F.col(value), "amount"), max_rows)
-    local = split.withColumn("_r", F.row_number().over(
-        Window.partitionBy(*keys, "_b").orderBy(F.col(value).desc())))
-    sizes = split.filter(F.col("_hot")).groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    above = (Window.partitionBy(*keys).orderBy(F.col("_b").desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select(*keys, "_b", F.sum("_n").over(above).alias("_off"))
-    ranks = (local.join(F.broadcast(offsets), [*keys, "_b"], "left")
-             .select(*[F.col(c).alias(f"_rk_{c}") for c in [*keys, value]],
-                     (F.col("_r") + F.coalesce(F.col("_off"), F.lit(0))).cast("int").alias(out)))
-    cond = [df[c].eqNullSafe(ranks[f"_rk_{c}"]) for c in [*keys, value]]
-    joined = df.join(ranks, cond, "left")
-    return joined.drop(*[f"_rk_{c}" for c in [*keys, value]])
+    pairs = with_position(df.select(*keys, value).distinct(),
+                          [*[F.col(k) for k in keys], F.col(value).desc()], "_at")
+    names = {c: f"_rank_{c}" for c in [*keys, value]}
+    first = pairs.groupBy(*keys).agg(F.min("_at").alias("_first")).select(
+        *[F.col(k).alias(f"_first_{k}") for k in keys], "_first")
+    of_key = [F.col(k).eqNullSafe(F.col(f"_first_{k}")) for k in keys]
+    ranks = pairs.join(first, of_key).select(
+        *[F.col(c).alias(n) for c, n in names.items()],
+        (F.col("_at") - F.col("_first") + 1).cast("int").alias(out))
+    return df.join(ranks, [F.col(c).eqNullSafe(F.col(n)) for c, n in names.items()], "left").drop(*names.values())

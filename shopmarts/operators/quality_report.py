@@ -95,6 +95,42 @@ def campaign_rules() -> list[Rule]:
             Rule("campaign_metadata", "end_date", "expression", "end_date >= start_date")]
 
 
+#: Columns of built tables that must not be negative.
+NOT_NEGATIVE = (
+    "unit_cost", "order_total", "unit_price", "discount", "line_total", "days_since_last_order",
+    "lifetime_value", "average_order_value", "total_units", "total_units_sold", "total_revenue",
+    "average_unit_price", "average_daily_revenue", "cumulative_revenue_ytd", "average_customer_ltv")
+
+
+def warehouse_rules(tables: Mapping[str, DataFrame]) -> list[Rule]:
+    """The checks of the built dimensions, facts, marts and lookups in ``tables``.
+
+    A rule is declared once for its column and applies to every table that has
+    it; columns that are complete or in range by construction have none.
+    """
+    values = {"customer_segment": CUSTOMER_SEGMENTS, "order_status": ORDER_STATUSES,
+              "channel": CAMPAIGN_CHANNELS}
+    conditions = {c: f"{c} >= 0" for c in NOT_NEGATIVE} | {
+        "quantity": "quantity > 0", "campaign_budget": "campaign_budget > 0",
+        "cost_per_acquisition": "cost_per_acquisition > 0",
+        "profit_margin_pct": "profit_margin_pct between 0 and 100",
+        "rfm_score": "rfm_score between 1 and 5"}
+    found = []
+    for table, df in tables.items():
+        if table == "rfm_thresholds":
+            found += [Rule(table, "metric", "accepted_values", values=("recency", "frequency", "monetary")),
+                      Rule(table, "score", "accepted_values", values=(1, 2, 3, 4, 5))]
+            continue
+        has = df.columns
+        found += [Rule(table, c, "not_null") for c in ("email", "order_status", "discount") if c in has]
+        found += [Rule(table, c, "unique") for c in ("sku",) if c in has]
+        found += [Rule(table, c, "accepted_values", values=v) for c, v in values.items() if c in has]
+        found += [Rule(table, c, "expression", e) for c, e in conditions.items() if c in has]
+        if "list_price" in has:
+            found.append(Rule(table, "list_price", "expression", "list_price >= unit_cost", warn_only=True))
+    return found
+
+
 def _report_row(rule: Rule, failures: Column) -> Column:
     return F.struct(F.lit(rule.table).alias("table_name"), F.lit(rule.column).alias("column_name"),
                     F.lit(rule.test).alias("test_name"),

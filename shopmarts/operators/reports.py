@@ -26,7 +26,6 @@ from shopmarts.functions import (
 )
 from shopmarts.operators.aggregates import counted_lines
 from shopmarts.operators.marts import first_touch, last_touch
-from shopmarts.operators.ordered import lead_within_key
 from shopmarts.operators.rfm import rfm_segment
 from shopmarts.operators.star import date_spine
 
@@ -425,16 +424,14 @@ def repeat_purchase_rate(counted: DataFrame, until: dt.date, within_days: int =
 
     ``is_complete`` tells whether the window of every buyer of the month was
     over before ``until``, the day after the last orders; a month still open
-    shows too low a share.  First dates are one aggregate per buyer; the orders meet them in an
-    equi-join on the buyer (one row per buyer on the small side, so adaptive
-    execution can split a hot buyer's partition), and a second aggregate
-    counts each buyer's orders inside the window.
+    shows too low a share.  Orders are counted per buyer and day first, so a
+    buyer has no more rows than the calendar has days.
     """
-    first = counted.groupBy("customer_id").agg(F.min("order_date").alias("first_date"))
-    window_orders = (counted.select("customer_id", "order_date").join(first, "customer_id")
-                     .groupBy("customer_id", "first_date")
-                     .agg(F.count_if(F.col("order_date")
-                                     <= F.date_add("first_date", within_days)).alias("_n")))
+    days = counted.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
+    first = F.min("order_date").over(Window.partitionBy("customer_id"))
+    window_orders = (days.withColumn("first_date", first).groupBy("customer_id", "first_date")
+                     .agg(F.sum(F.when(F.col("order_date") <= F.date_add("first_date", within_days),
+                                       F.col("n"))).alias("_n")))
     month_over = F.date_add(F.last_day("first_order_month"), within_days) < F.lit(until)
     return (window_orders.groupBy(month_start(F.col("first_date")).alias("first_order_month"))
             .agg(F.count(F.lit(1)).alias("new_customers"),
@@ -488,18 +485,14 @@ def customer_reactivations(counted: DataFrame, gap_days: int = 180) -> DataFrame
     after the buyer's previous counted order day.
 
     Per month of the returning day: distinct returning customers, returns,
-    and the revenue of the returning days' orders.  Buyer days are
-    deduplicated first and each day's successor comes from a per-buyer
-    ``lead`` that splits very active buyers into date ranges
-    (:func:`shopmarts.operators.ordered.lead_within_key`).
+    and the revenue of the returning days' orders.  Orders are combined to
+    buyer days first, so a buyer has no more rows than the calendar has days.
     """
-    day_revenue = (counted.groupBy("customer_id", "order_date")
-                   .agg(money(F.sum("order_total")).alias("day_revenue")))
-    with_next = lead_within_key(day_revenue.select("customer_id", "order_date"),
-                                ["customer_id"], "order_date", "date", "next_day")
-    returns = (with_next.filter(F.datediff("next_day", "order_date") > gap_days)
-               .select("customer_id", F.col("next_day").alias("order_date")))
-    valued = returns.join(day_revenue, ["customer_id", "order_date"], "inner")
+    days = (counted.groupBy("customer_id", "order_date")
+            .agg(money(F.sum("order_total")).alias("day_revenue")))
+    previous = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    valued = (days.withColumn("previous_day", previous)
+              .filter(F.datediff("order_date", "previous_day") > gap_days))
     return (valued.groupBy(month_start(F.col("order_date")).alias("return_month"))
             .agg(F.count_distinct("customer_id").alias("returning_customers"),
                  F.count(F.lit(1)).alias("returns"),

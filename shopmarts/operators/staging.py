@@ -30,8 +30,12 @@ def order_line_totals(items: DataFrame) -> DataFrame:
     The aggregate is partial before the shuffle, so an order with a huge
     number of lines is summed in parallel.
     """
-    return (distinct_items(items.select("order_item_id", "order_id", "line_total", "quantity"))
-            .groupBy("order_id")
+    return line_totals(distinct_items(items.select("order_item_id", "order_id", "line_total", "quantity")))
+
+
+def line_totals(lines: DataFrame) -> DataFrame:
+    """:func:`order_line_totals` of lines that are distinct already."""
+    return (lines.groupBy("order_id")
             .agg(money(F.sum("line_total")).alias("line_items_total"),
                  F.sum("quantity").cast("bigint").alias("line_units")))
 
@@ -50,9 +54,13 @@ def staged_orders(orders: DataFrame, items: DataFrame, where=None) -> DataFrame:
     are identical, so this equals filtering afterwards, but only a filter
     below the deduplicating aggregate reaches the Parquet scan.
     """
-    lines = order_line_totals(items)
     if where is not None:
         orders = orders.filter(where)
+    return value_orders(orders, order_line_totals(items))
+
+
+def value_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """:func:`staged_orders` from ``lines``, the totals per order (:func:`line_totals`)."""
     cols = orders.columns
     staged = money(F.coalesce(F.col("line_items_total"), F.col("order_total")))
     return (distinct_orders(orders)

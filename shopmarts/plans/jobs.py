@@ -1,8 +1,9 @@
 """Jobs: one function per published table or report, ``(spark, folder) -> DataFrame``.
 
 ``folder`` holds the raw extracts (``<table>.parquet``).  Jobs that publish
-a table write it under the session's shared storage root and return the
-stored table, so the published copy and the returned frame are the same.
+a table replace it in the warehouse of that folder
+(:func:`shopmarts.sources.published.warehouse_root`) and return the stored
+table, so readers and the caller see the same rows.
 Parameters default to the business defaults in :mod:`shopmarts.settings`.
 """
 
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 
 from shopmarts.functions import counted_order, money, month_start
 from shopmarts.operators import (
-    aggregates,
     forecast,
     fulfilment,
     history,
+    identities,
     marts,
     quality,
     quality_report,
@@ -28,48 +29,26 @@ from shopmarts.operators import (
     staging,
     star,
 )
+from shopmarts.plans import build, checks
 from shopmarts.plans.warehouse import Warehouse
-from shopmarts.settings import (
-    AS_OF,
-    CALENDAR_END,
-    CALENDAR_START,
-    CAMPAIGN_CHANNELS,
-    CUSTOMER_SEGMENTS,
-    ORDER_STATUSES,
-)
+from shopmarts.settings import AS_OF, CAMPAIGN_CHANNELS, CUSTOMER_SEGMENTS, ORDER_STATUSES
+from shopmarts.sources.published import Build, PublishedTables, publish_tables, warehouse_root
 from shopmarts.sources.raw import RawTables
 from shopmarts.sources.schemas import ROW_KEYS
-from shopmarts.sources.sinks import publish_views, run_folder, table_sink
+from shopmarts.sources.sinks import run_folder, table_sink
 
 CUSTOMER_MART_COLUMNS = [
     "customer_id", "customer_name", "email", "customer_segment", "signup_date", "total_orders",
     "lifetime_value", "average_order_value", "first_order_date", "last_order_date",
     "days_since_last_order", "recency_score", "frequency_score", "monetary_score", "rfm_score",
     "is_active"]
-FACT_ORDER_COLUMNS = ["order_id", "customer_key", "date_key", "order_date", "order_status",
-                      "order_total", "campaign_id", "created_at"]
-CUSTOMER_HISTORY_COLUMNS = ["customer_id", "email", "name", "signup_date", "segment", "state",
-                            "country", "updated_at"]
-PRODUCT_HISTORY_COLUMNS = ["product_id", "product_name", "sku", "category", "subcategory",
-                           "unit_cost", "list_price", "is_active", "updated_at"]
-
-
-def _published(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
-    return table_sink(df, path).select(*columns)
 
 
-def _published_by_date(df: DataFrame, path: str, columns: list[str],
-                       date_col: str = "order_date", order_key: str = "order_id") -> DataFrame:
-    """Publish a fact with each file sorted by ``date_col`` and ``order_key``.
-
-    The sort is local to each write task (no extra shuffle of the fact), and
-    it makes the Parquet row-group minimum and maximum of the date and the
-    key tight, so readers filtering on a date range or a high-water key skip
-    most row groups.  Partitioning the folders by month would add a full
-    shuffle of the fact to avoid one small file per month and task.
-    """
-    laid_out = df.sortWithinPartitions(date_col, order_key)
-    return table_sink(laid_out, path).select(*columns)
+def _published(spark: SparkSession, folder: str, name: str, df: DataFrame, columns: list[str] | None = None,
+               **others: DataFrame) -> DataFrame:
+    """Replace the table ``name`` (and ``others``) for all readers and return what they now find."""
+    tables = publish_tables(spark, warehouse_root(spark, folder), {**others, name: df})
+    return tables.table(name).select(*columns or df.columns)
 
 
 # --- staging and aggregates -------------------------------------------------
@@ -117,29 +96,25 @@ def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer dimension, published with a refresh stamp."""
     raw = RawTables(spark, folder)
     dim = star.dim_customers(raw.customers, raw.orders)
-    return _published(dim, f"{run_folder(spark, 'dim_customers')}/dim_customers", dim.columns)
+    return _published(spark, folder, "dim_customers", dim)
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """Product dimension, published with a refresh stamp."""
     dim = star.dim_products(RawTables(spark, folder).products)
-    return _published(dim, f"{run_folder(spark, 'dim_products')}/dim_products", dim.columns)
+    return _published(spark, folder, "dim_products", dim)
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Order fact over the calendar, published with a refresh stamp."""
     wh = Warehouse(spark, folder)
-    return _published_by_date(wh.fact_orders.select(*FACT_ORDER_COLUMNS),
-                               f"{run_folder(spark, 'fact_orders')}/fact_orders",
-                               FACT_ORDER_COLUMNS)
+    return _published(spark, folder, "fact_orders", build.by_date(wh.fact_orders.select(*build.FACT_ORDER_COLUMNS)))
 
 
 def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Order-line fact rebuilt in full, replacing any previous contents."""
     wh = Warehouse(spark, folder)
-    return _published_by_date(wh.fact_items,
-                               f"{run_folder(spark, 'fact_order_items')}/fact_order_items",
-                               star.FACT_ORDER_ITEM_COLUMNS)
+    return _published(spark, folder, "fact_order_items", build.by_date(wh.fact_items), star.FACT_ORDER_ITEM_COLUMNS)
 
 
 # --- marts ------------------------------------------------------------------
@@ -153,40 +128,31 @@ def rfm_scores(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> Data
 def customer_analytics(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Customer mart; publishes the customer dimension and the mart."""
     wh = Warehouse(spark, folder, as_of=as_of)
-    out = run_folder(spark, "customer_analytics")
-    table_sink(star.dim_customers(wh.raw.customers, wh.raw.orders), f"{out}/dim_customers")
-    return _published(wh.customer_mart, f"{out}/customer_analytics", CUSTOMER_MART_COLUMNS)
+    return _published(spark, folder, "customer_analytics", wh.customer_mart, CUSTOMER_MART_COLUMNS,
+                      dim_customers=star.dim_customers(wh.raw.customers, wh.raw.orders))
 
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Product mart; publishes the product dimension and the mart."""
     wh = Warehouse(spark, folder)
-    out = run_folder(spark, "product_performance")
-    table_sink(star.dim_products(wh.raw.products), f"{out}/dim_products")
-    return _published(wh.product_mart, f"{out}/product_performance",
-                      marts.PRODUCT_PERFORMANCE_COLUMNS)
+    return _published(spark, folder, "product_performance", wh.product_mart, marts.PRODUCT_PERFORMANCE_COLUMNS,
+                      dim_products=star.dim_products(wh.raw.products))
 
 
 def orders_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue series; publishes the calendar dimension and the series."""
     wh = Warehouse(spark, folder)
-    out = run_folder(spark, "orders_daily")
-    table_sink(star.dim_date(wh.spine), f"{out}/dim_date", stamp=False)
-    return _published(wh.daily, f"{out}/orders_daily", marts.DAILY_COLUMNS)
+    return _published(spark, folder, "orders_daily", wh.daily, marts.DAILY_COLUMNS, dim_date=star.dim_date(wh.spine))
 
 
 def orders_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly rollup of the daily series, published."""
-    wh = Warehouse(spark, folder)
-    return _published(wh.weekly, f"{run_folder(spark, 'orders_weekly')}/orders_weekly",
-                      wh.weekly.columns)
+    return _published(spark, folder, "orders_weekly", Warehouse(spark, folder).weekly)
 
 
 def orders_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly rollup of the daily series, published."""
-    wh = Warehouse(spark, folder)
-    return _published(wh.monthly, f"{run_folder(spark, 'orders_monthly')}/orders_monthly",
-                      wh.monthly.columns)
+    return _published(spark, folder, "orders_monthly", Warehouse(spark, folder).monthly)
 
 
 def first_touch(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,10 +168,7 @@ def last_touch(spark: SparkSession, folder: str) -> DataFrame:
 
 def marketing_attribution(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Campaign mart, published."""
-    wh = Warehouse(spark, folder, as_of=as_of)
-    mart = wh.campaign_mart
-    return _published(mart, f"{run_folder(spark, 'marketing_attribution')}/marketing_attribution",
-                      mart.columns)
+    return _published(spark, folder, "marketing_attribution", Warehouse(spark, folder, as_of=as_of).campaign_mart)
 
 
 # --- reports ----------------------------------------------------------------
@@ -256,7 +219,7 @@ def customer_month_pivot(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_active_products(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Top active products with their overall revenue rank."""
-    return reports.top_active_products(Warehouse(spark, folder).product_mart, n)
+    return reports.top_active_products(Warehouse(spark, folder).product_sales, n)
 
 
 def category_products(spark: SparkSession, folder: str,
@@ -323,7 +286,7 @@ def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def product_category_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Category texts of the catalogue checked against the category lookup."""
     wh = Warehouse(spark, folder)
-    return reports.product_category_coverage(wh.product_mart, wh.raw.categories)
+    return reports.product_category_coverage(wh.product_sales, wh.raw.categories)
 
 
 def customer_signup_cohorts(spark: SparkSession, folder: str) -> DataFrame:
@@ -440,25 +403,20 @@ def product_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- history ----------------------------------------------------------------
 
-def _history(spark: SparkSession, name: str, base: DataFrame, changes: DataFrame, key: str,
-             columns: list[str]) -> DataFrame:
-    """Run 1 opens versions from the master; run 2 applies the change feed.
-
-    Each run's history is stored and the next run starts from the stored
-    table, as a scheduled job would.
-    """
-    out = run_folder(spark, name)
-    first = table_sink(history.scd2_apply(None, base, key, "updated_at", columns),
-                       f"{out}/run_1", stamp=False)
-    return table_sink(history.scd2_apply(first, changes, key, "updated_at", columns),
-                      f"{out}/run_2", stamp=False)
+def _continued(spark: SparkSession, folder: str, name: str, master: DataFrame, changes: DataFrame,
+               key: str, columns: list[str]) -> DataFrame:
+    """Continue the published history ``name`` with the change rows it hasn't seen."""
+    run = Build(spark, warehouse_root(spark, folder), keep=True)
+    if build.continue_snapshot(run, name, master, changes, key, columns):
+        run.publish()
+    return run.table(name).select(*columns, history.VALID_FROM, history.VALID_TO)
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """Stored customer history under its source column names."""
     raw = RawTables(spark, folder)
-    return _history(spark, "customer_snapshot", raw.customers, raw.customer_updates,
-                    "customer_id", CUSTOMER_HISTORY_COLUMNS)
+    return _continued(spark, folder, "customer_snapshot", raw.customers, raw.customer_updates,
+                      "customer_id", build.CUSTOMER_HISTORY_COLUMNS)
 
 
 def customer_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -472,14 +430,19 @@ def customer_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def product_history(spark: SparkSession, folder: str) -> DataFrame:
     """Stored product history under its source column names."""
     raw = RawTables(spark, folder)
-    return _history(spark, "product_snapshot", raw.products, raw.product_updates,
-                    "product_id", PRODUCT_HISTORY_COLUMNS)
+    return _continued(spark, folder, "product_snapshot", raw.products, raw.product_updates,
+                      "product_id", build.PRODUCT_HISTORY_COLUMNS)
 
 
 def product_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 product history from the catalogue and the change feed."""
-    return product_history(spark, folder).select(*PRODUCT_HISTORY_COLUMNS, "valid_from",
-                                                 "valid_to")
+    return product_history(spark, folder)
+
+
+def customer_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind each account, from the addresses accounts share."""
+    raw = RawTables(spark, folder)
+    return identities.customer_identities(raw.customers, raw.customer_updates)
 
 
 def _segments_at_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -608,15 +571,10 @@ def check_customer_ltv(spark: SparkSession, folder: str, tolerance="0.01") -> Da
 def check_no_negative_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Negative revenue and value figures in the six marts."""
     wh = Warehouse(spark, folder)
-    return quality.check_no_negative_revenue({
-        "customer_analytics": (wh.customer_mart, "customer_id",
-                               ["lifetime_value", "average_order_value"]),
-        "product_performance": (wh.product_mart, "product_id", ["total_revenue"]),
-        "orders_daily": (wh.daily, "date_key", ["total_revenue"]),
-        "orders_weekly": (wh.weekly, "week_start_date", ["total_revenue"]),
-        "orders_monthly": (wh.monthly, "month_start_date", ["total_revenue"]),
-        "marketing_attribution": (wh.campaign_mart, "campaign_id", ["total_revenue"]),
-    })
+    marts_of = {"customer_analytics": wh.customer_mart, "product_performance": wh.product_sales,
+                "orders_daily": wh.daily, "orders_weekly": wh.weekly, "orders_monthly": wh.monthly,
+                "marketing_attribution": wh.campaign_mart}
+    return quality.check_no_negative_revenue(checks.revenue_marts(marts_of.get))
 
 
 def check_no_future_orders(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -689,89 +647,49 @@ def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- whole build ------------------------------------------------------------
 
+def published_warehouse(spark: SparkSession, folder: str) -> PublishedTables:
+    """The warehouse built from ``folder``; it is built first if readers lack any of its tables."""
+    tables = PublishedTables(spark, warehouse_root(spark, folder))
+    if not {*build.READER_TABLES, "rfm_thresholds"} <= set(tables.folders):
+        run = Build(spark, tables.root, keep=True)
+        build.build_warehouse(run, RawTables(spark, folder))
+        tables = run.publish()
+    return tables
+
+
 def analyst_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish dimensions, facts and marts as SQL views; returns each view's row count."""
-    wh = Warehouse(spark, folder)
-    frames = {
-        "dim_customers": star.dim_customers(wh.raw.customers, wh.raw.orders),
-        "dim_products": star.dim_products(wh.raw.products),
-        "dim_date": star.dim_date(wh.spine),
-        "fact_orders": wh.fact_orders.select(*FACT_ORDER_COLUMNS),
-        "fact_order_items": wh.fact_items,
-        "customer_analytics": wh.customer_mart,
-        "product_performance": wh.product_mart,
-        "orders_daily": wh.daily,
-        "orders_weekly": wh.weekly,
-        "orders_monthly": wh.monthly,
-        "marketing_attribution": wh.campaign_mart,
-    }
-    names = publish_views(frames)
-    sql = " UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}"
-                             for n in names)
-    return spark.sql(sql)
+    """Make the published dimensions, facts and marts SQL views; returns each view's row count."""
+    published_warehouse(spark, folder).create_views()
+    return spark.sql(" UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}"
+                                        for n in build.READER_TABLES))
+
+
+def warehouse_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rule that the built dimensions, facts, marts and lookups break; offending rows are stored."""
+    tables = published_warehouse(spark, folder)
+    checked = {name: tables.table(name) for name in [*build.READER_TABLES, "rfm_thresholds"]}
+    run = Build(spark, tables.root, keep=True)
+    report = checks.rule_report(run, "warehouse_check_failures", checked, quality_report.warehouse_rules(checked))
+    run.publish()
+    return report.filter("failures is null or failures > 0")
 
 
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Full build: stage, dimensions, facts, marts, snapshots and every check.
+    """Full build: lookups, staging, dimensions, facts, marts, snapshots and every check.
 
-    Each table is written once under the run folder and later stages read
-    the stored copies, so a failure restarts from storage rather than from
-    the raw extracts.  Returns one row per written table with its row count.
+    Readers switch to all tables at once when the checks have run.  Their
+    results are the table ``check_results``, with a status for each check.
+    Returns one row per published table with its row count.
     """
     raw = RawTables(spark, folder)
-    out = run_folder(spark, "warehouse_build")
-    written: dict[str, DataFrame] = {}
-
-    def write(name: str, df: DataFrame, **kw) -> DataFrame:
-        written[name] = table_sink(df, f"{out}/{name}", **kw)
-        return written[name]
-
-    def write_fact(name: str, df: DataFrame) -> DataFrame:
-        written[name] = _published_by_date(df, f"{out}/{name}", df.columns)
-        return written[name]
-
-    write("product_categories", raw.categories, stamp=False)
-    write("campaign_metadata", raw.campaigns, stamp=False)
-    write("rfm_thresholds", raw.rfm_bands, stamp=False)
-    staged = write("stg_orders", staging.staged_orders(raw.orders, raw.items))
-    write("stg_customers", staging.stage_customers(raw.customers))
-    write("stg_products", staging.stage_products(raw.products))
-    write("stg_order_items", staging.stage_order_items(raw.items, raw.products))
-    counted = staged.filter(counted_order())
-    totals = write("customer_order_totals", aggregates.customer_order_totals(counted, AS_OF))
-    write("dim_customers", star.dim_customers(raw.customers, raw.orders))
-    write("dim_products", star.dim_products(raw.products))
-    spine = F.broadcast(star.date_spine(spark, CALENDAR_START, CALENDAR_END))
-    write("dim_date", star.dim_date(spine), stamp=False)
-    facts = write_fact("fact_orders", star.fact_orders(staged, raw.customers, CALENDAR_START,
-                                                       CALENDAR_END))
-    write_fact("fact_order_items", star.fact_order_items(raw.items, raw.orders, raw.products,
-                                                         raw.customers))
-    cust = write("customer_analytics", marts.customer_analytics(raw.customers, totals,
-                                                                raw.rfm_bands))
-    prod_totals = aggregates.product_sales_totals(raw.items, raw.orders, raw.products)
-    write("product_performance", marts.product_performance(raw.products, prod_totals))
-    daily = write("orders_daily", marts.orders_daily(spine, aggregates.daily_order_totals(counted)))
-    write("orders_weekly", marts.orders_weekly(daily))
-    write("orders_monthly", marts.orders_monthly(daily))
-    write("marketing_attribution", marts.marketing_attribution(
-        raw.campaigns, facts, cust.select("customer_id", "lifetime_value"), AS_OF))
-    first = write("customer_snapshot_run_1", history.scd2_apply(
-        None, raw.customers, "customer_id", "updated_at", CUSTOMER_HISTORY_COLUMNS), stamp=False)
-    write("customer_snapshot", history.scd2_apply(
-        first, raw.customer_updates, "customer_id", "updated_at", CUSTOMER_HISTORY_COLUMNS),
-        stamp=False)
-    pfirst = write("product_snapshot_run_1", history.scd2_apply(
-        None, raw.products, "product_id", "updated_at", PRODUCT_HISTORY_COLUMNS), stamp=False)
-    write("product_snapshot", history.scd2_apply(
-        pfirst, raw.product_updates, "product_id", "updated_at", PRODUCT_HISTORY_COLUMNS),
-        stamp=False)
-    tables = _core_tables(raw)
-    rules = quality_report.declared_rules()
-    write("check_failures", quality_report.failing_rows(tables, rules),
-          partition_by=["table_name", "test_name"])
-    write("data_quality_report", quality_report.quality_report(tables, rules))
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(name).alias("table_name"), "row_count")
-              for name, df in written.items()]
-    return quality_report._union(counts)
+    run = Build(spark, warehouse_root(spark, folder), keep=True)
+    build.build_warehouse(run, raw)
+    build.continue_snapshot(run, "customer_snapshot", raw.customers, raw.customer_updates, "customer_id",
+                            build.CUSTOMER_HISTORY_COLUMNS)
+    build.continue_snapshot(run, "product_snapshot", raw.products, raw.product_updates, "product_id",
+                            build.PRODUCT_HISTORY_COLUMNS)
+    checks.run_all_checks(run, raw)
+    tables = run.publish()
+    return quality_report._union([
+        tables.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name in sorted(tables.folders)])

@@ -17,6 +17,7 @@ from shopmarts.functions import counted_order
 from shopmarts.operators import aggregates, marts, staging, star
 from shopmarts.settings import AS_OF, CALENDAR_END, CALENDAR_START
 from shopmarts.sources.raw import RawTables
+from shopmarts.sources.sinks import stored_step
 
 
 class Warehouse:
@@ -55,9 +56,15 @@ class Warehouse:
     def product_totals(self) -> DataFrame:
         return aggregates.product_sales_totals(self.raw.items, self.raw.orders, self.raw.products)
 
+    @cached_property
+    def product_sales(self) -> DataFrame:
+        """Sales per catalogue product, without the rank in its category."""
+        return marts.product_sales(self.raw.products, self.product_totals)
+
     @cached_property
     def product_mart(self) -> DataFrame:
-        return marts.product_performance(self.raw.products, self.product_totals)
+        """Product sales are stored once; ranking them reads that copy, not the order lines."""
+        return marts.product_performance(stored_step(self.product_sales, "product_sales"))
 
     @cached_property
     def spine(self) -> DataFrame:

@@ -1,19 +1,19 @@
-"""Sources (raw extracts, lookups) and sinks (tables, views)."""
+"""Sources (raw extracts, lookups) and sinks (tables, published warehouses)."""
 
+from shopmarts.sources.published import Build, PublishedTables, publish_tables, warehouse_root
 from shopmarts.sources.raw import RawTables, seed_load, source_scan
-from shopmarts.sources.sinks import (
-    publish_views,
-    run_folder,
-    storage_root,
-    table_sink,
-)
+from shopmarts.sources.sinks import run_folder, storage_root, stored_step, table_sink
 
 __all__ = [
+    "Build",
+    "PublishedTables",
     "RawTables",
-    "publish_views",
+    "publish_tables",
     "run_folder",
     "seed_load",
     "source_scan",
     "storage_root",
+    "stored_step",
     "table_sink",
+    "warehouse_root",
 ]

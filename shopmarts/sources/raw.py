@@ -61,6 +61,10 @@ class RawTables:
             self._cache[name] = source_scan(self.spark, name, path, self.fmt)
         return self._cache[name]
 
+    def replaced(self, **tables: DataFrame) -> RawTables:
+        """The same extracts with some tables exchanged, e.g. for the rows known at some time."""
+        return RawTables(self.spark, self.folder, self.fmt, {**self._cache, **tables})
+
     @property
     def customers(self) -> DataFrame:
         return self.table("shop_customers")

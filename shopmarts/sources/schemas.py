@@ -91,6 +91,17 @@ STATUS_HISTORY = StructType([
     StructField("changed_at", TimestampNTZType()),
 ])
 
+ITEM_LOADS = StructType([
+    StructField("order_item_id", LongType()),
+    StructField("loaded_at", TimestampNTZType()),
+])
+
+STOCK_COUNTS = StructType([
+    StructField("product_id", LongType()),
+    StructField("count_date", DateType()),
+    StructField("units_on_hand", IntegerType()),
+])
+
 # Stored table name -> declared schema.
 RAW_TABLES = {
     "shop_customers": CUSTOMERS,
@@ -99,7 +110,9 @@ RAW_TABLES = {
     "product_updates": PRODUCTS,
     "shop_orders": ORDERS,
     "order_items": ORDER_ITEMS,
+    "order_item_loads": ITEM_LOADS,
     "order_status_history": STATUS_HISTORY,
+    "stock_counts": STOCK_COUNTS,
     "campaign_metadata": CAMPAIGNS,
     "product_categories": CATEGORIES,
     "rfm_thresholds": RFM_BANDS,

@@ -34,13 +34,20 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{storage_root(spark)}/shopmarts/{job}/{uuid.uuid4().hex}"
 
 
+def stored_step(df: DataFrame, step: str) -> DataFrame:
+    """Write an intermediate table under the shared storage root and read it back."""
+    path = run_folder(df.sparkSession, step)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def table_sink(df: DataFrame, path: str, partition_by: list[str] | None = None,
                run_ts: dt.datetime | None = None, stamp: bool = True) -> DataFrame:
     """Write ``df`` in full as a new table at ``path`` and return the stored table.
 
-    Each rebuild goes to a new location (see :func:`run_folder`) and replaces
-    the previous version for its readers; existing data at ``path`` is never
-    deleted, so the write fails if the location is taken.  ``refreshed_at``
+    Existing data at ``path`` is never deleted, so the write fails if the
+    location is taken; :mod:`shopmarts.sources.published` gives each rebuild a
+    new one and switches the table's readers to it.  ``refreshed_at``
     (one timestamp for the whole write) records when the table was built.
     Reading the result back cuts the lineage, so later stages restart from
     storage after a failure instead of recomputing.
@@ -54,10 +61,3 @@ def table_sink(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
-
-
-def publish_views(frames: dict[str, DataFrame]) -> list[str]:
-    """Register each frame as a temporary view so analysts can use ``spark.sql``."""
-    for name, frame in frames.items():
-        frame.createOrReplaceTempView(name)
-    return sorted(frames)

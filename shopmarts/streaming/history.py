@@ -3,7 +3,7 @@
 The durable history is an append-only log of accepted versions: a change row
 is accepted when it is later than the newest accepted version of its key.
 Each version is valid until the next accepted version of its key, so the
-history is the log plus one ``lead`` per key, and appending needs no rewrite
+history is the log plus each version's successor, and appending needs no rewrite
 of earlier versions.
 
 The newest accepted time of every key lives in the streaming state store
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shopmarts.operators.ordered import lead_within_key, numeric_order
+from shopmarts.operators.ordered import next_in_key
 from shopmarts.session import ROCKSDB_PROVIDER
 from shopmarts.streaming.partitions import start_with_state_partitions
 
@@ -92,8 +92,8 @@ def start_history_stream(spark: SparkSession, base: DataFrame, changes: DataFram
         base_rows.write.mode("overwrite").parquet(base_path)
     stored_base = spark.read.parquet(base_path)
     seed = (stored_base.groupBy(key)
-            .agg(F.max(numeric_order(F.col(updated_at), "timestamp")).cast("bigint")
-                 .alias("micros"))
+            .agg(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"),
+                                  F.max(updated_at)).alias("micros"))
             .groupBy(key))
     schema = StructType([f for f in changes.schema.fields if f.name in columns])
     schema = StructType([schema[c] for c in columns])
@@ -118,6 +118,6 @@ def read_history(spark: SparkSession, log_path: str, key: str, updated_at: str)
     log = base
     if _exists(spark, f"{log_path}/changes/_spark_metadata"):
         log = base.unionByName(spark.read.schema(base.schema).parquet(f"{log_path}/changes"))
-    return (lead_within_key(log, [key], updated_at, "timestamp", "valid_to")
+    return (next_in_key(log, [key], updated_at, "valid_to")
             .withColumn("valid_from", F.col(updated_at))
             .select(*log.columns, "valid_from", "valid_to"))

@@ -102,7 +102,7 @@ def test_customer_mart_scores(shop):
 
 def test_product_mart(shop):
     totals = aggregates.product_sales_totals(shop["items"], shop["orders"], shop["products"])
-    p = by_key(marts.product_performance(shop["products"], totals), "product_id")
+    p = by_key(marts.product_performance(marts.product_sales(shop["products"], totals)), "product_id")
     assert (p[1]["total_units_sold"], p[1]["total_orders"], p[1]["total_revenue"],
             p[1]["total_profit"], p[1]["profit_margin_pct"], p[1]["category_rank"]) == \
         (6, 3, D("599.50"), D("239.50"), D("39.95"), 1)

@@ -27,30 +27,27 @@ def skewed(spark):
     return spark.createDataFrame(rows, "k bigint, ts timestamp_ntz, v int")
 
 
-def test_lead_matches_window(spark, skewed):
+def test_next_in_key_matches_window(spark, skewed):
     distinct = skewed.dropDuplicates(["k", "ts"])
-    got = ordered.lead_within_key(distinct, ["k"], "ts", "timestamp", "nxt", max_rows=20)
+    got = ordered.next_in_key(distinct, ["k"], "ts", "nxt")
     want = distinct.withColumn("nxt", F.lead("ts").over(Window.partitionBy("k").orderBy("ts")))
     assert _rows(got.select("k", "ts", "v", "nxt")) == _rows(want.select("k", "ts", "v", "nxt"))
 
 
-def test_last_seen_matches_window(spark, skewed):
-    df = skewed.withColumn("seq", F.monotonically_increasing_id())
-    got = ordered.last_seen(df, ["k"], ["ts", "seq"], "ts", "timestamp", "v", "fill", max_rows=20)
-    w = (Window.partitionBy("k").orderBy("ts", "seq")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    want = df.withColumn("fill", F.last("v", ignorenulls=True).over(w))
-    cols = ["k", "ts", "seq", "v", "fill"]
-    assert _rows(got.select(*cols)) == _rows(want.select(*cols))
+def test_positions_have_no_gaps(spark, skewed):
+    got = ordered.with_position(skewed, [F.col("ts"), F.col("v")], "at").orderBy("at").collect()
+    assert [r["at"] for r in got] == list(range(600))
+    assert [r.ts for r in got] == sorted(r.ts for r in got)
+    assert ordered.with_position(skewed.limit(0), [F.col("ts")], "at").count() == 0
 
 
-def test_dense_rank_matches_window(spark):
+def test_dense_rank_matches_window(spark, skewed):
     rnd = random.Random(3)
-    rows = [(rnd.choice(["a", "a", "a", "b", None]), float(rnd.randrange(40))) for _ in range(500)]
+    rows = [(rnd.choice(["a", "a", "a", "b", None]), rnd.choice([None, *map(float, range(40))])) for _ in range(500)]
     df = spark.createDataFrame(rows, "g string, x double")
-    got = ordered.dense_rank_desc(df, ["g"], "x", "r", max_rows=10)
+    got = ordered.dense_rank_desc(df, ["g"], "x", "r")
     want = df.withColumn("r", F.dense_rank().over(Window.partitionBy("g").orderBy(F.desc("x"))))
-    assert _rows(got.select("g", "x", "r")) == _rows(want.select("g", "x", "r"))
+    assert _rows(got.select("g", "x", "r")) == _rows(want)
 
 
 def test_as_of_join_against_pairwise_join(spark, skewed):
@@ -59,8 +56,7 @@ def test_as_of_join_against_pairwise_join(spark, skewed):
                 .select("k", F.col("ts").alias("valid_from"), F.col("v").alias("val")))
     versions = versions.withColumn(
         "valid_to", F.lead("valid_from").over(Window.partitionBy("k").orderBy("valid_from")))
-    got = as_of_join(facts, versions, "k", F.col("ts"), ["val"], prefix="p_", how="left",
-                     max_rows=20)
+    got = as_of_join(facts, versions, "k", F.col("ts"), ["val"], prefix="p_", how="left")
     cond = ((facts.k == versions.k) & (versions.valid_from <= facts.ts)
             & (versions.valid_to.isNull() | (facts.ts < versions.valid_to)))
     want = facts.join(versions, cond, "left").select(
@@ -69,54 +65,12 @@ def test_as_of_join_against_pairwise_join(spark, skewed):
     assert _rows(got) == _rows(want)
 
 
-def test_scd2_hot_key_split_matches_plain(spark, skewed):
-    from shopmarts.operators.history import scd2_apply
-    changes = skewed.filter(F.col("k").isNotNull())
-    small = scd2_apply(None, changes, "k", "ts", ["k", "ts", "v"], max_rows=20)
-    plain = scd2_apply(None, changes, "k", "ts", ["k", "ts", "v"])
-    assert _rows(small) == _rows(plain)
-
-
-def test_split_handles_nulls_and_equal_values(spark):
-    base = dt.datetime(2024, 1, 1)
-    rows = ([(1, None, i) for i in range(5)] + [(1, base, i) for i in range(5, 30)]
-            + [(1, base + dt.timedelta(days=i), i) for i in range(30, 60)] + [(2, base, 99)]
-            + [(1, base + dt.timedelta(days=90 + i), None) for i in range(3)])
-    df = spark.createDataFrame(rows, "k bigint, ts timestamp_ntz, v int")
-    got = ordered.last_seen(df, ["k"], ["ts", "v"], "ts", "timestamp", "v", "fill", max_rows=10)
-    w = (Window.partitionBy("k").orderBy("ts", "v")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    want = df.withColumn("fill", F.last("v", ignorenulls=True).over(w))
-    assert _rows(got.select("k", "ts", "v", "fill")) == _rows(want.select("k", "ts", "v", "fill"))
-    ranks = ordered.dense_rank_desc(df, ["k"], "v", "r", max_rows=10)
-    want_r = df.withColumn("r", F.dense_rank().over(Window.partitionBy("k").orderBy(F.desc("v"))))
-    assert _rows(ranks.select("k", "ts", "v", "r")) == _rows(want_r.select("k", "ts", "v", "r"))
-
-
-def test_as_of_join_split_on_real_tables(spark):
-    import os
-
-    from shopmarts.plans import jobs
-    from shopmarts.plans.warehouse import Warehouse
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    wh = Warehouse(spark, folder)
-    versions = jobs.customer_history(spark, folder)
-    orders = wh.staged.select("order_id", "customer_id", "order_date")
-    at = F.col("order_date").cast("timestamp_ntz")
-    split = as_of_join(orders, versions, "customer_id", at, ["segment"], "v_", "left",
-                       max_rows=50)
-    plain = as_of_join(orders, versions, "customer_id", at, ["segment"], "v_", "left")
-    assert _rows(split) == _rows(plain)
-
-
-def test_category_rank_split_on_real_tables(spark):
-    import os
-
-    from shopmarts.plans.warehouse import Warehouse
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    products = Warehouse(spark, folder).product_mart.select("product_id", "category",
-                                                            "total_revenue")
-    split = ordered.dense_rank_desc(products, ["category"], "total_revenue", "r", max_rows=5)
-    plain = products.withColumn("r", F.dense_rank().over(
-        Window.partitionBy("category").orderBy(F.desc("total_revenue"))))
-    assert _rows(split.select("product_id", "r")) == _rows(plain.select("product_id", "r"))
+def test_as_of_join_reads_facts_once_and_forces_no_broadcast(spark, tmp_path):
+    spark.range(10).selectExpr("id k", "timestamp_ntz'2024-01-01' at").write.parquet(f"{tmp_path}/facts")
+    spark.range(10).selectExpr("id k", "timestamp_ntz'2023-01-01' valid_from", "cast(null as timestamp_ntz) valid_to") \
+        .write.parquet(f"{tmp_path}/versions")
+    joined = as_of_join(spark.read.parquet(f"{tmp_path}/facts"), spark.read.parquet(f"{tmp_path}/versions"),
+                        "k", F.col("at"), [])
+    assert joined.count() == 10
+    assert "ResolvedHint" not in joined._jdf.queryExecution().analyzed().toString()
+    assert joined._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2

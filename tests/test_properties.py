@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopmarts.operators import history, quality, star
 from shopmarts.plans import jobs
+from shopmarts.plans.build import CUSTOMER_HISTORY_COLUMNS
 from shopmarts.plans.warehouse import Warehouse
 from shopmarts.sources.raw import RawTables
 
@@ -32,7 +33,7 @@ def test_daily_weekly_monthly_revenue_agree(wh):
 
 def test_snapshot_rerun_changes_nothing_and_has_one_open_version(spark):
     raw = RawTables(spark, data_dir("odd"))
-    cols = jobs.CUSTOMER_HISTORY_COLUMNS
+    cols = CUSTOMER_HISTORY_COLUMNS
     h1 = history.scd2_apply(None, raw.customers, "customer_id", "updated_at", cols)
     h2 = history.scd2_apply(h1, raw.customer_updates, "customer_id", "updated_at", cols)
     h3 = history.scd2_apply(h2, raw.customer_updates, "customer_id", "updated_at", cols)
@@ -45,7 +46,7 @@ def test_snapshot_rerun_changes_nothing_and_has_one_open_version(spark):
 
 def test_snapshot_batches_equal_one_batch(spark):
     raw = RawTables(spark, data_dir(SF))
-    cols = jobs.CUSTOMER_HISTORY_COLUMNS
+    cols = CUSTOMER_HISTORY_COLUMNS
     base = history.scd2_apply(None, raw.customers, "customer_id", "updated_at", cols)
     once = history.scd2_apply(base, raw.customer_updates, "customer_id", "updated_at", cols)
     cut = dt.datetime(2023, 6, 1)

@@ -10,7 +10,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from shopmarts.functions import surrogate_key
-from shopmarts.sources import publish_views, run_folder, seed_load, source_scan, table_sink
+from shopmarts.sources import run_folder, seed_load, source_scan, table_sink
 from shopmarts.sources.schemas import CAMPAIGNS
 
 
@@ -45,11 +45,6 @@ def test_table_sink_writes_new_versions_and_never_deletes(spark):
     assert first.count() == 5
 
 
-def test_publish_views_allows_sql(spark):
-    publish_views({"tiny_view": spark.range(4)})
-    assert spark.sql("SELECT count(*) AS n FROM tiny_view").first().n == 4
-
-
 def test_surrogate_key_single_and_composite(spark):
     df = spark.createDataFrame([(19, "a"), (None, "b")], "id bigint, s string")
     rows = df.select(surrogate_key("id").alias("k1"), surrogate_key("id", "s").alias("k2"),
