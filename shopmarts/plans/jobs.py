@@ -21,7 +21,9 @@ from shopmarts.operators import (
     fulfilment,
     history,
     identities,
+    inventory,
     marts,
+    profile,
     quality,
     quality_report,
     reports,
@@ -401,6 +403,23 @@ def product_returns(spark: SparkSession, folder: str) -> DataFrame:
     return fulfilment.product_returns(raw.products, raw.orders, raw.items)
 
 
+def inventory_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock turnover per product and year, with the slowest products of each category."""
+    raw = RawTables(spark, folder)
+    return inventory.inventory_turnover(raw.table("stock_counts"), raw.products, raw.orders, raw.items)
+
+
+def monthly_revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue as first reported, and its restatement by late orders and lines."""
+    raw = RawTables(spark, folder)
+    return inventory.monthly_revenue_restatement(raw.orders, raw.items, raw.table("order_item_loads"))
+
+
+def raw_table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Volumes and distributions of every column of the four core extracts."""
+    return profile.profile_tables(_core_tables(RawTables(spark, folder)))
+
+
 # --- history ----------------------------------------------------------------
 
 def _continued(spark: SparkSession, folder: str, name: str, master: DataFrame, changes: DataFrame,

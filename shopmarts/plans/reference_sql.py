@@ -1023,3 +1023,50 @@ REFERENCE_SQL = {
     "fact_order_items_incremental": FACT_ORDER_ITEMS_INCREMENTAL,
     "check_incremental_parity": CHECK_INCREMENTAL_PARITY,
 }
+
+INVENTORY_TURNOVER = """
+WITH counted AS (
+  SELECT DISTINCT order_id, year(order_date) AS year FROM shop_orders
+  WHERE order_status IS NOT NULL AND order_status NOT IN ('cancelled', 'returned')),
+sold AS (
+  SELECT product_id, year, sum(quantity) AS sold
+  FROM (SELECT DISTINCT order_item_id, order_id, product_id, quantity FROM order_items) JOIN counted USING (order_id)
+  GROUP BY ALL),
+levels AS (
+  SELECT product_id, year(count_date) AS year, sum(units_on_hand) AS units, count(*) AS n
+  FROM (SELECT DISTINCT * FROM stock_counts) WHERE units_on_hand IS NOT NULL GROUP BY ALL),
+per AS (
+  SELECT l.product_id, l.year, p.category, p.unit_cost, coalesce(s.sold, 0)::BIGINT AS units_sold, units, n,
+    CASE WHEN units > 0 THEN round(coalesce(s.sold, 0) * n::DOUBLE / units, 4)::DECIMAL(18,4) END AS turnover
+  FROM levels l JOIN shop_products p USING (product_id) LEFT JOIN sold s USING (product_id, year)),
+cats AS (
+  SELECT year, category, sum(units_sold * unit_cost::DOUBLE) AS cost, sum(units::DOUBLE / n * unit_cost::DOUBLE) AS held
+  FROM per GROUP BY ALL)
+SELECT product_id, year::INT AS year, category, units_sold, round(units::DOUBLE / n, 6)::DECIMAL(18,6) AS average_stock,
+  turnover, CASE WHEN held > 0 THEN cost / held END AS category_turnover,
+  CASE WHEN turnover IS NOT NULL THEN dense_rank() OVER (
+    PARTITION BY year, category ORDER BY turnover NULLS LAST) END::INT AS slow_rank
+FROM per JOIN cats USING (year, category)"""
+
+MONTHLY_REVENUE_RESTATEMENT = """
+WITH counted AS (
+  SELECT DISTINCT order_id, order_date, created_at,
+    date_trunc('month', order_date) + INTERVAL 1 MONTH + INTERVAL 1 DAY AS closes
+  FROM shop_orders WHERE order_status IS NOT NULL AND order_status NOT IN ('cancelled', 'returned')),
+lines AS (
+  SELECT c.*, i.line_total, coalesce(created_at < closes AND loaded_at < closes, false) AS known
+  FROM (SELECT DISTINCT order_item_id, order_id, line_total FROM order_items) i
+  JOIN counted c USING (order_id) LEFT JOIN order_item_loads USING (order_item_id)),
+months AS (
+  SELECT date_trunc('month', order_date)::DATE AS month_start_date,
+    coalesce(sum(line_total) FILTER (known), 0)::DECIMAL(18,2) AS revenue_at_close,
+    count(DISTINCT order_id) FILTER (NOT known) AS late_orders, count(*) FILTER (NOT known) AS late_lines,
+    coalesce(sum(line_total) FILTER (NOT known), 0)::DECIMAL(18,2) AS late_revenue
+  FROM lines GROUP BY 1)
+SELECT *, (revenue_at_close + late_revenue)::DECIMAL(18,2) AS restated_revenue,
+  CASE WHEN revenue_at_close > 0 THEN round(100 * late_revenue::DOUBLE / revenue_at_close::DOUBLE, 2)::DECIMAL(18,2)
+  END AS restatement_pct
+FROM months"""
+
+REFERENCE_SQL |= {"inventory_turnover": INVENTORY_TURNOVER,
+                  "monthly_revenue_restatement": MONTHLY_REVENUE_RESTATEMENT}
