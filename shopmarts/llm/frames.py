@@ -8,7 +8,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -112,22 +112,3 @@ def hash_share(*columns: Column | str) -> Column:
 
 def shuffle_parts(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def with_position(df: DataFrame, order: Sequence[Column], name: str, step: str) -> DataFrame:
-    """Store ``df`` in the global ``order`` and number its rows from 0 without gaps.
-
-    Rows are dealt out by ranges of the order (equal leading values may be
-    split, so give it a unique last column) and counted within each range;
-    only one count per range is gathered to find where each one starts.
-    """
-    mark = F.monotonically_increasing_id()
-    laid = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
-                  .withColumn("_mark", mark), step)
-    part = F.shiftright("_mark", 33)
-    counts = laid.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    return (laid.withColumn("_part", part).join(F.broadcast(starts), "_part")
-            .withColumn(name, F.col("_start") + F.col("_mark").bitwiseAND((1 << 33) - 1))
-            .drop("_part", "_start", "_mark"))

@@ -9,7 +9,6 @@ table entries.  The language with the shortest code wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ from shopmarts.llm.frames import hash_share, map_batches, map_rows, pieces
 UNKNOWN = "und"
 #: Labelled documents drawn per language for training; the choice depends on doc_id alone.
 TRAINING_DOCS = 3000
-LETTER = re.compile(r"[^\W\d_]")
 BLANK = 32
 WINDOW = 1 << 19
 
@@ -184,7 +182,7 @@ def identify_language(docs: DataFrame, model: ContextTrees, keep: list[str] | No
         bits = trees.code_lengths(texts)
         best = bits.argmin(1)
         odds = np.exp2(bits.min(1, keepdims=True) - bits).sum(1)
-        real = [bool(t) and LETTER.search(t) is not None for t in texts]
+        real = [any(map(str.isalpha, t or "")) for t in texts]
         return ([trees.languages[b] if r else UNKNOWN for b, r in zip(best, real)],
                 [float(1 / o) if r else 0.0 for o, r in zip(odds, real)])
 

@@ -29,9 +29,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmarts.llm.components import connected_components
 from shopmarts.llm.frames import map_rows, stored
 from shopmarts.llm.words import SPACES, mixed, run_hashes, word_hashes
+from shopmarts.operators.graph import connected_components
 
 FRAGMENTS = 4
 #: 64-bit numbers in a set's sketch.
@@ -231,7 +231,7 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     whole = stored(whole_sets(docs.select("doc_id", "text").join(asked, "doc_id", "left_semi"),
                               words_each), "ngram-whole")
     sketches = whole.select("owner", "sketch").dropDuplicates(["owner"])
-    links, rounds, tried, pivots = None, 0, 0, FIRST_PIVOTS
+    labels, rounds, tried, pivots = None, 0, 0, FIRST_PIVOTS
     active = members.withColumn("label", F.col("owner"))
     while True:
         if rounds < STAR_ROUNDS:
@@ -241,8 +241,8 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
             tried, pivots = pivots, pivots * MORE_PIVOTS
         rounds += 1
         fresh = stored(linked(pairs, whole, percent), "ngram-links")
-        links = fresh if links is None else links.union(fresh)
-        labels = connected_components(links)
+        # Earlier links count as far as they connected something.
+        labels = connected_components(fresh if labels is None else fresh.union(labels))
         active = members.where(F.col("members") > tried).join(
             labels.withColumnRenamed("node", "owner"), "owner", "left") \
             .withColumn("label", F.coalesce("label", "owner"))

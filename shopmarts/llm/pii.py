@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -227,8 +228,16 @@ def examples_of(text: str) -> list[tuple[str, set[tuple[int, int, int]]]]:
     return out
 
 
+#: Bound on the different stretches of text that the model learns from, per sampled document.
+STRETCHES_PER_DOC = 20
+
+
 def train_span_model(docs: DataFrame, sample_docs: int = TRAINING_DOCS) -> SpanModel:
-    """Train on about ``sample_docs`` documents that hold a digit or an @."""
+    """Train on about ``sample_docs`` documents that hold a digit or an @.
+
+    At most ``STRETCHES_PER_DOC`` different stretches per sampled document are
+    used, drawn by hash, so that every kind keeps its share.
+    """
     docs = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
     count = docs.count()
     share = sample_docs / max(count, 1)
@@ -236,8 +245,9 @@ def train_span_model(docs: DataFrame, sample_docs: int = TRAINING_DOCS) -> SpanM
                     lambda texts: [["\x00".join(t[a:b] for a, b in stretches(t) if b - a <= 400)
                                     for t in texts]], ["doc_id"])
     model = SpanModel()
-    texts = sorted({s for r in rows.orderBy("doc_id").collect() for s in r.found.split("\x00") if s})
-    model.learn([e for t in texts[:20 * sample_docs] for e in examples_of(t)])
+    texts = {s for r in rows.collect() for s in r.found.split("\x00") if s}
+    drawn = sorted(texts, key=lambda t: crc32(t.encode()))[:STRETCHES_PER_DOC * sample_docs]
+    model.learn([e for t in drawn for e in examples_of(t)])
     model.weights = [dict(w) for w in model.weights]
     return model
 

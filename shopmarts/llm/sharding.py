@@ -12,16 +12,18 @@ linked documents than fit.
 from __future__ import annotations
 
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmarts.llm.frames import hash_share, stored, with_position
+from shopmarts.llm.frames import hash_share, stored
+from shopmarts.operators.ordered import with_position
 
 ROUNDS = 4
 #: How far a shard may exceed the mean while documents move; filling the gaps evens that out.
 SLACK = 0.25
-#: A key with more documents than this share of a shard is treated as several keys.
+#: Keys with more documents than this share of a shard are placed first, the largest ones foremost.
 KEY_SHARE = 0.25
 
 
@@ -46,17 +48,38 @@ def majority(state: DataFrame, turn: int) -> DataFrame:
             .select("link", F.col("m.shard").alias("to"), "size"))
 
 
+def place_large(links: DataFrame, total: int, shards: int) -> list[tuple[int, int, int]]:
+    """``key``, ``part`` and shard of the largest keys, each in the emptiest shard.
+
+    Only a key that exceeds a whole shard has several parts.  There are at most
+    ``shards / KEY_SHARE`` such keys, whatever the number of documents.
+    """
+    even, held, placed = total / shards, [0.0] * shards, []
+    for key, n in sorted(links.where(F.col("n") > KEY_SHARE * even).select("key", "n").collect(),
+                         key=lambda r: (-r.n, r.key)):
+        parts = ceil(n / even)
+        for part in range(parts):
+            shard = held.index(min(held))
+            held[shard] += n / parts
+            placed.append((key, part, shard))
+    return placed
+
+
 def propagate(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
     """``row``, ``doc_id``, ``link``, its ``size`` and ``shard`` for documents with ``doc_id`` and ``key``."""
     total = docs.count()
     start = F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(shards)).cast("int")
     links = docs.where("key is not null").groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    parts = F.ceil(F.col("n") / max(1.0, KEY_SHARE * total / shards))
-    split = F.when(parts > 1, F.pmod(F.xxhash64("doc_id"), parts)).otherwise(0)
-    state = stored(docs.join(links, "key", "left").select(
-        "row", "doc_id", F.when(F.col("n").isNotNull(), F.xxhash64("key", split))
+    links = stored(links, "shard-links")
+    large = docs.sparkSession.createDataFrame(
+        place_large(links, total, shards), f"key {docs.schema['key'].dataType.simpleString()}, part long, large int")
+    parts = F.ceil(F.col("n") / max(1.0, total / shards))
+    split = F.when(parts > 1, F.pmod(F.xxhash64("doc_id"), parts)).otherwise(0).cast("long")
+    linked = docs.join(links, "key", "left").withColumn("part", split).join(F.broadcast(large), ["key", "part"], "left")
+    state = stored(linked.select(
+        "row", "doc_id", F.when(F.col("n").isNotNull(), F.xxhash64("key", "part"))
         .otherwise(F.xxhash64("doc_id")).alias("link"),
-        start.alias("shard")), "shards")
+        F.coalesce("large", start).alias("shard")), "shards")
     room = (1 + SLACK) * total / shards
     for turn in range(rounds):
         asked = stored(state.join(majority(state, turn), "link", "left").select(

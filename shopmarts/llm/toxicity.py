@@ -68,9 +68,11 @@ def segments(places: list[int], weights: list[float]) -> list[tuple[int, int, fl
     """All maximal-scoring passages, given the weighed words' places; others cost ``COST`` each.
 
     Every candidate keeps the running total before and after it.  A new one is
-    joined to the last candidate that began lower than it ends, if that one ended lower.
+    joined to the last candidate that began lower, if that one ended lower than
+    it.  Each candidate also keeps the place of the last one that began lower, so
+    the search skips all others and the scan takes linear time.
     """
-    kept: list[tuple[int, int, float, float]] = []
+    kept: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, 0
     for place, weight in zip(places, weights):
         total -= COST * (place - last)
@@ -78,17 +80,17 @@ def segments(places: list[int], weights: list[float]) -> list[tuple[int, int, fl
         left, total = total, total + weight
         if weight <= 0:
             continue
-        first, right = place, total
-        while kept:
-            k = len(kept) - 1
+        first, right, k = place, total, len(kept) - 1
+        while True:
             while k >= 0 and kept[k][2] >= left:
-                k -= 1
+                k = kept[k][4]
             if k < 0 or kept[k][3] >= right:
                 break
-            first, left = kept[k][0], kept[k][2]
+            first, _, left, _, lower = kept[k]
             del kept[k:]
-        kept.append((first, place + 1, left, right))
-    return [(a, b, right - left) for a, b, left, right in kept]
+            k = lower
+        kept.append((first, place + 1, left, right, k))
+    return [(a, b, right - left) for a, b, left, right, _ in kept]
 
 
 def decay_of(weights: np.ndarray, rates: np.ndarray) -> float:
