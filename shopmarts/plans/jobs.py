@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopmarts.functions import counted_order, money, month_start
 from shopmarts.operators import (
+    attribution,
     forecast,
     fulfilment,
     history,
@@ -26,18 +27,30 @@ from shopmarts.operators import (
     profile,
     quality,
     quality_report,
+    quarantine,
+    reorder,
     reports,
+    repurchase,
     rfm,
+    sales_analysis,
     staging,
     star,
 )
 from shopmarts.plans import build, checks
 from shopmarts.plans.warehouse import Warehouse
-from shopmarts.settings import AS_OF, CAMPAIGN_CHANNELS, CUSTOMER_SEGMENTS, ORDER_STATUSES
+from shopmarts.settings import (
+    AS_OF,
+    CALENDAR_END,
+    CALENDAR_START,
+    CAMPAIGN_CHANNELS,
+    CUSTOMER_SEGMENTS,
+    ORDER_STATUSES,
+    PLANNING_DATE,
+)
 from shopmarts.sources.published import Build, PublishedTables, publish_tables, warehouse_root
 from shopmarts.sources.raw import RawTables
 from shopmarts.sources.schemas import ROW_KEYS
-from shopmarts.sources.sinks import run_folder, table_sink
+from shopmarts.sources.sinks import run_folder, stored_step, table_sink
 
 CUSTOMER_MART_COLUMNS = [
     "customer_id", "customer_name", "email", "customer_segment", "signup_date", "total_orders",
@@ -508,6 +521,101 @@ def product_cost_at_sale(spark: SparkSession, folder: str) -> DataFrame:
         .alias("line_profit_at_sale"))
 
 
+# --- planning and analysis --------------------------------------------------
+
+def multi_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign revenue if the first, the last or all touches before an order earn the credit."""
+    return attribution.multi_touch_attribution(Warehouse(spark, folder).fact_orders)
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, buyers, units and revenue by every subset of month, category, segment and channel."""
+    raw = RawTables(spark, folder)
+    return sales_analysis.sales_cube(raw.orders, raw.items, raw.products, raw.customers, raw.campaigns)
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly revenue change per category by assortment, volume, mix and price."""
+    raw = RawTables(spark, folder)
+    return sales_analysis.revenue_change_drivers(raw.orders, raw.items, raw.products)
+
+
+def repurchase_scores(spark: SparkSession, folder: str, as_of: dt.date = PLANNING_DATE) -> DataFrame:
+    """How likely each customer is to order again within 90 days of ``as_of``.
+
+    Trains on cut-off dates half a year and more before ``as_of``.  Publishes the
+    model as ``repurchase_model`` and, as ``repurchase_model_quality``, how well it
+    ranks customers in the latest complete period, which it did not learn from.
+    """
+    raw = RawTables(spark, folder)
+    headers = raw.orders.filter(counted_order()).select("order_id", "customer_id", "order_date", "created_at")
+    known = headers.filter((F.col("order_date") < F.lit(as_of)) & (F.col("created_at") < F.lit(as_of).cast("timestamp_ntz")))
+    periods = [as_of - dt.timedelta(days=repurchase.HORIZON_DAYS * k) for k in range(6)]
+    examples = repurchase.customers_at(staging.distinct_orders(known).join(
+        raw.customers.select("customer_id"), "customer_id", "left_semi"), periods)
+    examples = stored_step(examples, "repurchase_examples")
+    run = Build(spark, warehouse_root(spark, folder), keep=True)
+    model = run.write("repurchase_model", repurchase.train_repurchase_model(
+        examples.filter(F.col("cut") < F.lit(periods[1]))))
+    score = repurchase.repurchase_score(model)
+    test = examples.filter(F.col("cut") == F.lit(periods[1])).withColumn("score", score)
+    run.write("repurchase_model_quality", spark.createDataFrame(
+        [(periods[1], repurchase.ranking_quality(test, "score"), repurchase.ranking_quality(test, "order_count"))],
+        "tested_from date, quality double, quality_of_order_count double"))
+    run.publish()
+    return examples.filter(F.col("cut") == F.lit(as_of)).select("customer_id", score.alias("score"))
+
+
+def reorder_plan(spark: SparkSession, folder: str, as_of: dt.date = PLANNING_DATE) -> DataFrame:
+    """Units of each active product to reorder for the 90 days from ``as_of`` on.
+
+    The forecast is fitted to the same season a year ago and to the spring before
+    ``as_of``; its error in the latest complete period, next to that of the plain
+    yearly pace, is published as ``reorder_forecast_quality``.
+    """
+    raw = RawTables(spark, folder)
+    headers = raw.orders.filter(counted_order() & (F.col("order_date") < F.lit(as_of))
+                                & (F.col("created_at") < F.lit(as_of).cast("timestamp_ntz")))
+    lines = (staging.distinct_items(raw.items.select("order_item_id", "order_id", "product_id", "quantity"))
+             .join(staging.distinct_orders(headers.select("order_id", "order_date", "created_at")), "order_id"))
+    latest, *earlier = [as_of - dt.timedelta(days=d) for d in (reorder.HORIZON_DAYS, 2 * reorder.HORIZON_DAYS, 365)]
+    demand = stored_step(reorder.demand_at(lines, raw.products.filter("is_active"), [as_of, latest, *earlier]),
+                         "product_demand")
+    choice = reorder.best_choice(demand.filter(F.col("cut").isin(*earlier)))
+    publish_tables(spark, warehouse_root(spark, folder), {"reorder_forecast_quality": demand.filter(
+        F.col("cut") == F.lit(latest)).agg(
+            F.lit(latest).alias("tested_from"), F.lit(choice[0]).alias("trust_in_latest_pace"),
+            F.lit(choice[1]).alias("factor"), reorder.total_error(*choice).alias("total_error"),
+            reorder.total_error(0.0, 1.0).alias("total_error_of_yearly_pace"))})
+    return reorder.reorder_plan(demand.filter(F.col("cut") == F.lit(as_of)), raw.table("stock_counts"), as_of, choice)
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw rows held back from the warehouse and the rules they break.
+
+    Publishes ``accepted_<table>`` and ``held_back_<table>`` (all columns and the
+    broken rules) for customers, products, orders and lines, and both facts built
+    from accepted rows only, as ``accepted_fact_orders`` and ``accepted_fact_order_items``.
+    """
+    raw = RawTables(spark, folder)
+    run = Build(spark, warehouse_root(spark, folder), keep=True)
+    accepted, reasons = {}, []
+    for name in ("shop_customers", "shop_products", "shop_orders", "order_items"):
+        key = ROW_KEYS[name]
+        judged = stored_step(quarantine.with_broken_rules(
+            raw.table(name), key, quarantine.quarantine_rules(name, key), accepted), "judged_rows")
+        accepted[name] = run.write(f"accepted_{name}", judged.filter(F.size("broken_rules") == 0).drop("broken_rules"))
+        held_back = run.write(f"held_back_{name}", judged.filter(F.size("broken_rules") > 0))
+        reasons.append(held_back.select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"),
+                                        F.inline("broken_rules")))
+    customers, products, orders, items = accepted.values()
+    facts = star.fact_orders(staging.staged_orders(orders, items), customers, CALENDAR_START, CALENDAR_END)
+    run.write("accepted_fact_orders", build.by_date(facts.select(*build.FACT_ORDER_COLUMNS)))
+    run.write("accepted_fact_order_items", build.by_date(star.fact_line_rows(items, orders, products, None)))
+    run.publish()
+    return quality_report._union(reasons)
+
+
 # --- checks -----------------------------------------------------------------
 
 def _core_tables(raw: RawTables) -> dict[str, DataFrame]:

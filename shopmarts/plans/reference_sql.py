@@ -1070,3 +1070,101 @@ FROM months"""
 
 REFERENCE_SQL |= {"inventory_turnover": INVENTORY_TURNOVER,
                   "monthly_revenue_restatement": MONTHLY_REVENUE_RESTATEMENT}
+
+MULTI_TOUCH_ATTRIBUTION = """
+WITH facts AS (
+  SELECT o.order_id, o.customer_id, o.order_date, o.campaign_id, coalesce(l.total, o.order_total) AS value
+  FROM (SELECT DISTINCT order_id, customer_id, order_date, campaign_id, order_total FROM shop_orders) o
+  LEFT JOIN (SELECT order_id, sum(line_total) AS total
+             FROM (SELECT DISTINCT order_item_id, order_id, line_total FROM order_items) GROUP BY 1) l USING (order_id)
+  WHERE customer_id IN (SELECT customer_id FROM shop_customers)
+    AND order_date >= DATE '2022-01-01' AND order_date < DATE '2025-01-01'),
+pairs AS (
+  SELECT f.order_id, f.value, t.campaign_id, count(t.order_id) OVER (PARTITION BY f.order_id) AS n,
+    row_number() OVER (PARTITION BY f.order_id ORDER BY t.order_date, t.campaign_id) AS from_first,
+    row_number() OVER (PARTITION BY f.order_id ORDER BY t.order_date DESC, t.campaign_id) AS from_last
+  FROM facts f LEFT JOIN (SELECT * FROM facts WHERE campaign_id IS NOT NULL) t
+    ON t.customer_id = f.customer_id AND t.order_date <= f.order_date)
+SELECT campaign_id, count(DISTINCT order_id) AS orders,
+  coalesce(sum(value) FILTER (from_first = 1), 0)::DECIMAL(18,2) AS first_touch_revenue,
+  coalesce(sum(value) FILTER (from_last = 1), 0)::DECIMAL(18,2) AS last_touch_revenue,
+  sum(value::DOUBLE / greatest(n, 1)) AS shared_revenue
+FROM pairs GROUP BY 1"""
+
+SALES_CUBE = """
+WITH lines AS (
+  SELECT date_trunc('month', o.order_date)::DATE AS month_start_date, p.category, c.segment, m.channel,
+    o.order_id, o.customer_id, i.quantity, i.line_total
+  FROM (SELECT DISTINCT order_item_id, order_id, product_id, quantity, line_total FROM order_items) i
+  JOIN (SELECT DISTINCT order_id, customer_id, order_date, campaign_id FROM shop_orders
+        WHERE order_status IS NOT NULL AND order_status NOT IN ('cancelled', 'returned')) o USING (order_id)
+  LEFT JOIN shop_products p USING (product_id) LEFT JOIN shop_customers c ON c.customer_id = o.customer_id
+  LEFT JOIN campaign_metadata m ON m.campaign_id = o.campaign_id)
+SELECT concat_ws(',', CASE WHEN grouping(month_start_date) = 0 THEN 'month_start_date' END,
+    CASE WHEN grouping(category) = 0 THEN 'category' END, CASE WHEN grouping(segment) = 0 THEN 'segment' END,
+    CASE WHEN grouping(channel) = 0 THEN 'channel' END) AS grouped_by,
+  month_start_date, category, segment, channel, count(DISTINCT order_id) AS orders,
+  count(DISTINCT customer_id) AS customers, sum(quantity)::BIGINT AS units, sum(line_total)::DECIMAL(18,2) AS revenue
+FROM lines GROUP BY CUBE (month_start_date, category, segment, channel) HAVING count(*) > 0"""
+
+REVENUE_CHANGE_DRIVERS = """
+WITH sold AS (
+  SELECT category, product_id, year(order_date) AS y, sum(quantity)::BIGINT AS u, sum(line_total) AS r
+  FROM (SELECT DISTINCT order_item_id, order_id, product_id, quantity, line_total FROM order_items)
+  JOIN (SELECT DISTINCT order_id, order_date FROM shop_orders
+        WHERE order_status IS NOT NULL AND order_status NOT IN ('cancelled', 'returned')) USING (order_id)
+  JOIN shop_products USING (product_id) GROUP BY ALL),
+years AS (SELECT unnest([2023, 2024]) AS year),
+per AS (
+  SELECT year, category, product_id, coalesce(sum(u) FILTER (y = year), 0) AS u1,
+    coalesce(sum(u) FILTER (y = year - 1), 0) AS u0, coalesce(sum(r) FILTER (y = year), 0) AS r1,
+    coalesce(sum(r) FILTER (y = year - 1), 0) AS r0
+  FROM sold JOIN years ON y IN (year, year - 1) GROUP BY ALL),
+same AS (
+  SELECT year, category, sum(round(r0::DOUBLE * (u1 - u0)::DOUBLE / u0::DOUBLE, 2)::DECIMAL(18,2)) AS quantity,
+    round(sum(r0)::DOUBLE * sum(u1 - u0)::DOUBLE / sum(u0)::DOUBLE, 2)::DECIMAL(18,2) AS volume, sum(r1 - r0) AS change
+  FROM per WHERE u1 > 0 AND u0 > 0 GROUP BY ALL),
+totals AS (SELECT year, category, sum(r1) AS r1, sum(r0) AS r0 FROM per GROUP BY ALL)
+SELECT year::INT AS year, category, r1::DECIMAL(18,2) AS revenue, r0::DECIMAL(18,2) AS previous_revenue,
+  (r1 - r0 - coalesce(change, 0))::DECIMAL(18,2) AS assortment_effect, coalesce(volume, 0)::DECIMAL(18,2) AS volume_effect,
+  coalesce(quantity - volume, 0)::DECIMAL(18,2) AS mix_effect, coalesce(change - quantity, 0)::DECIMAL(18,2) AS price_effect
+FROM totals LEFT JOIN same USING (year, category)"""
+
+REFERENCE_SQL |= {"multi_touch_attribution": MULTI_TOUCH_ATTRIBUTION, "sales_cube": SALES_CUBE,
+                  "revenue_change_drivers": REVENUE_CHANGE_DRIVERS}
+
+QUARANTINE_BAD_ROWS = """
+WITH customers AS (
+  SELECT 'shop_customers' AS t, customer_id AS id, unnest([
+    CASE WHEN email IS NULL THEN 'email.not_null' END,
+    CASE WHEN segment NOT IN ('new', 'active', 'at-risk', 'dormant', 'vip') THEN 'segment.accepted_values' END]) AS rule
+  FROM shop_customers),
+products AS (
+  SELECT 'shop_products', product_id, unnest([
+    CASE WHEN unit_cost < 0 THEN 'unit_cost.expression' END,
+    CASE WHEN sku IN (SELECT sku FROM shop_products GROUP BY 1 HAVING count(DISTINCT product_id) > 1)
+      THEN 'sku.unique' END]) AS rule
+  FROM shop_products),
+orders AS (
+  SELECT 'shop_orders', order_id, unnest([
+    CASE WHEN order_status IS NULL THEN 'order_status.not_null' END,
+    CASE WHEN order_status NOT IN ('pending', 'processing', 'shipped', 'delivered', 'cancelled', 'returned')
+      THEN 'order_status.accepted_values' END,
+    CASE WHEN order_total < 0 THEN 'order_total.expression' END,
+    CASE WHEN customer_id NOT IN (SELECT customer_id FROM shop_customers)
+      OR customer_id IN (SELECT id FROM customers WHERE rule IS NOT NULL) THEN 'customer_id.relationships' END]) AS rule
+  FROM shop_orders),
+items AS (
+  SELECT 'order_items', order_item_id, unnest([
+    CASE WHEN discount IS NULL THEN 'discount.not_null' END, CASE WHEN discount < 0 THEN 'discount.expression' END,
+    CASE WHEN quantity <= 0 THEN 'quantity.expression' END, CASE WHEN unit_price < 0 THEN 'unit_price.expression' END,
+    CASE WHEN line_total < 0 THEN 'line_total.expression' END,
+    CASE WHEN order_id NOT IN (SELECT order_id FROM shop_orders)
+      OR order_id IN (SELECT order_id FROM orders WHERE rule IS NOT NULL) THEN 'order_id.relationships' END,
+    CASE WHEN product_id NOT IN (SELECT product_id FROM shop_products)
+      OR product_id IN (SELECT product_id FROM products WHERE rule IS NOT NULL) THEN 'product_id.relationships' END]) AS rule
+  FROM order_items)
+SELECT DISTINCT t AS table_name, id AS row_id, split_part(rule, '.', 1) AS column_name, split_part(rule, '.', 2) AS test_name
+FROM (FROM customers UNION ALL FROM products UNION ALL FROM orders UNION ALL FROM items) WHERE rule IS NOT NULL"""
+
+REFERENCE_SQL |= {"quarantine_bad_rows": QUARANTINE_BAD_ROWS}

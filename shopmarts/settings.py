@@ -9,6 +9,9 @@ import datetime as dt
 # future-dated checks.
 AS_OF = dt.date(2025, 1, 1)
 
+# Day from which demand and repurchases are predicted; later orders are unknown.
+PLANNING_DATE = dt.date(2024, 10, 1)
+
 # Half-open reporting calendar [start, end).
 CALENDAR_START = dt.date(2022, 1, 1)
 CALENDAR_END = dt.date(2025, 1, 1)
