@@ -3,12 +3,14 @@
 Each of many hash functions picks the smallest few of a text's word pairs
 (numbered by occurrence, so that repeats count), keeps them in the order of the
 text and hashes that tuple.  Two texts agree in a place when they have the same
-pairs in the same order, so moved text counts as changed.
+pairs in the same order, so moved text counts as changed.  In writing without
+blanks, characters take the place of words.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +24,8 @@ from shopmarts.llm.words import SPACES, mixed, run_hashes, word_hashes
 PLACES, PICKED, GRAM = 64, 2, 2
 SEEDS = mixed(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
 CELLS = 1 << 20
+#: A run without blanks longer than words are; its characters are compared instead.
+UNSPACED = re.compile(r"(?<!\S)\S{33,}")
 
 
 def numbered(grams: np.ndarray) -> np.ndarray:
@@ -57,6 +61,7 @@ def signature(words: np.ndarray) -> np.ndarray:
 
 
 def signatures(texts: list[str | None]) -> list[np.ndarray]:
+    texts = [UNSPACED.sub(lambda run: " ".join(run[0]), t or "") for t in texts]
     words, cuts = word_hashes(texts, SPACES)
     return [signature(words[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
 

@@ -77,8 +77,8 @@ class ContextTrees:
     node_of: np.ndarray
     bits: np.ndarray
 
-    def code_lengths(self, texts: list[str | None]) -> np.ndarray:
-        """Bits per text and language."""
+    def code_lengths(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Bits per text and language, and the number of letters that they pay for."""
         data, starts = folded(texts)
         s = self.symbols[data].astype(np.int32)
         total = np.zeros((len(texts), len(self.languages)))
@@ -93,7 +93,7 @@ class ContextTrees:
             docs = np.flatnonzero((starts[:-1] < last) & (starts[1:] > first))
             total[docs] += np.add.reduceat(price, np.maximum(starts[docs] - first, 0), axis=0,
                                            dtype=np.float64)
-        return total
+        return total, np.diff(starts) - 3
 
 
 def predict(lower: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -173,20 +173,23 @@ def identify_language(docs: DataFrame, model: ContextTrees, keep: list[str] | No
     """Add ``lang_pred`` and ``score`` (its share of the probability) from the whole ``text``.
 
     A null text, or one without a letter, is ``und`` with score 0.  Equal
-    prices go to the language first in the alphabet.
+    prices go to the language first in the alphabet.  ``foreign_bits`` says
+    how much more the text costs in that language than by an even guess among
+    all letters: clearly above 0, it is in none of the languages.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(texts):
         trees = shared.value
-        bits = trees.code_lengths(texts)
+        bits, letters = trees.code_lengths(texts)
         best = bits.argmin(1)
         odds = np.exp2(bits.min(1, keepdims=True) - bits).sum(1)
         real = [any(map(str.isalpha, t or "")) for t in texts]
         return ([trees.languages[b] if r else UNKNOWN for b, r in zip(best, real)],
-                [float(1 / o) if r else 0.0 for o, r in zip(odds, real)])
+                [float(1 / o) if r else 0.0 for o, r in zip(odds, real)], bits.min(1) - letters * np.log2(trees.size))
 
-    return map_rows(docs, ["text"], {"lang_pred": "string", "score": "double"}, compute, keep)
+    fields = {"lang_pred": "string", "score": "double", "foreign_bits": "double"}
+    return map_rows(docs, ["text"], fields, compute, keep)
 
 
 def fold_of(key: Column, folds: int) -> Column:

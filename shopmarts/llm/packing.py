@@ -25,7 +25,6 @@ from shopmarts.llm.tokens import encoder, read_tokenizer
 
 LENGTH = 1024
 SHARD_DOCS = 2048
-QUERY_TERMS = 16
 K1, B = 1.2, 0.75
 PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
          "sequence_id long, offset long, ids binary")
@@ -79,8 +78,7 @@ class Shard:
         weight = (idf[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths))).astype(np.float32)
         doc = np.repeat(np.arange(len(rests), dtype=np.int32), sizes)
         ends = np.cumsum([0, *sizes])
-        self.queries = [terms[a:b][np.argsort(-weight[a:b], kind="stable")[:QUERY_TERMS]]
-                        for a, b in zip(ends[:-1], ends[1:])]
+        self.queries = [terms[a:b] for a, b in zip(ends[:-1], ends[1:])]
         order = np.argsort(terms, kind="stable")
         self.docs, self.weights = doc[order], weight[order]
         self.first = np.searchsorted(terms[order], np.arange(len(idf) + 1))
@@ -88,7 +86,7 @@ class Shard:
         self.next = 0
 
     def neighbours(self, query: np.ndarray) -> np.ndarray:
-        """Unused rests that share a query term, the best first."""
+        """Unused rests that share any of the query's terms, the best first."""
         spans = [slice(self.first[t], self.first[t + 1]) for t in query]
         score = np.bincount(np.concatenate([self.docs[s] for s in spans]),
                             np.concatenate([self.weights[s] for s in spans]), len(self.free))
