@@ -1121,8 +1121,10 @@ per AS (
     coalesce(sum(r) FILTER (y = year - 1), 0) AS r0
   FROM sold JOIN years ON y IN (year, year - 1) GROUP BY ALL),
 same AS (
-  SELECT year, category, sum(round(r0::DOUBLE * (u1 - u0)::DOUBLE / u0::DOUBLE, 2)::DECIMAL(18,2)) AS quantity,
-    round(sum(r0)::DOUBLE * sum(u1 - u0)::DOUBLE / sum(u0)::DOUBLE, 2)::DECIMAL(18,2) AS volume, sum(r1 - r0) AS change
+  SELECT year, category, sum((sign(((r0) * 100)::HUGEINT * (u1 - u0)::HUGEINT)
+      * ((2 * abs(((r0) * 100)::HUGEINT * (u1 - u0)::HUGEINT) + (u0)::HUGEINT) // (2 * (u0)::HUGEINT)))::DECIMAL(18,0) * 0.01) AS quantity,
+    ((sign(((sum(r0)) * 100)::HUGEINT * (sum(u1 - u0))::HUGEINT)
+      * ((2 * abs(((sum(r0)) * 100)::HUGEINT * (sum(u1 - u0))::HUGEINT) + (sum(u0))::HUGEINT) // (2 * (sum(u0))::HUGEINT)))::DECIMAL(18,0) * 0.01)::DECIMAL(18,2) AS volume, sum(r1 - r0) AS change
   FROM per WHERE u1 > 0 AND u0 > 0 GROUP BY ALL),
 totals AS (SELECT year, category, sum(r1) AS r1, sum(r0) AS r0 FROM per GROUP BY ALL)
 SELECT year::INT AS year, category, r1::DECIMAL(18,2) AS revenue, r0::DECIMAL(18,2) AS previous_revenue,
