@@ -7,6 +7,10 @@ reduced words themselves name the candidates, which are then compared letter by
 letter.  With few symbols a neighbourhood is small enough to be complete.  Most
 generated strings belong to no word; a bit map of fixed size, which holds the
 reduced words, drops them before anything is shuffled.
+
+Tables with a row per word are always joined by sorting both sides.  Their stored
+files are compressed many times over, so that Spark would take a large vocabulary
+for a small table and gather it in the driver's memory.
 """
 
 from __future__ import annotations
@@ -137,7 +141,7 @@ def near_words(words: DataFrame, symbols: int = SYMBOLS, bits: int = MAP_BITS) -
 
     asked = map_batches(keyed.select("word", "n"), run, "word string, n long, key long")
     others = keyed.select(F.col("word").alias("other"), F.col("n").alias("other_n"), "key")
-    return (asked.join(others, "key").where(F.levenshtein("word", "other", 1) == 1)
+    return (asked.join(others.hint("merge"), "key").where(F.levenshtein("word", "other", 1) == 1)
             .select("word", "n", "other", "other_n"))
 
 
@@ -146,7 +150,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     roots = forms.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         roots = stored(roots, "spelling-roots")
-        onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
+        onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next")).hint("merge")
         if roots.join(onward, "root", "left_semi").isEmpty():
             return roots
         roots = roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"))
@@ -165,11 +169,11 @@ def group_spellings(words: DataFrame, ratio: int = 2) -> DataFrame:
     best = F.min(F.struct((-F.col("other_n")).alias("less"), "other"))
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     usual = -F.col("best.less") >= ratio * F.col("n")
-    forms = stored(words.join(near, "word", "left").select(
+    forms = stored(words.join(near.hint("merge"), "word", "left").select(
         "word", F.when(usual, F.col("best.other")).alias("form"), "n",
         F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(usual, -F.col("best.less")).alias("form_n")), "spelling-forms")
-    return forms.join(last_forms(forms), "word", "left").select(
+    return forms.join(last_forms(forms).hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 

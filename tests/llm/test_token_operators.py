@@ -154,3 +154,10 @@ def test_spelling_groups_match_plain_search(spark):
     assert {tuple(r) for r in spelling.spelling_variants(docs).collect()} == expected
     assert ("zzzzz", "zzzzy", "zzzyy", 3, 1, 6) in expected
     assert spelling.spelling_variants(docs.where(F.lit(False))).count() == 0
+
+
+def test_tables_of_words_are_not_gathered(spark):
+    words = spark.createDataFrame([("spelling", 9), ("speling", 3), ("spellin", 2)], "word string, n long")
+    for joined in (spelling.near_words(words), spelling.group_spellings(words)):
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert {(r.word, r.root) for r in joined.collect()} == {(w, "spelling") for w in ("spelling", "speling", "spellin")}
