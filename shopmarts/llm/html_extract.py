@@ -17,7 +17,9 @@ import zlib
 from functools import lru_cache
 from hashlib import blake2b
 from html.parser import HTMLParser
+from math import isqrt
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,6 @@ TEMPLATE_SHARE = 0.4
 PROOF = 3
 #: Frames that the recursion into nested elements may use; memory ends before they do.
 DEEPEST = 10_000_000
-#: Siblings left to align, one page's times the other's, up to which the best alignment is searched.
-SEARCHED_PAIRS = 2_500
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rp rt s "
@@ -49,13 +49,16 @@ class Node:
     """An element: tag, names, and its child elements and texts in order.
 
     ``leads`` tells that the page's main element or title is inside, ``slot``
-    is the element's name in the host's template.
+    is the element's name in the host's template.  ``inner`` has the containers
+    inside, ``size`` counts them at all depths and the element itself, and
+    ``shape`` is equal for elements that are alike at all depths.
     """
 
-    __slots__ = ("kids", "leads", "names", "slot", "tag")
+    __slots__ = ("inner", "kids", "leads", "names", "shape", "size", "slot", "tag")
 
     def __init__(self, tag: str, names: str = ""):
         self.tag, self.names, self.kids, self.leads, self.slot = tag, names, [], False, None
+        self.inner, self.size, self.shape = [], 1, 0
 
     def elements(self) -> list[Node]:
         return [k for k in self.kids if isinstance(k, Node)]
@@ -116,6 +119,13 @@ def parse(html: str) -> Node:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    nodes = [builder.root]
+    for node in nodes:
+        node.inner = node.containers()
+        nodes += node.inner
+    for node in reversed(nodes):
+        node.size = 1 + sum([k.size for k in node.inner])
+        node.shape = hash((node.tag, node.names, *[k.shape for k in node.inner]))
     return builder.root
 
 
@@ -163,53 +173,91 @@ def blocks(root: Node, in_article: bool = False) -> list[tuple[int, str]]:
     return out
 
 
+def heaviest(weights: np.ndarray, rows: list[int], columns: np.ndarray) -> list[tuple[int, int]]:
+    """Places paired in order, so that the sum of ``weights[rows[i], columns[j]]`` is the highest possible.
+
+    The best sums are kept for some rows only and worked out again between
+    them on the way back, so that long lists need little memory.
+    """
+    def following(best: np.ndarray, i: int) -> np.ndarray:
+        further = best.copy()
+        np.maximum(best[1:], best[:-1] + weights[rows[i]][columns], out=further[1:])
+        return np.maximum.accumulate(further)
+
+    step = isqrt(len(rows)) + 1
+    best, kept = np.zeros(len(columns) + 1, np.int64), []
+    for i in range(len(rows)):
+        if i % step == 0:
+            kept.append(best)
+        best = following(best, i)
+    pairs, j = [], len(columns)
+    for start in reversed(range(0, len(rows), step)):
+        sums = [kept.pop()]
+        for i in range(start, min(start + step, len(rows))):
+            sums.append(following(sums[-1], i))
+        i = len(sums) - 1
+        while i and j:
+            if sums[i][j] == sums[i - 1][j]:
+                i -= 1
+            elif sums[i][j] == sums[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                pairs.append((start + i, j))
+    return pairs
+
+
 def alike(a: Node, b: Node) -> bool:
     return a.tag == b.tag and a.names == b.names
 
 
-def align(xs: list[Node], ys: list[Node]) -> list[tuple[Node, Node]]:
-    """The most elements of two lists of siblings that can be paired in order, with their descendants.
+def align(xs: list[Node], ys: list[Node], known: dict) -> list[tuple[int, int]]:
+    """Places of two lists of siblings, paired in order so that the most elements match, descendants included.
 
-    Equal beginnings and ends are paired at once.  Where very many siblings
-    remain, those alike are paired in turn.
+    Equal beginnings and ends are paired at once.  Siblings of equal shape are
+    compared once, however many there are.
     """
-    pairs: list[tuple[Node, Node]] = []
     a, n, m = 0, len(xs), len(ys)
     while a < n and a < m and alike(xs[a], ys[a]):
-        pairs += match(xs[a], ys[a])
         a += 1
+    pairs = [(k, k) for k in range(a)]
     while n > a and m > a and alike(xs[n - 1], ys[m - 1]):
         n, m = n - 1, m - 1
-        pairs += match(xs[n], ys[m])
-    xs, ys = xs[a:n], ys[a:m]
-    if len(xs) * len(ys) > SEARCHED_PAIRS:
-        at = 0
-        for x in xs:
-            found = next((k for k in range(at, min(at + 50, len(ys))) if alike(x, ys[k])), None)
-            if found is not None:
-                pairs += match(x, ys[found])
-                at = found + 1
+        pairs.append((n, m))
+    if n == a or m == a:
         return pairs
-    found = [[match(x, y) for y in ys] for x in xs]
-    best = [[0] * (len(ys) + 1) for _ in range(len(xs) + 1)]
-    for i, row in enumerate(found):
-        for j, matched in enumerate(row):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + len(matched))
-    i, j = len(xs), len(ys)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs += found[i][j]
-    return pairs
+    ones, others = {x.shape: x for x in xs[a:n]}, {y.shape: y for y in ys[a:m]}
+    weights = np.array([[matched(x, y, known) for y in others.values()] for x in ones.values()])
+    row, column = {s: k for k, s in enumerate(ones)}, {s: k for k, s in enumerate(others)}
+    found = heaviest(weights, [row[x.shape] for x in xs[a:n]], np.array([column[y.shape] for y in ys[a:m]]))
+    return pairs + [(a + i, a + j) for i, j in found]
+
+
+def matched(a: Node, b: Node, known: dict) -> int:
+    """How many elements of two trees can be paired; ``known`` keeps that and the children's pairs by shape."""
+    if not alike(a, b):
+        return 0
+    if a.shape == b.shape:
+        return a.size
+    key = a.shape, b.shape
+    if key not in known:
+        pairs, count = align(a.inner, b.inner, known), 1
+        for i, j in pairs:
+            count += matched(a.inner[i], b.inner[j], known)
+        known[key] = count, pairs
+    return known[key][0]
 
 
 def match(a: Node, b: Node) -> list[tuple[Node, Node]]:
     """Simple tree matching: the most elements that can be paired with order and ancestry kept."""
-    return [(a, b), *align(a.containers(), b.containers())] if alike(a, b) else []
+    known: dict = {}
+    pairs = [(a, b)] if matched(a, b, known) else []
+    for x, y in pairs:
+        if x.shape == y.shape:
+            pairs += zip(x.inner, y.inner)
+        else:
+            pairs += [(x.inner[i], y.inner[j]) for i, j in known[x.shape, y.shape][1]]
+    return pairs
 
 
 @lru_cache(maxsize=64)

@@ -289,6 +289,13 @@ def test_tree_matching_keeps_order():
     assert len(html_extract.match(a, b)) == 4
 
 
+@pytest.mark.parametrize("n", [2, 20, 700])
+def test_long_lists_are_matched_like_short_ones(n):
+    a, b = (html_extract.parse(h) for h in (
+        "<h2>x</h2>" + "<p>x</p>" * 3 * n, "<p>x</p>" * 2 * n + "<h2>x</h2>" + "<p>x</p>" * n + "<div>x</div>"))
+    assert len(html_extract.match(a, b)) == 1 + 3 * n
+
+
 def test_pages_keep_articles_that_odd_names_or_depth_surround(spark):
     bodies = {
         1: '<body class="single has-sidebar"><p>Story.</p><div class="left sidebar-box">x</div></body>',
