@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -16,15 +16,15 @@ from shopmarts.sources.sinks import stored_step
 DIMENSIONS = ["month_start_date", "category", "segment", "channel"]
 
 
-def _levels(df: DataFrame, free: Sequence[str]) -> Column:
-    """For each way to keep or drop the ``free`` dimensions: all dimensions, the dropped ones NULL."""
-    levels = []
-    for kept in product([True, False], repeat=len(free)):
-        dropped = {d for d, keep in zip(free, kept) if not keep}
-        levels.append(F.struct(
+def _levels(df: DataFrame, free: Sequence[str]) -> list[Callable[[Column], Column]]:
+    """For each way to keep or drop the ``free`` dimensions: a cell's dimensions, the dropped ones NULL."""
+
+    def level(dropped: set[str]) -> Callable[[Column], Column]:
+        return lambda cell: F.struct(
             F.lit(",".join(d for d in DIMENSIONS if d not in dropped)).alias("grouped_by"),
-            *[(F.lit(None).cast(df.schema[d].dataType) if d in dropped else F.col(d)).alias(d) for d in DIMENSIONS]))
-    return F.explode(F.array(*levels)).alias("level")
+            *[(F.lit(None).cast(df.schema[d].dataType) if d in dropped else cell[d]).alias(d) for d in DIMENSIONS])
+
+    return [level({d for d, keep in zip(free, kept) if not keep}) for kept in product([True, False], repeat=len(free))]
 
 
 def sales_cube(orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame,
@@ -56,10 +56,15 @@ def sales_cube(orders: DataFrame, items: DataFrame, products: DataFrame, custome
 
     by_category = F.col("level.grouped_by").contains("category")
     finest = cells.groupBy(*DIMENSIONS).agg(*[F.sum(c).alias(c) for c in ("orders", "whole_orders", "units", "revenue")])
-    sums = finest.select(_levels(finest, DIMENSIONS), "orders", "whole_orders", "units", "revenue").select(
+    levels = F.array(*[level(F.struct(*DIMENSIONS)) for level in _levels(finest, DIMENSIONS)])
+    sums = finest.select(F.explode(levels).alias("level"), "orders", "whole_orders", "units", "revenue").select(
         "level.*", F.when(by_category, F.col("orders")).otherwise(F.col("whole_orders")).alias("orders"),
         F.lit(0).cast("bigint").alias("customers"), "units", "revenue")
-    buyers = (cells.select("customer_id", _levels(cells, [d for d in DIMENSIONS if d != "segment"])).distinct()
+    # A customer's cells meet in one row, few however many orders they have, and only they are shuffled.
+    own = cells.groupBy("customer_id").agg(F.collect_list(F.struct(*DIMENSIONS)).alias("cells"))
+    seen = [F.array_distinct(F.transform("cells", level))
+            for level in _levels(cells, [d for d in DIMENSIONS if d != "segment"])]
+    buyers = (own.select(F.explode(F.array(*seen)).alias("seen")).select(F.explode("seen").alias("level"))
               .groupBy("level").agg(F.count(F.lit(1)).alias("customers")))
     without_segment = F.struct(
         F.array_join(F.array_remove(F.split("level.grouped_by", ","), "segment"), ",").alias("grouped_by"),
