@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmarts.functions import counted_order, money
-from shopmarts.operators.staging import distinct_orders, order_line_totals
+from shopmarts.operators.staging import distinct_items, distinct_orders, order_line_totals
 
 
 def _failed_rules(rules: Mapping[str, Column]) -> Column:
@@ -180,7 +180,7 @@ def check_business_rules(items: DataFrame, product_mart: DataFrame,
     Tied category ranks only warn, as dense ranks may tie legitimately.
     """
     gross = F.col("quantity") * F.col("unit_price")
-    line_rules = (items.dropDuplicates(["order_item_id"])
+    line_rules = (distinct_items(items.select("order_item_id", "quantity", "unit_price", "discount", "line_total"))
                   .agg(F.count_if(F.col("line_total") != gross - F.col("discount")).alias("a"),
                        F.count_if(F.col("discount") > gross).alias("b")))
     lines = line_rules.select(

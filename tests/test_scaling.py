@@ -16,5 +16,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_repeated_lines_are_compared_as_whole_rows(spark):
+    raw = RawTables(spark, data_dir("sf0.001"))
+    assert "first(" not in _plan(staging.stage_order_items(raw.items, raw.products))
+    assert "first(" not in _plan(jobs.product_sales_totals(spark, data_dir("sf0.001")))
+
+
 def test_cube_shuffles_cells_before_it_multiplies_them(spark):
     assert re.search(r"hashpartitioning\(customer_id#\d+L?, \d+\)", _plan(jobs.sales_cube(spark, data_dir("sf0.001"))))
