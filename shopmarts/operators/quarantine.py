@@ -22,7 +22,7 @@ def with_broken_rules(df: DataFrame, key: str, rules: Sequence[Rule],
     held-back parent has counts as missing.  A value that several rows share
     breaks the unique rule in all of them.
     """
-    df = df.dropDuplicates([key])
+    df = df.distinct()
     columns, checks = df.columns, []
     for i, rule in enumerate(rules):
         mark = f"_rule_{i}"

@@ -22,5 +22,10 @@ def test_repeated_lines_are_compared_as_whole_rows(spark):
     assert "first(" not in _plan(jobs.product_sales_totals(spark, data_dir("sf0.001")))
 
 
+def test_rows_are_judged_without_sorting_them_first(spark):
+    orders = RawTables(spark, data_dir("sf0.001")).orders
+    assert "SortAggregate" not in _plan(quarantine.with_broken_rules(orders, "order_id", [], {}))
+
+
 def test_cube_shuffles_cells_before_it_multiplies_them(spark):
     assert re.search(r"hashpartitioning\(customer_id#\d+L?, \d+\)", _plan(jobs.sales_cube(spark, data_dir("sf0.001"))))
