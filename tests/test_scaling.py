@@ -29,3 +29,8 @@ def test_rows_are_judged_without_sorting_them_first(spark):
 
 def test_cube_shuffles_cells_before_it_multiplies_them(spark):
     assert re.search(r"hashpartitioning\(customer_id#\d+L?, \d+\)", _plan(jobs.sales_cube(spark, data_dir("sf0.001"))))
+
+
+def test_stored_tables_are_well_compressed(spark):
+    files = table_sink(spark.range(9), run_folder(spark, "compressed")).inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
