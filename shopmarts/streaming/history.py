@@ -6,11 +6,12 @@ Each version is valid until the next accepted version of its key, so the
 history is the log plus each version's successor, and appending needs no rewrite
 of earlier versions.
 
-The newest accepted time of every key lives in the streaming state store
-(``transformWithStateInPandas``), seeded from the master extract, so each
-micro-batch touches only the state of the keys it carries instead of
-re-reading the log.  The per-key logic is a few lines of pandas over that
-key's rows of one micro-batch.
+Change rows no later than their key's row in the master extract are dropped by a
+join.  The newest accepted time of every changed key lives in the streaming state
+store (``transformWithStateInPandas``), so each micro-batch touches only the state
+of the keys it carries instead of re-reading the log, and keys that never change
+have none.  The per-key logic is a few lines of pandas over that key's rows of one
+micro-batch.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from shopmarts.operators.ordered import next_in_key
 from shopmarts.session import ROCKSDB_PROVIDER
 from shopmarts.streaming.partitions import start_with_state_partitions
+from shopmarts.streaming.static import prepared
 
 _NEWEST = StructType([StructField("micros", LongType())])
 
@@ -62,9 +64,6 @@ class NewestVersionFilter(StatefulProcessor):
             self.newest.update((int(micros.max()),))
             yield batch[self.columns]
 
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        self.newest.update((int(initialState["micros"].max()),))
-
     def close(self) -> None:
         pass
 
@@ -76,7 +75,7 @@ def start_history_stream(spark: SparkSession, base: DataFrame, changes: DataFram
     """Append the accepted versions of a change stream to the log at ``log_path``.
 
     ``base`` (static, the master extract) opens the first versions: they are
-    written once to ``log_path/base`` and seed each key's newest time.
+    written once to ``log_path/base``, and only later changes are accepted.
     ``changes`` is the streaming change feed in ``updated_at`` order; its
     accepted rows go to ``log_path/changes`` through the file sink, whose
     commit log with the checkpoint makes every micro-batch land exactly once
@@ -91,14 +90,14 @@ def start_history_stream(spark: SparkSession, base: DataFrame, changes: DataFram
     if not _exists(spark, f"{base_path}/_SUCCESS"):
         base_rows.write.mode("overwrite").parquet(base_path)
     stored_base = spark.read.parquet(base_path)
-    seed = (stored_base.groupBy(key)
-            .agg(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"),
-                                  F.max(updated_at)).alias("micros"))
-            .groupBy(key))
+    first = prepared(stored_base.groupBy(key).agg(F.max(updated_at).alias("_first")),
+                     f"{checkpoint}_static/first", key)
+    later = (changes.select(*columns).join(first, key, "left")
+             .filter(F.col("_first").isNull() | (F.col(updated_at) > F.col("_first"))).select(*columns))
     schema = StructType([f for f in changes.schema.fields if f.name in columns])
     schema = StructType([schema[c] for c in columns])
-    accepted = (changes.select(*columns).groupBy(key).transformWithStateInPandas(
-        NewestVersionFilter(updated_at, columns), schema, "append", "None", initialState=seed))
+    accepted = later.groupBy(key).transformWithStateInPandas(
+        NewestVersionFilter(updated_at, columns), schema, "append", "None")
     writer = (accepted.writeStream.format("parquet").outputMode("append")
               .option("path", f"{log_path}/changes").option("checkpointLocation", checkpoint))
     if trigger:

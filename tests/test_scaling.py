@@ -34,3 +34,20 @@ def test_cube_shuffles_cells_before_it_multiplies_them(spark):
 def test_stored_tables_are_well_compressed(spark):
     files = table_sink(spark.range(9), run_folder(spark, "compressed")).inputFiles()
     assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_only_changed_customers_have_stream_state(spark):
+    day = dt.datetime(2024, 1, 1)
+    schema, out = "id long, name string, updated_at timestamp_ntz", run_folder(spark, "history_state")
+    base = spark.createDataFrame([(k, "old", day) for k in range(30)], schema)
+    changes = [(1, "new", day + dt.timedelta(1)), (2, "same time", day), (77, "unseen", day)]
+    spark.createDataFrame(changes, schema).write.parquet(f"{out}/feed")
+    query = start_history_stream(spark, base, spark.readStream.schema(schema).parquet(f"{out}/feed"), "id", "updated_at",
+                                 ["id", "name", "updated_at"], f"{out}/log", f"{out}/checkpoint", state_partitions=2)
+    query.processAllAvailable()
+    kept = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+    query.stop()
+    assert kept == 2
+    rows = read_history(spark, f"{out}/log", "id", "updated_at").filter("valid_to is not null or name != 'old'").collect()
+    assert sorted((r.id, r.name, r.valid_to) for r in rows) == [
+        (1, "new", None), (1, "old", day + dt.timedelta(1)), (77, "unseen", None)]
