@@ -51,3 +51,19 @@ def test_only_changed_customers_have_stream_state(spark):
     rows = read_history(spark, f"{out}/log", "id", "updated_at").filter("valid_to is not null or name != 'old'").collect()
     assert sorted((r.id, r.name, r.valid_to) for r in rows) == [
         (1, "new", None), (1, "old", day + dt.timedelta(1)), (77, "unseen", None)]
+
+
+def test_copies_are_dropped_after_one_shuffle_by_order(spark):
+    raw = RawTables(spark, data_dir("sf0.001"))
+    plan = _plan(staging.order_line_totals(raw.items))
+    assert len(re.findall(r"hashpartitioning\(", plan)) == 1 and "hashpartitioning(order_id#" in plan
+    assert "Aggregate" not in _plan(staging.distinct_orders(raw.orders)) + _plan(staging.distinct_items(raw.items))
+
+
+def test_copies_with_missing_values_are_one_row(spark):
+    items = spark.createDataFrame([(1, 7, 2), (1, 7, 2), (2, 7, None), (2, 7, None), (3, None, 1), (3, None, 1), (4, 7, 2)],
+                                  "order_item_id long, order_id long, quantity int")
+    rows = [tuple(r) for r in staging.distinct_items(items).orderBy("order_item_id").collect()]
+    assert rows == [(1, 7, 2), (2, 7, None), (3, None, 1), (4, 7, 2)]
+    assert staging.distinct_items(items.drop("order_id")).count() == 4
+    assert staging.distinct_orders(items.select("order_id", "quantity").filter("quantity = 2")).count() == 1
