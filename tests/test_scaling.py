@@ -5,7 +5,7 @@ import re
 
 from conftest import data_dir
 
-from shopmarts.operators import quarantine, staging
+from shopmarts.operators import aggregates, quarantine, staging
 from shopmarts.plans import jobs
 from shopmarts.sources.raw import RawTables
 from shopmarts.sources.sinks import run_folder, table_sink
@@ -67,3 +67,21 @@ def test_copies_with_missing_values_are_one_row(spark):
     assert rows == [(1, 7, 2), (2, 7, None), (3, None, 1), (4, 7, 2)]
     assert staging.distinct_items(items.drop("order_id")).count() == 4
     assert staging.distinct_orders(items.select("order_id", "quantity").filter("quantity = 2")).count() == 1
+
+
+def test_product_sales_need_no_total_for_each_order(spark):
+    raw = RawTables(spark, data_dir("sf0.001"))
+    plan = _plan(aggregates.product_sales_totals(raw.items, raw.orders, raw.products))
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*order_id", plan)
+
+
+def test_an_order_counts_once_for_each_product(spark):
+    lines = spark.createDataFrame(
+        [(1, 7, 1), (2, 7, 1), (3, 7, 2), (4, 8, 1), (4, 8, 1), (5, 9, 1), (6, None, 1), (7, 7, None), (8, 8, None)],
+        "order_item_id long, order_id long, product_id long").selectExpr(
+            "*", "1 as quantity", "cast(2 as decimal(10,2)) as unit_price", "cast(2 as decimal(10,2)) as line_total")
+    orders = spark.createDataFrame([(7, "shipped"), (7, "shipped"), (8, "pending"), (9, "returned")],
+                                   "order_id long, order_status string")
+    products = spark.createDataFrame([(1, 1)], "product_id long, unit_cost int")
+    rows = aggregates.product_sales_totals(lines, orders, products).collect()
+    assert {r.product_id: (r.total_orders, r.total_units_sold) for r in rows} == {1: (2, 3), 2: (1, 1), None: (2, 2)}
