@@ -85,3 +85,9 @@ def test_an_order_counts_once_for_each_product(spark):
     products = spark.createDataFrame([(1, 1)], "product_id long, unit_cost int")
     rows = aggregates.product_sales_totals(lines, orders, products).collect()
     assert {r.product_id: (r.total_orders, r.total_units_sold) for r in rows} == {1: (2, 3), 2: (1, 1), None: (2, 2)}
+
+
+def test_orders_can_stay_in_many_small_parts(spark):
+    orders = RawTables(spark, data_dir("sf0.001")).orders
+    few, many = staging.distinct_orders(orders), staging.distinct_orders(orders, 13)
+    assert many.rdd.getNumPartitions() == 13 and many.count() == few.count()
