@@ -60,7 +60,7 @@ def write_marts(build: Build, raw: RawTables, lines: DataFrame, orders: DataFram
     build.write("fact_orders", by_date(facts.select(*FACT_ORDER_COLUMNS)))
     customers = build.write("customer_analytics", marts.customer_analytics(
         raw.customers, aggregates.customer_order_totals(counted, as_of), raw.rfm_bands))
-    sales = marts.product_sales(raw.products, aggregates.line_sales_totals(lines, counted, raw.products))
+    sales = marts.product_sales(raw.products, aggregates.stored_sales_totals(lines, counted, raw.products))
     build.write("product_performance", marts.product_performance(stored_step(sales, "product_sales")))
     daily = build.write("orders_daily", marts.orders_daily(spine, aggregates.daily_order_totals(counted)))
     build.write("orders_weekly", marts.orders_weekly(daily))

@@ -5,6 +5,7 @@ import re
 
 from conftest import data_dir
 
+from shopmarts.functions import counted_order
 from shopmarts.operators import aggregates, quarantine, staging
 from shopmarts.plans import jobs
 from shopmarts.sources.raw import RawTables
@@ -75,6 +76,17 @@ def test_product_sales_need_no_total_for_each_order(spark):
     assert not re.search(r"Aggregate\(keys=\[[^\]]*order_id", plan)
 
 
+def test_stored_lines_are_shuffled_once_for_product_sales(spark):
+    raw = RawTables(spark, data_dir("sf0.001"))
+    plan = _plan(aggregates.stored_sales_totals(raw.items, raw.orders, raw.products))
+    assert "hashpartitioning(order_id#" in plan
+    assert not re.search(r"hashpartitioning\(order_id#\d+L?, product_id", plan)
+    lines = table_sink(staging.distinct_items(raw.items), run_folder(spark, "lines"))
+    found = aggregates.stored_sales_totals(lines, raw.orders.filter(counted_order()), raw.products)
+    expected = aggregates.product_sales_totals(raw.items, raw.orders, raw.products)
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
 def test_an_order_counts_once_for_each_product(spark):
     lines = spark.createDataFrame(
         [(1, 7, 1), (2, 7, 1), (3, 7, 2), (4, 8, 1), (4, 8, 1), (5, 9, 1), (6, None, 1), (7, 7, None), (8, 8, None)],
