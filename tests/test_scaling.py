@@ -4,13 +4,15 @@ import datetime as dt
 import re
 
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from shopmarts.functions import counted_order
 from shopmarts.operators import aggregates, quarantine, staging
 from shopmarts.plans import jobs
 from shopmarts.sources.raw import RawTables
+from shopmarts.sources.schemas import ORDER_ITEMS
 from shopmarts.sources.sinks import run_folder, table_sink
-from shopmarts.streaming import read_history, start_history_stream
+from shopmarts.streaming import facts, read_history, start_history_stream
 
 
 def _plan(df) -> str:
@@ -87,6 +89,25 @@ def test_stored_lines_are_shuffled_once_for_product_sales(spark):
     assert sorted(found.collect()) == sorted(expected.collect())
 
 
+def test_more_orders_give_a_line_stream_more_partitions(spark, monkeypatch):
+    many = spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr(facts, "ORDERS_EACH", 2)
+    day, out = dt.date(2024, 1, 1), run_folder(spark, "line_stream")
+    orders = spark.createDataFrame([(k, 1, day) for k in range(2 * many)], "order_id long, customer_id long, order_date date")
+    products = spark.createDataFrame([(1, 1)], "product_id long, unit_cost int").withColumn(
+        "unit_cost", F.col("unit_cost").cast("decimal(10,2)"))
+    raw = spark.createDataFrame([(k, k, 1, 1, 2, 0, 2) for k in range(2 * many)], ", ".join(
+        f"{f.name} long" for f in ORDER_ITEMS)).select(*[F.col(f.name).cast(f.dataType) for f in ORDER_ITEMS])
+    raw.write.parquet(f"{out}/feed")
+    query = facts.start_fact_order_items_stream(
+        spark.readStream.schema(ORDER_ITEMS).parquet(f"{out}/feed"), orders, products,
+        orders.select("customer_id").distinct(), f"{out}/sink", f"{out}/checkpoint")
+    query.processAllAvailable()
+    used = {o["numShufflePartitions"] for p in query.recentProgress for o in p["stateOperators"]}
+    query.stop()
+    assert used == {many} and spark.read.parquet(f"{out}/sink").count() == 2 * many
+
+
 def test_an_order_counts_once_for_each_product(spark):
     lines = spark.createDataFrame(
         [(1, 7, 1), (2, 7, 1), (3, 7, 2), (4, 8, 1), (4, 8, 1), (5, 9, 1), (6, None, 1), (7, 7, None), (8, 8, None)],
